@@ -143,6 +143,11 @@ def row_numbers(df: DataFrame, keys: list[str], order: list[Column], *, chunk_by
     return prefix_scan(df, keys, order, [Running(name, "count", F.lit(1))], chunk_by=chunk_by, chunk_ms=chunk_ms)
 
 
+def _tail(arr: Column, n: int) -> Column:
+    """The last ``n`` elements (all of them when there are fewer)."""
+    return F.slice(arr, F.greatest(F.size(arr) - n + 1, F.lit(1)), F.lit(n))
+
+
 def running_list(
     df: DataFrame,
     keys: list[str],
@@ -173,7 +178,7 @@ def running_list(
         F.transform(F.array_sort(F.collect_list(F.struct(F.struct(*order).alias("o"), value.alias("v")))), lambda e: e["v"]).alias("__vals")
     )
     if last_n:
-        per_chunk = per_chunk.withColumn("__vals", F.slice("__vals", -last_n, last_n))
+        per_chunk = per_chunk.withColumn("__vals", _tail(F.col("__vals"), last_n))
         back = Window.partitionBy(_K).orderBy(_C).rowsBetween(-last_n, -1)
     else:
         back = Window.partitionBy(_K).orderBy(_C).rowsBetween(Window.unboundedPreceding, -1)
@@ -181,7 +186,7 @@ def running_list(
     joined = d.join(carry, [_K, _C], "inner")
     full = F.concat(F.coalesce(F.col("__carry"), F.array().cast("array<string>")), F.col("__local"))
     if last_n:
-        full = F.slice(full, -last_n, last_n)
+        full = _tail(full, last_n)
     return joined.withColumn(name, full).drop(_K, _C, "__local", "__carry")
 
 
