@@ -39,9 +39,9 @@ def register_split_pieces(spark: SparkSession, name: str = "split_pieces") -> No
         f"""CREATE OR REPLACE TEMPORARY FUNCTION {name}(line STRING, pattern STRING)
         RETURNS TABLE (piece_no INT, piece STRING)
         RETURN SELECT pos + 1, col FROM (
-          SELECT posexplode(CASE WHEN line = '' THEN array('')
+          SELECT posexplode(CASE WHEN is_empty THEN array('')
                  ELSE slice(p, 1, CASE WHEN {_LAST_NON_EMPTY} = 0 THEN 0 ELSE size(p) - {_LAST_NON_EMPTY} + 1 END) END)
-          FROM (SELECT split(line, pattern, -1) AS p))"""
+          FROM (SELECT split(line, pattern, -1) AS p, line = '' AS is_empty))"""
     )
 
 

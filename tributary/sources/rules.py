@@ -18,9 +18,9 @@ def parse_ip_rules(lines: DataFrame, line_col: str = "line") -> DataFrame:
     inclusive address numbers."""
     f = F.split(F.col(line_col), r"\|", -1)
     return lines.select(
-        f.getItem(FIRST_NUMBER_FIELD).try_cast("bigint").alias("lo"),
-        f.getItem(LAST_NUMBER_FIELD).try_cast("bigint").alias("hi"),
-        f.getItem(PROVINCE_FIELD).alias("province"),
+        F.get(f, FIRST_NUMBER_FIELD).try_cast("bigint").alias("lo"),
+        F.get(f, LAST_NUMBER_FIELD).try_cast("bigint").alias("hi"),
+        F.get(f, PROVINCE_FIELD).alias("province"),
     ).where(F.col("lo").isNotNull() & F.col("hi").isNotNull())
 
 
