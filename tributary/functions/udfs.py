@@ -102,6 +102,9 @@ def register_ip_location(spark: SparkSession, rules_path: str, name: str = "ip_l
     the province of the inclusive range holding the address, NULL on a miss
     or a malformed address. The file is parsed once per task; lookups are a
     vectorised binary search over each Arrow batch."""
+    from tributary.session import ship_package
+
+    ship_package(spark)
     import numpy as np
 
     spark.sparkContext.addFile(rules_path, recursive=os.path.isdir(rules_path))

@@ -54,3 +54,35 @@ def scratch_path(spark: SparkSession, name: str) -> str:
     """A new, unique path below the checkpoint root for one job run."""
     root = checkpoint_root(spark).rstrip("/")
     return f"{root}/{name}-{uuid.uuid4().hex[:12]}"
+
+
+def local_path(uri: str) -> str:
+    """A ``file:`` URI as a plain path, for stores opened directly by Python
+    or an embedded database; other paths are returned unchanged."""
+    if uri.startswith("file://"):
+        return uri[len("file://"):]
+    if uri.startswith("file:"):
+        return uri[len("file:"):]
+    return uri
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable in Python workers once per context.
+
+    Jobs whose tasks run library code in Python (writers, lookups, the file
+    tailing source) call this; an installed package needs nothing, a source
+    checkout is zipped and added with ``addPyFile``.
+    """
+    import os
+    import shutil
+
+    sc = spark.sparkContext
+    if getattr(sc, "_tributary_shipped", False):
+        return
+    pkg_dir = os.path.dirname(os.path.abspath(__file__))
+    site = os.path.dirname(pkg_dir)
+    if "site-packages" not in site:
+        stage = tempfile.mkdtemp(prefix="tributary-pyfiles-")
+        archive = shutil.make_archive(os.path.join(stage, "tributary"), "zip", root_dir=site, base_dir="tributary")
+        sc.addPyFile(archive)
+    sc._tributary_shipped = True

@@ -1,0 +1,110 @@
+"""A sharded key-value store on SQLite files in a shared folder.
+
+It stands in for an external key-value service (hash sets, point
+lookups) where none is reachable: shard ``i`` holds the keys with
+``pmod(hash, shards) == i``, each shard is written by one task at a time,
+and clients open only the shards they need.
+"""
+
+from __future__ import annotations
+
+import os
+import sqlite3
+import zlib
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+
+def shard_of(key: str, shards: int) -> int:
+    return zlib.crc32(key.encode("utf-8")) % shards
+
+
+class ShardedStore:
+    """Client for one store folder; safe to build inside tasks."""
+
+    def __init__(self, folder: str, shards: int = 16, timeout_s: float = 3.0):
+        self.folder, self.shards, self.timeout_s = folder, shards, timeout_s
+        self._conns: dict[int, sqlite3.Connection] = {}
+
+    def _conn(self, shard: int) -> sqlite3.Connection:
+        if shard not in self._conns:
+            os.makedirs(self.folder, exist_ok=True)
+            c = sqlite3.connect(os.path.join(self.folder, f"shard-{shard:05d}.db"), timeout=30, check_same_thread=False)
+            c.execute("CREATE TABLE IF NOT EXISTS kv (name TEXT NOT NULL, field TEXT NOT NULL, value TEXT, PRIMARY KEY (name, field))")
+            self._conns[shard] = c
+        return self._conns[shard]
+
+    def hset(self, name: str, mapping: dict[str, str]) -> None:
+        """Set fields of hash ``name`` (overwrite), like Redis ``HSET``."""
+        by_shard: dict[int, list] = {}
+        for field, value in mapping.items():
+            by_shard.setdefault(shard_of(f"{name}\x00{field}", self.shards), []).append((name, field, value))
+        for shard, rows in by_shard.items():
+            c = self._conn(shard)
+            with c:
+                c.executemany("INSERT INTO kv (name, field, value) VALUES (?, ?, ?) ON CONFLICT(name, field) DO UPDATE SET value = excluded.value", rows)
+
+    def hget(self, name: str, field: str) -> str | None:
+        c = self._conn(shard_of(f"{name}\x00{field}", self.shards))
+        row = c.execute("SELECT value FROM kv WHERE name = ? AND field = ?", (name, field)).fetchone()
+        return row[0] if row else None
+
+    def close(self) -> None:
+        for c in self._conns.values():
+            c.close()
+        self._conns.clear()
+
+
+def write_hash(batch: DataFrame, folder: str, name: str, field_col: str, value_col: str, shards: int = 16) -> None:
+    """Write ``field -> value`` into hash ``name`` from every partition of
+    the batch, one pipelined call per partition and shard."""
+    from tributary.session import ship_package
+
+    ship_package(batch.sparkSession)
+
+    def per_partition(rows):
+        store = ShardedStore(folder, shards)
+        mapping = {}
+        for r in rows:
+            mapping[r[0]] = r[1]
+            if len(mapping) >= 1000:
+                store.hset(name, mapping)
+                mapping = {}
+        if mapping:
+            store.hset(name, mapping)
+        store.close()
+
+    (
+        batch.select(F.col(field_col).cast("string"), F.col(value_col).cast("string"))
+        .repartition(shards, F.pmod(F.crc32(F.concat(F.lit(name + "\x00"), F.col(field_col).cast("string"))), F.lit(shards)))
+        .foreachPartition(per_partition)
+    )
+
+
+def read_hash(spark, folder: str, name: str, shards: int = 16) -> DataFrame:
+    """Read hash ``name`` back as ``(field, value)`` rows, one task per shard."""
+    from tributary.session import ship_package
+
+    ship_package(spark)
+
+    def read_shards(batches):
+        import pandas as pd
+
+        for pdf in batches:
+            for shard in pdf["shard"]:
+                path = os.path.join(folder, f"shard-{int(shard):05d}.db")
+                if not os.path.exists(path):
+                    continue
+                c = sqlite3.connect(path, timeout=30)
+                rows = c.execute("SELECT field, value FROM kv WHERE name = ?", (name,)).fetchall()
+                c.close()
+                yield pd.DataFrame(rows, columns=["field", "value"], dtype=object)
+
+    ids = spark.range(shards).select(F.col("id").alias("shard")).repartition(shards)
+    return ids.mapInPandas(read_shards, "field string, value string")
+
+
+def load_store(df: DataFrame, key_col: str, value_col: str, folder: str, name: str, shards: int = 16) -> None:
+    """Load a dimension into the store as hash ``name`` keyed by ``key_col``."""
+    write_hash(df, folder, name, key_col, value_col, shards)
