@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import os
 import sqlite3
+import threading
 import zlib
 
 from pyspark.sql import DataFrame
@@ -26,14 +27,32 @@ class ShardedStore:
     def __init__(self, folder: str, shards: int = 16, timeout_s: float = 3.0):
         self.folder, self.shards, self.timeout_s = folder, shards, timeout_s
         self._conns: dict[int, sqlite3.Connection] = {}
+        self._lock = threading.Lock()
+        self._readers = threading.local()
+
+    def _path(self, shard: int) -> str:
+        return os.path.join(self.folder, f"shard-{shard:05d}.db")
 
     def _conn(self, shard: int) -> sqlite3.Connection:
-        if shard not in self._conns:
-            os.makedirs(self.folder, exist_ok=True)
-            c = sqlite3.connect(os.path.join(self.folder, f"shard-{shard:05d}.db"), timeout=30, check_same_thread=False)
-            c.execute("CREATE TABLE IF NOT EXISTS kv (name TEXT NOT NULL, field TEXT NOT NULL, value TEXT, PRIMARY KEY (name, field))")
-            self._conns[shard] = c
-        return self._conns[shard]
+        with self._lock:
+            if shard not in self._conns:
+                os.makedirs(self.folder, exist_ok=True)
+                c = sqlite3.connect(self._path(shard), timeout=30, check_same_thread=False)
+                c.execute("CREATE TABLE IF NOT EXISTS kv (name TEXT NOT NULL, field TEXT NOT NULL, value TEXT, PRIMARY KEY (name, field))")
+                self._conns[shard] = c
+            return self._conns[shard]
+
+    def _reader(self, shard: int) -> sqlite3.Connection | None:
+        # One read-only connection per thread and shard.
+        conns = getattr(self._readers, "conns", None)
+        if conns is None:
+            conns = self._readers.conns = {}
+        if shard not in conns:
+            path = self._path(shard)
+            if not os.path.exists(path):
+                return None
+            conns[shard] = sqlite3.connect(f"file:{path}?mode=ro", uri=True, timeout=self.timeout_s)
+        return conns[shard]
 
     def hset(self, name: str, mapping: dict[str, str]) -> None:
         """Set fields of hash ``name`` (overwrite), like Redis ``HSET``."""
@@ -46,7 +65,9 @@ class ShardedStore:
                 c.executemany("INSERT INTO kv (name, field, value) VALUES (?, ?, ?) ON CONFLICT(name, field) DO UPDATE SET value = excluded.value", rows)
 
     def hget(self, name: str, field: str) -> str | None:
-        c = self._conn(shard_of(f"{name}\x00{field}", self.shards))
+        c = self._reader(shard_of(f"{name}\x00{field}", self.shards))
+        if c is None:
+            return None
         row = c.execute("SELECT value FROM kv WHERE name = ? AND field = ?", (name, field)).fetchone()
         return row[0] if row else None
 
