@@ -572,7 +572,7 @@ def ip_to_long_numbers(spark: SparkSession, base_dir: str) -> DataFrame:
     return _actions(spark, base_dir).select("action_id", "client_ip", ip_to_long(F.col("client_ip")).alias("ip_num"))
 
 
-IP_TO_LONG_SQL = """
+IP_TO_LONG_NUMBERS_SQL = """
 SELECT action_id, client_ip,
   CASE WHEN regexp_matches(client_ip, '^[0-9]+\\.[0-9]+\\.[0-9]+\\.[0-9]+$')
         AND list_bool_and([TRY_CAST(p AS BIGINT) <= 255 FOR p IN string_split(client_ip, '.')])

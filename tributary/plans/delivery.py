@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from tributary.functions.times import ts_to_ntz
 from tributary.operators.running import Running, prefix_scan
+from tributary.plans import messages
 from tributary.plans.messages import CSV_TOPIC, JSON_TOPIC, decoded_csv, decoded_json
 from tributary.plans.words import tokens
 from tributary.session import local_path, scratch_path
@@ -155,6 +156,9 @@ def behavior_csv_topic_decode(spark: SparkSession, base_dir: str) -> DataFrame:
     return out.withColumn("broker_ts", ts_to_ntz(F.col("broker_ts")))
 
 
+BEHAVIOR_CSV_TOPIC_DECODE_SQL = messages.BEHAVIOR_CSV_TOPIC_DECODE_SQL
+
+
 def write_topic_encoded(spark: SparkSession, base_dir: str, charset: str = "UTF-8") -> DataFrame:
     """JSON behaviour records re-encoded in ``charset`` and produced as
     value-only records; readers judge on distinct source ids."""
