@@ -85,25 +85,24 @@ def changelog_intervals(changes: DataFrame, key: str, time_ms: str, seq: str, op
 def asof_changelog_join(facts: DataFrame, changes: DataFrame, key: str, fact_ms: str, *, change_ms: str, change_seq: str, op: str, value: str, out: str, bucket_ms: int = 86_400_000) -> DataFrame:
     """Attach to each fact the value its key had at the fact's time.
 
-    Intervals are cut into day buckets so the join is an equi-join on
-    ``(key, bucket)`` plus a range test, which keeps a hot key's facts
-    spread over many join keys. The interval side is broadcast only when
-    proven small. A fact whose key was never set, or was deleted, gets NULL.
+    Closed intervals are cut into day buckets so their join is an
+    equi-join on ``(key, bucket)`` plus a range test, which keeps a hot
+    key's facts spread over many join keys; each key's open (latest)
+    interval is a plain equi-join on the key. Interval sides are broadcast
+    only when proven small. A fact whose key was never set, or was deleted,
+    gets NULL. Both joins run in the same pass over the facts.
     """
     iv = changelog_intervals(changes, key, change_ms, change_seq, op, value)
-    # An open interval (the key's latest change) reaches the last fact time.
-    horizon = facts.agg(F.max(fact_ms)).first()[0]
-    last_ms = F.coalesce(F.col("to_ms") - 1, F.greatest(F.col("from_ms"), F.lit(horizon if horizon is not None else 0)))
-    iv = iv.withColumn("__b", F.explode(F.sequence(F.floor(F.col("from_ms") / bucket_ms), F.floor(last_ms / bucket_ms))))
-    iv = maybe_broadcast(iv)
+    closed = iv.where(F.col("to_ms").isNotNull()).withColumn(
+        "__b", F.explode(F.sequence(F.floor(F.col("from_ms") / bucket_ms), F.floor((F.col("to_ms") - 1) / bucket_ms)))
+    )
+    closed = maybe_broadcast(closed.select(F.col(key).alias("__ck"), "__b", F.col("from_ms").alias("__cf"), F.col("to_ms").alias("__ct"), F.col("value").alias("__cv")))
+    open_ = maybe_broadcast(iv.where(F.col("to_ms").isNull()).select(F.col(key).alias("__ok"), F.col("from_ms").alias("__of"), F.col("value").alias("__ov")))
     f = facts.withColumn("__b", F.floor(F.col(fact_ms) / bucket_ms))
-    cond = [
-        f[key] == iv[key],
-        f["__b"] == iv["__b"],
-        f[fact_ms] >= iv["from_ms"],
-        iv["to_ms"].isNull() | (f[fact_ms] < iv["to_ms"]),
-    ]
-    return f.join(iv, cond, "left").select(*[f[c] for c in facts.columns], iv["value"].alias(out))
+    j = f.join(closed, (f[key] == closed["__ck"]) & (f["__b"] == closed["__b"]) & (f[fact_ms] >= closed["__cf"]) & (f[fact_ms] < closed["__ct"]), "left")
+    j = j.join(open_, (j[key] == open_["__ok"]) & (j[fact_ms] >= open_["__of"]), "left")
+    found = F.when(F.col("__ck").isNotNull(), F.col("__cv")).otherwise(F.col("__ov"))
+    return j.select(*[f[c] for c in facts.columns], found.alias(out))
 
 
 def lookup_join(facts: DataFrame, dim: DataFrame, key: str, value: str, out: str, default: str | None = None) -> DataFrame:

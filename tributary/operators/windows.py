@@ -10,34 +10,37 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tributary.functions.times import ms_to_ntz, ts_to_ntz
+from tributary.functions.times import ms_to_ntz
 from tributary.operators.running import BEFORE, INCLUSIVE, Running, prefix_scan
 
 
-def _secs(ms: int) -> str:
-    return f"{ms // 1000} seconds" if ms % 1000 == 0 else f"{ms} milliseconds"
+def with_window_start_ms(df: DataFrame, ms: Column, size_ms: int, slide_ms: int | None = None, name: str = "__ws") -> DataFrame:
+    """Add the start (epoch ms) of each tumbling or sliding window holding
+    the row; a sliding row is repeated once per covering window (the slide
+    need not divide the size). Plain long arithmetic inside one stage."""
+    slide = slide_ms or size_ms
+    last_start = F.floor(ms / slide) * slide
+    if slide >= size_ms:
+        return df.withColumn(name, last_start.cast("bigint")).where(ms < F.col(name) + size_ms)
+    copies = -(-size_ms // slide)
+    out = df.withColumn(name, F.explode(F.array(*[(last_start - i * slide).cast("bigint") for i in range(copies)])))
+    return out.where(F.col(name) + size_ms > ms)
 
 
 def with_window(df: DataFrame, ms: Column, size_ms: int, slide_ms: int | None = None) -> DataFrame:
-    """Assign each row to its tumbling or sliding window(s).
-
-    Adds ``window_start`` and ``window_end``. Uses Spark's ``window``
-    expression, which expands a row into its covering windows inside one
-    stage (no shuffle); the slide need not divide the size.
-    """
-    ts = F.timestamp_millis(ms)
-    win = F.window(ts, _secs(size_ms), _secs(slide_ms)) if slide_ms else F.window(ts, _secs(size_ms))
-    return (
-        df.withColumn("__w", win)
-        .withColumn("window_start", ts_to_ntz(F.col("__w.start")))
-        .withColumn("window_end", ts_to_ntz(F.col("__w.end")))
-        .drop("__w")
-    )
+    """Assign each row to its tumbling or sliding window(s): adds
+    ``window_start`` and ``window_end``."""
+    w = with_window_start_ms(df, ms, size_ms, slide_ms)
+    return w.withColumn("window_start", ms_to_ntz(F.col("__ws"))).withColumn("window_end", ms_to_ntz(F.col("__ws") + size_ms)).drop("__ws")
 
 
 def window_agg(df: DataFrame, keys: list[str], ms: Column, size_ms: int, aggs: list[Column], slide_ms: int | None = None) -> DataFrame:
-    """Aggregate per window and key (partial aggregation before the shuffle)."""
-    return with_window(df, ms, size_ms, slide_ms).groupBy("window_start", "window_end", *keys).agg(*aggs)
+    """Aggregate per window and key, with partial aggregation before the
+    shuffle; grouping is on the numeric window start, bounds are turned into
+    timestamps only on the aggregated rows."""
+    g = with_window_start_ms(df, ms, size_ms, slide_ms).groupBy("__ws", *keys).agg(*aggs)
+    rest = [c for c in g.columns if c != "__ws"]
+    return g.select(ms_to_ntz(F.col("__ws")).alias("window_start"), ms_to_ntz(F.col("__ws") + size_ms).alias("window_end"), *rest)
 
 
 def with_cumulate_windows(df: DataFrame, ms: Column, step_ms: int, size_ms: int) -> DataFrame:

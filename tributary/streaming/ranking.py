@@ -22,3 +22,19 @@ def rank_closed_windows(batch: DataFrame, partition: list[str], order: list, n:
     single batch, so ranking per batch gives the final ranking."""
     flat = batch.withColumn("window_start", ts_to_ntz(F.col("w.start"))).withColumn("window_end", ts_to_ntz(F.col("w.end"))).drop("w")
     return top_n(flat, ["window_start", *partition], order, n)
+
+
+def hot_items_on_close(stream: DataFrame, out_path: str, checkpoint: str, size: str = "10 seconds", slide: str = "2 seconds", n: int = 3, delay: str = "0 seconds") -> None:
+    """Streaming hot items: counts per (window, category, action, item) in
+    append mode with an event-time watermark on ``event_ms``, ranked when a
+    window closes and appended to ``out_path``. ``stream`` carries
+    event_ms, category_id, action (already normalised) and item_id."""
+    from tributary.streaming.runner import run_available
+
+    counts = closed_window_counts(stream, "event_ms", ["category_id", "action", "item_id"], size, slide, delay)
+
+    def per_batch(batch: DataFrame, _batch_id: int) -> None:
+        ranked = rank_closed_windows(batch, ["category_id", "action"], [F.col("n").desc(), F.col("item_id").asc()], n)
+        ranked.select("window_start", "window_end", "category_id", "action", "item_id", "n", F.col("rank").cast("int")).write.mode("append").parquet(out_path)
+
+    run_available(counts.writeStream.outputMode("append").foreachBatch(per_batch), checkpoint)
