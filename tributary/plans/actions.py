@@ -140,13 +140,14 @@ def arrival_session_counts(spark: SparkSession, base_dir: str) -> DataFrame:
     a = _actions(spark, base_dir).select("user_id", "arrival_ts")
     micros = F.unix_micros(F.col("arrival_ts"))
     base = a.withColumn("__us", micros)
-    every = session_agg_micros(base.withColumn("scope", F.lit("all")).withColumn("user_id", F.lit(None).cast("bigint")), 10_000_000)
-    per_user = session_agg_micros(base.where(F.col("user_id").isNotNull()).withColumn("scope", F.lit("user")), 10_000_000)
+    every = session_agg_micros(base.withColumn("scope", F.lit("all")).withColumn("user_id", F.lit(None).cast("bigint")), 10_000_000, GLOBAL_CHUNK_MS)
+    per_user = session_agg_micros(base.where(F.col("user_id").isNotNull()).withColumn("scope", F.lit("user")), 10_000_000, KEY_CHUNK_MS)
     return every.unionByName(per_user).select("scope", "user_id", "session_start", "session_end", "n")
 
 
-def session_agg_micros(df: DataFrame, gap_us: int) -> DataFrame:
-    seg = with_segments(df, ["scope", "user_id"], [F.col("__us")], F.col("__us"), gap_us, closed_gap=False, chunk_ms=KEY_CHUNK_MS * 1000, name="__sid")
+def session_agg_micros(df: DataFrame, gap_us: int, chunk_ms: int) -> DataFrame:
+    """Sessions on a microsecond time column ``__us`` per (scope, user)."""
+    seg = with_segments(df, ["scope", "user_id"], [F.col("__us")], F.col("__us"), gap_us, closed_gap=False, chunk_ms=chunk_ms * 1000, name="__sid")
     from tributary.functions.times import ntz_from_micros
 
     return seg.groupBy("scope", "user_id", "__sid").agg(
@@ -617,3 +618,33 @@ DAILY_ACTIONS_PER_IP_PROVINCE_SQL = "WITH" + _RULES_SQL.replace("FROM actions)",
 SELECT make_timestamp(n.event_ms * 1000)::DATE AS day, r.province, count(*) AS actions, count(DISTINCT n.user_id) AS users
 FROM n LEFT JOIN r ON n.num BETWEEN r.lo AND r.hi GROUP BY ALL
 """
+
+
+# ------------------------------------------------------------- funnels
+
+def item_daily_funnel(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per item and UTC day of event time: distinct users who viewed, put
+    in the cart and paid, and the share of viewers who paid. Users are
+    first reduced to one row per (item, day, user) with partial
+    aggregation, so the hot item is spread over its users before the
+    per-item count."""
+    a = _actions(spark, base_dir).where(F.col("event_ms").isNotNull() & F.col("user_id").isNotNull() & F.col("action").isNotNull())
+    lab = label("action")
+    per_user = a.groupBy("item_id", utc_day(F.col("event_ms")).alias("day"), "user_id").agg(
+        F.max((lab == "view").cast("int")).alias("v"), F.max((lab == "cart").cast("int")).alias("c"), F.max((lab == "pay").cast("int")).alias("p")
+    )
+    g = per_user.groupBy("item_id", "day").agg(
+        F.sum("v").cast("bigint").alias("viewers"), F.sum("c").cast("bigint").alias("carters"), F.sum("p").cast("bigint").alias("payers")
+    )
+    return g.withColumn("pay_rate", F.when(F.col("viewers") > 0, F.col("payers") / F.col("viewers")))
+
+
+ITEM_DAILY_FUNNEL_SQL = """
+WITH a AS (SELECT item_id, make_timestamp(event_ms * 1000)::DATE AS day, user_id, lower(trim(action)) AS act FROM actions
+           WHERE event_ms IS NOT NULL AND user_id IS NOT NULL AND action IS NOT NULL)
+SELECT item_id, day, count(DISTINCT user_id) FILTER (WHERE act = 'view') AS viewers, count(DISTINCT user_id) FILTER (WHERE act = 'cart') AS carters,
+       count(DISTINCT user_id) FILTER (WHERE act = 'pay') AS payers,
+       CASE WHEN count(DISTINCT user_id) FILTER (WHERE act = 'view') > 0
+            THEN count(DISTINCT user_id) FILTER (WHERE act = 'pay') / count(DISTINCT user_id) FILTER (WHERE act = 'view') END AS pay_rate
+FROM a GROUP BY ALL
+"""

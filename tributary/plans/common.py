@@ -1,9 +1,10 @@
 """Chunk widths shared by the jobs.
 
-Per-key running results are cut into one-minute chunks of the key's own
-time, so even a key holding a third of all rows spreads over many tasks.
-Global (keyless) arrival-order scans use one-second chunks.
+Per-key running results are cut into ten-second chunks of the key's own
+time, so even a key holding a third of all rows spreads over many tasks
+(about 1e6 chunks a week; a chunk of a key with 10% of 100 TB a week is
+some 170 MB). Global (keyless) arrival-order scans use one-second chunks.
 """
 
-KEY_CHUNK_MS = 60_000
+KEY_CHUNK_MS = 10_000
 GLOBAL_CHUNK_MS = 1_000

@@ -161,7 +161,8 @@ BEHAVIOR_CSV_TOPIC_DECODE_SQL = messages.BEHAVIOR_CSV_TOPIC_DECODE_SQL
 
 def write_topic_encoded(spark: SparkSession, base_dir: str, charset: str = "UTF-8") -> DataFrame:
     """JSON behaviour records re-encoded in ``charset`` and produced as
-    value-only records; readers judge on distinct source ids."""
+    value-only records; delivery is at-least-once, so readers count
+    distinct source ids."""
     root = scratch_path(spark, "topic-encoded")
     stream = _json_topic_stream(spark, base_dir).withColumn("__txt", T.value_text("value"))
     complete = stream.where(T.is_json_object(F.col("__txt")))
@@ -173,6 +174,13 @@ def write_topic_encoded(spark: SparkSession, base_dir: str, charset: str = "UTF-
     return read_records_once(spark.read.parquet(f"{root}/topic"), ["src_partition", "src_offset"]).select("src_partition", "src_offset", "value")
 
 
+WRITE_TOPIC_ENCODED_SQL = """
+WITH m AS (SELECT partition::BIGINT AS src_partition, "offset" AS src_offset, value, decode(value) AS txt FROM action_messages WHERE topic = 'user-behavior-json'),
+d AS (SELECT *, CASE WHEN json_valid(txt) THEN txt END AS js FROM m)
+SELECT src_partition, src_offset, value FROM d WHERE coalesce(json_type(js::JSON) = 'OBJECT', false)
+"""
+
+
 def topic_relay_exactly_once(spark: SparkSession, base_dir: str) -> DataFrame:
     """Copy every record to an output topic with its source id; the
     landed topic's commit log and the id make each source record appear

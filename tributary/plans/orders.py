@@ -480,3 +480,28 @@ def udf_concat_province_city(spark: SparkSession, base_dir: str) -> DataFrame:
 UDF_CONCAT_PROVINCE_CITY_SQL = """
 SELECT line_id, coalesce(province, 'null') || '-' || coalesce(city, 'null') AS place FROM order_lines
 """
+
+
+def order_latest_status(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each order's current status: the normalised status of its latest
+    status event (by time, then id), with the number of events seen and
+    whether any line of the order arrived. A max-by aggregate keeps it one
+    partial-aggregated shuffle."""
+    s = _status(spark, base_dir).where(F.col("status").isNotNull())
+    latest = s.groupBy("order_id").agg(
+        F.max_by(F.lower(F.trim("status")), F.struct("status_ms", "status_id")).alias("status"),
+        F.max("status_ms").alias("status_ms"),
+        F.count(F.lit(1)).alias("events"),
+    )
+    has_lines = _lines(spark, base_dir).select("order_id").distinct().withColumn("has_lines", F.lit(True))
+    return latest.join(has_lines, "order_id", "left").select(
+        "order_id", "status", ms_to_ntz(F.col("status_ms")).alias("status_at"), "events", F.coalesce(F.col("has_lines"), F.lit(False)).alias("has_lines")
+    )
+
+
+ORDER_LATEST_STATUS_SQL = """
+WITH s AS (SELECT order_id, arg_max(lower(trim(status)), (status_ms, status_id)) AS status, max(status_ms) AS ms, count(*) AS events
+           FROM order_status WHERE status IS NOT NULL GROUP BY order_id)
+SELECT s.order_id, s.status, make_timestamp(s.ms * 1000) AS status_at, s.events,
+       EXISTS (SELECT 1 FROM order_lines l WHERE l.order_id = s.order_id) AS has_lines FROM s
+"""
