@@ -107,3 +107,15 @@ def test_asof_changelog_join(spark):
     facts = spark.createDataFrame([(1, 7, 50), (2, 7, 100), (3, 7, 250), (4, 7, 300), (5, 8, 299), (6, 9, 1000)], "line_id long, category_id long, event_ms long")
     out = asof_changelog_join(facts, changes, "category_id", "event_ms", change_ms="change_ms", change_seq="change_id", op="op", value="name", out="nm")
     assert {r.line_id: r.nm for r in out.collect()} == {1: None, 2: "a", 3: "b", 4: None, 5: None, 6: None}
+
+
+def test_segments_with_exact_copies_keep_one_session(spark):
+    from tributary.operators.windows import with_segments
+
+    # made-up arrivals: a copy of the row that opens the second session
+    rows = [("u", 0), ("u", 100), ("u", 100), ("u", 101)]
+    df = spark.createDataFrame(rows * 1, "k string, t long")
+    for chunk in (1, 50, 1000):
+        seg = with_segments(df, ["k"], [F.col("t")], F.col("t"), 10, closed_gap=False, chunk_ms=chunk, name="sid")
+        sizes = sorted(r["count"] for r in seg.groupBy("sid").count().collect())
+        assert sizes == [1, 3]

@@ -78,12 +78,16 @@ def with_segments(
     count of run starts.
     """
     d = df.withColumn("__t", time_ms)
-    d = prefix_scan(d, keys, order, [Running("__prev", "max", F.col("__t"))], chunk_by=F.col("__t"), chunk_ms=chunk_ms, frame=BEFORE)
+    d = prefix_scan(
+        d, keys, order, [Running("__prev", "max", F.col("__t")), Running("__pos", "count", F.lit(1))],
+        chunk_by=F.col("__t"), chunk_ms=chunk_ms, frame=BEFORE,
+    )
     gap = F.col("__t") - F.col("__prev")
     starts = F.col("__prev").isNull() | ((gap >= gap_ms) if closed_gap else (gap > gap_ms))
     d = d.withColumn("__start", starts.cast("int"))
-    d = prefix_scan(d, keys, order, [Running(name, "sum", F.col("__start"))], chunk_by=F.col("__t"), chunk_ms=chunk_ms, frame=INCLUSIVE)
-    return d.drop("__prev")
+    # Rows tied on every order column keep the first scan's order.
+    d = prefix_scan(d, keys, [*order, F.col("__pos")], [Running(name, "sum", F.col("__start"))], chunk_by=F.col("__t"), chunk_ms=chunk_ms, frame=INCLUSIVE)
+    return d.drop("__prev", "__pos")
 
 
 def session_agg(df: DataFrame, keys: list[str], time_ms: Column, gap_ms: int, *, chunk_ms: int) -> DataFrame:

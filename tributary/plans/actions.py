@@ -367,8 +367,9 @@ def expiring_subkey_sum(spark: SparkSession, base_dir: str) -> DataFrame:
         chunk_by=_arrival_ms(), chunk_ms=KEY_CHUNK_MS, frame="before",
     )
     restart = F.col("__prev").isNull() | (F.col("__us") - F.col("__prev") >= 30_000_000)
+    # __before counts earlier rows, so it also orders exact copies as the first scan did.
     s2 = prefix_scan(
-        s1.withColumn("__restart_at", F.when(restart, F.col("__before"))), keys, _arrival_order(),
+        s1.withColumn("__restart_at", F.when(restart, F.col("__before"))), keys, [*_arrival_order(), F.col("__before")],
         [Running("__base", "max", F.col("__restart_at"))], chunk_by=_arrival_ms(), chunk_ms=KEY_CHUNK_MS,
     )
     return s2.select("action_id", "user_id", "action", (F.col("__before") + 1 - F.col("__base")).alias("count"))

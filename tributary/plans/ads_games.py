@@ -141,12 +141,16 @@ def expiring_user_sum(spark: SparkSession, base_dir: str) -> DataFrame:
     order = [F.col("event_ms"), F.col("game_id"), F.col("gold")]
     s1 = prefix_scan(
         g, ["user_id"], order,
-        [Running("__prev", "max", F.col("event_ms")), Running("__before", "sum", F.col("gold").cast("bigint"))],
+        [Running("__prev", "max", F.col("event_ms")), Running("__before", "sum", F.col("gold").cast("bigint")), Running("__pos", "count", F.lit(1))],
         chunk_by=F.col("event_ms"), chunk_ms=KEY_CHUNK_MS, frame=BEFORE,
     )
     reset = F.col("__prev").isNull() | (F.col("event_ms") - F.col("__prev") >= 30_000)
-    mark = F.when(reset, F.struct(*order, F.coalesce(F.col("__before"), F.lit(0)).alias("b")))
-    s2 = prefix_scan(s1.withColumn("__mark", mark), ["user_id"], order, [Running("__last", "max", F.col("__mark"))], chunk_by=F.col("event_ms"), chunk_ms=KEY_CHUNK_MS)
+    mark = F.when(reset, F.struct(F.col("__pos"), F.coalesce(F.col("__before"), F.lit(0)).alias("b")))
+    # __pos (earlier rows of the user) keeps exact copies in the first scan's order.
+    s2 = prefix_scan(
+        s1.withColumn("__mark", mark), ["user_id"], [*order, F.col("__pos")], [Running("__last", "max", F.col("__mark"))],
+        chunk_by=F.col("event_ms"), chunk_ms=KEY_CHUNK_MS,
+    )
     total = F.coalesce(F.col("__before"), F.lit(0)) + F.col("gold") - F.col("__last.b")
     return s2.select("user_id", "event_ms", "gold", total.cast("bigint").alias("total"))
 
