@@ -119,3 +119,12 @@ def test_segments_with_exact_copies_keep_one_session(spark):
         seg = with_segments(df, ["k"], [F.col("t")], F.col("t"), 10, closed_gap=False, chunk_ms=chunk, name="sid")
         sizes = sorted(r["count"] for r in seg.groupBy("sid").count().collect())
         assert sizes == [1, 3]
+
+
+def test_iterate_until_matches_closed_form(spark):
+    from tributary.operators.iterate import iterate_until
+
+    # made-up values around the loop's edges
+    df = spark.createDataFrame([(1, 10), (2, 3), (3, 0), (4, -5), (5, 6), (6, 31)], "id long, gold long")
+    got = {r.id: (r.result, r.steps) for r in iterate_until(df, "gold", "v - 3", "v > 0").collect()}
+    assert got == {1: (-2, 4), 2: (0, 1), 3: (-3, 1), 4: (-8, 1), 5: (0, 2), 6: (-2, 11)}

@@ -92,3 +92,28 @@ def test_followup_and_flush_timers_fire_once(spark):
     run_available(flush.writeStream.format("parquet").option("path", f"{root}/p"), f"{root}/ckp")
     got = sorted((r.game_id, r.flush_ms, r.total_gold, r.events) for r in spark.read.parquet(f"{root}/p").collect() if r.game_id != "z")
     assert got == [("g", ms(30), 14, 3), ("g", ms(60), 4, 1), ("h", ms(30), 1, 1)]
+
+
+def test_word_totals_resume_after_stop(spark):
+    from tributary.plans.delivery import upsert_word_totals
+    from tributary.sinks import jdbc
+
+    root = tempfile.mkdtemp(prefix="tributary-words-")
+    target = jdbc.JdbcTable(jdbc.derby_url(f"{root}/db"), "WORD_TOTALS")
+    # made-up lines in three files; the third lands after the first run stopped
+    files = [["a b a", "", "b  c "], ["Data data", "a"], ["c c", "café"]]
+
+    def land(i):
+        spark.createDataFrame([(line,) for line in files[i]], "line string").coalesce(1).write.parquet(f"{root}/in/{i}")
+
+    def run():
+        lines = spark.readStream.schema("line string").option("maxFilesPerTrigger", "1").parquet(f"{root}/in/*")
+        upsert_word_totals(lines, target, f"{root}/ck")
+
+    land(0)
+    land(1)
+    run()
+    land(2)
+    run()
+    got = {r.word: r.counts for r in spark.read.jdbc(target.url, target.table).select("word", "counts").collect()}
+    assert got == {"a": 3, "b": 2, "": 2, "c": 3, "Data": 1, "data": 1, "café": 1}

@@ -1,0 +1,35 @@
+"""Per-row feedback loops as recursive queries."""
+
+from __future__ import annotations
+
+import re
+import uuid
+
+from pyspark.sql import DataFrame
+
+
+def iterate_until(df: DataFrame, value: str, step_sql: str, again_sql: str, max_depth: int = 100) -> DataFrame:
+    """Apply ``step_sql`` (an SQL expression of ``v``) to each row's
+    ``value`` once, then again while ``again_sql`` holds; return every row
+    with the first value for which it does not hold (``result``) and the
+    number of steps. Runs as a recursive common table expression, which
+    Spark evaluates level by level across the cluster; ``max_depth`` bounds
+    the number of levels. When the loop has a closed form, prefer it.
+    """
+    view = f"tributary_iterate_{uuid.uuid4().hex[:8]}"
+    cols = [c for c in df.columns if c != value]
+    df.createOrReplaceTempView(view)
+    keep = "".join(f", {c}" for c in cols)
+    def on(expr: str, col: str) -> str:
+        return re.sub(r"\bv\b", col, expr)
+
+    step_first = on(step_sql, value)
+    sql = f"""
+    WITH RECURSIVE loop(__v, __steps{keep}, {value}) AS (
+      SELECT {step_first}, 1{keep}, {value} FROM {view}
+      UNION ALL
+      SELECT {on(step_sql, '__v')}, __steps + 1{keep}, {value} FROM loop
+      WHERE ({on(again_sql, '__v')}) AND __steps < {int(max_depth)})
+    SELECT {', '.join(cols + [value])}, __v AS result, __steps AS steps FROM loop WHERE NOT ({on(again_sql, '__v')}) OR __steps >= {int(max_depth)}
+    """
+    return df.sparkSession.sql(sql)

@@ -230,16 +230,22 @@ def _word_totals_stream(spark: SparkSession, base_dir: str) -> DataFrame:
     return tokens(stream_table(spark, base_dir, "word_lines")).groupBy("word").agg(F.count(F.lit(1)).alias("counts"))
 
 
+def upsert_word_totals(lines: DataFrame, target: jdbc.JdbcTable, checkpoint: str) -> None:
+    """Count words of a stream of ``line`` rows (stateful, update mode) and
+    upsert each changed total by word. Totals are written, never
+    increments, so resuming from ``checkpoint`` after a stop at any point
+    gives the same table as one uninterrupted run."""
+    totals = tokens(lines.select(F.lit(0).alias("file_no"), F.lit(0).cast("bigint").alias("line_no"), "line")).groupBy("word").agg(F.count(F.lit(1)).alias("counts"))
+    jdbc.create_table(lines.sparkSession, target, totals.schema, primary_key=["word"])
+    writer = totals.writeStream.outputMode("update").foreachBatch(lambda b, _i: jdbc.upsert_batch(b, target, ["word"]))
+    run_available(writer, checkpoint)
+
+
 def word_totals_to_db_resumable(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Running word totals (stateful, update mode) upserted by word; totals
-    are written, never increments, so a restart from the checkpoint gives
-    the same table as one uninterrupted run."""
+    """Word totals from the text stream kept in a database table by word."""
     root = scratch_path(spark, "word-db")
     target = _derby(root, "WORD_TOTALS")
-    totals = _word_totals_stream(spark, base_dir)
-    jdbc.create_table(spark, target, totals.schema, primary_key=["word"])
-    writer = totals.writeStream.outputMode("update").foreachBatch(lambda b, _i: jdbc.upsert_batch(b, target, ["word"]))
-    run_available(writer, f"{root}/checkpoint")
+    upsert_word_totals(stream_table(spark, base_dir, "word_lines"), target, f"{root}/checkpoint")
     return spark.read.jdbc(target.url, target.table).select("word", "counts")
 
 
