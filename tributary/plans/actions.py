@@ -20,6 +20,8 @@ from tributary.operators.running import Running, prefix_scan, running_list
 from tributary.operators.windows import session_agg, window_agg, with_segments, with_window
 from tributary.plans.common import GLOBAL_CHUNK_MS, KEY_CHUNK_MS
 from tributary.sources.rules import read_ip_rules
+from tributary.session import scratch_path
+from tributary.sinks.routes import write_routes
 from tributary.tables import read_table
 
 
@@ -285,9 +287,10 @@ def late_rows_side_output(spark: SparkSession, base_dir: str) -> DataFrame:
     )
     on_time = tagged.where(~F.col("__late")).groupBy("window_start", "item_id").agg(F.count(F.lit(1)).alias("n"))
     late = tagged.where(F.col("__late")).select("window_start", "item_id", "action_id", F.lit(1).cast("bigint").alias("n"))
-    return on_time.select(F.lit("window").alias("route"), "window_start", "item_id", F.lit(None).cast("bigint").alias("action_id"), "n").unionByName(
+    routed = on_time.select(F.lit("window").alias("route"), "window_start", "item_id", F.lit(None).cast("bigint").alias("action_id"), "n").unionByName(
         late.select(F.lit("late").alias("route"), "window_start", "item_id", "action_id", "n")
     )
+    return write_routes(routed, "route", scratch_path(spark, "late-rows"))
 
 
 LATE_ROWS_SIDE_OUTPUT_SQL = (
