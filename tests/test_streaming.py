@@ -117,3 +117,33 @@ def test_word_totals_resume_after_stop(spark):
     run()
     got = {r.word: r.counts for r in spark.read.jdbc(target.url, target.table).select("word", "counts").collect()}
     assert got == {"a": 3, "b": 2, "": 2, "c": 3, "Data": 1, "data": 1, "café": 1}
+
+
+def test_streaming_top3_upserts_match_batch(spark):
+    from pyspark.sql import functions as F
+
+    from tributary.functions.numbers import cents
+    from tributary.operators.ranking import top_n
+    from tributary.sinks import jdbc
+    from tributary.streaming.runner import run_available
+    from tributary.streaming.state import top_n_by_total_stream
+
+    root = tempfile.mkdtemp(prefix="tributary-top3-")
+    schema = "category_id long, item_id long, money double"
+    # made-up order lines over three batches; ranks change between batches
+    batches = [
+        [(1, 10, 5.0), (1, 11, 3.0), (2, 20, 1.0)],
+        [(1, 12, 9.5), (1, 11, 3.0), (1, 13, 0.01), (2, 21, 1.0)],
+        [(1, 10, 1.0), (1, 13, 100.0), (2, 20, -0.5)],
+    ]
+    stream = _file_stream(spark, root, schema, batches).withColumn("c", cents(F.col("money")))
+    target = jdbc.JdbcTable(jdbc.derby_url(f"{root}/db"), "TOP3")
+    ranked = top_n_by_total_stream(stream, "category_id", "item_id", "c", 3)
+    jdbc.create_table(spark, target, ranked.schema, primary_key=["category_id", "rank"])
+    run_available(ranked.writeStream.outputMode("update").foreachBatch(lambda b, _i: jdbc.upsert_batch(b, target, ["category_id", "rank"])), f"{root}/ck")
+    got = sorted(tuple(r) for r in spark.read.jdbc(target.url, target.table).select("category_id", "rank", "item_id", "total").collect())
+
+    rows = spark.createDataFrame([r for b in batches for r in b], schema).withColumn("c", cents(F.col("money")))
+    sums = rows.groupBy("category_id", "item_id").agg(F.sum("c").alias("total"))
+    want = sorted(tuple(r) for r in top_n(sums, ["category_id"], [F.col("total").desc(), F.col("item_id")], 3).select("category_id", "rank", "item_id", "total").collect())
+    assert got == want

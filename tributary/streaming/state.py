@@ -153,3 +153,43 @@ def periodic_flush_stream(stream: DataFrame, key_col: str, time_col: str, value_
     return timed.groupBy(key_col).transformWithStateInPandas(
         PeriodicFlush("timer_ms", value_col, every_ms, key_col), f"{key_col} string, flush_ms long, total_gold long, events long", "Append", "EventTime"
     )
+
+
+class TopNByTotal(StatefulProcessor):
+    """Per key (a category), the lifetime total of every item in map state;
+    after each batch touching the key, the top ``n`` items by total
+    (ties: smaller item) are emitted as (key, rank, item, total) rows for
+    an upsert keyed by (key, rank)."""
+
+    def __init__(self, key_col: str, item_col: str, value_col: str, n: int = 3):
+        self.key_col, self.item_col, self.value_col, self.n = key_col, item_col, value_col, n
+
+    def init(self, handle: StatefulProcessorHandle) -> None:
+        self.totals = handle.getMapState("totals", "item long", "total long")
+
+    def handleInputRows(self, key, rows, timerValues) -> Iterator[pd.DataFrame]:
+        pdf = pd.concat(list(rows), ignore_index=True)
+        for item, v in pdf.groupby(self.item_col)[self.value_col].sum().items():
+            k = (int(item),)
+            before = int(self.totals.getValue(k)[0]) if self.totals.containsKey(k) else 0
+            self.totals.updateValue(k, (before + int(v),))
+        entries = [(int(k[0]), int(v[0])) for k, v in self.totals.iterator()]
+        top = sorted(entries, key=lambda e: (-e[1], e[0]))[: self.n]
+        yield pd.DataFrame(
+            {self.key_col: [key[0]] * len(top), "rank": list(range(1, len(top) + 1)), self.item_col: [e[0] for e in top], "total": [e[1] for e in top]}
+        )
+
+    def close(self) -> None:
+        return None
+
+
+def top_n_by_total_stream(stream: DataFrame, key_col: str, item_col: str, value_col: str, n: int = 3) -> DataFrame:
+    """Continuously updated top ``n`` items per key by lifetime total of an
+    integer value (for money, integer cents), one row per (key, rank) each
+    time the key changes."""
+    from tributary.session import ship_package
+
+    ship_package(stream.sparkSession)
+    use_rocksdb_state(stream.sparkSession)
+    out = f"{key_col} long, rank int, {item_col} long, total long"
+    return stream.groupBy(key_col).transformWithStateInPandas(TopNByTotal(key_col, item_col, value_col, n), out, "Update", "None")
