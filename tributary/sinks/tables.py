@@ -1,21 +1,20 @@
-"""Table-to-table ETL: insert the rows of a query into a table."""
+"""Table-to-table ETL: insert the rows of a query into a catalog table."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.streaming import StreamingQuery
 
 
-def insert_select(df: DataFrame, table: str) -> DataStreamWriter | None:
-    """``INSERT INTO table SELECT ...``: a batch DataFrame is inserted now
-    (columns by position, like SQL); a streaming one returns a writer that
-    appends each micro-batch to the table once started with a checkpoint."""
+def insert_select(df: DataFrame, table: str, checkpoint: str | None = None) -> StreamingQuery | None:
+    """``INSERT INTO table SELECT ...``. A batch DataFrame is inserted now
+    (columns by position, as in SQL). A streaming one starts a continuous
+    append of each micro-batch into the table and returns the running
+    query; ``checkpoint`` is required so that a restart resumes without
+    losing or repeating batches."""
     if df.isStreaming:
-        return df.writeStream.outputMode("append")
+        if not checkpoint:
+            raise ValueError("a streaming insert needs a checkpoint location")
+        return df.writeStream.outputMode("append").option("checkpointLocation", checkpoint).toTable(table)
     df.write.insertInto(table)
     return None
-
-
-def start_insert_stream(df: DataFrame, table: str, checkpoint: str):
-    """Start the continuous insert of a streaming DataFrame into ``table``."""
-    return df.writeStream.outputMode("append").option("checkpointLocation", checkpoint).toTable(table)
