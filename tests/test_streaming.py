@@ -147,3 +147,39 @@ def test_streaming_top3_upserts_match_batch(spark):
     sums = rows.groupBy("category_id", "item_id").agg(F.sum("c").alias("total"))
     want = sorted(tuple(r) for r in top_n(sums, ["category_id"], [F.col("total").desc(), F.col("item_id")], 3).select("category_id", "rank", "item_id", "total").collect())
     assert got == want
+
+
+def test_list_and_expiring_map_state_match_batch(spark):
+    from pyspark.sql import functions as F
+
+    from tributary.operators.running import Running, prefix_scan, running_list
+    from tributary.operators.windows import with_segments
+    from tributary.streaming.runner import run_available
+    from tributary.streaming.state import expiring_subkey_counts_stream, recent_values_stream
+
+    root = tempfile.mkdtemp(prefix="tributary-lists-")
+    schema = "action_id long, user_id long, action string, t long"
+    # made-up actions over three batches: gaps of 20, 20 and 30 s for 'view'
+    batches = [
+        [(1, 7, "view", 0), (2, 7, "cart", 5_000), (3, 8, "view", 1_000)],
+        [(4, 7, "view", 20_000), (5, 7, "view", 40_000)] + [(10 + i, 8, "fav", 2_000 + i) for i in range(12)],
+        [(6, 7, "view", 70_000), (7, 7, "cart", 90_000)],
+    ]
+    stream = _file_stream(spark, root, schema, batches)
+    recent = recent_values_stream(stream, "user_id", "action_id", "action", ["t", "action_id"], 10)
+    run_available(recent.writeStream.format("parquet").option("path", f"{root}/r"), f"{root}/ckr")
+    stream2 = spark.readStream.schema(schema).option("maxFilesPerTrigger", "1").parquet(f"{root}/in/*")
+    expiring = expiring_subkey_counts_stream(stream2, "user_id", "action_id", "action", "t", ["t", "action_id"], 30_000)
+    run_available(expiring.writeStream.format("parquet").option("path", f"{root}/e"), f"{root}/cke")
+
+    rows = spark.createDataFrame([r for b in batches for r in b], schema)
+    order = [F.col("t"), F.col("action_id")]
+    want_recent = running_list(rows, ["user_id"], order, F.col("action"), "recent", chunk_by=F.col("t"), chunk_ms=10_000, last_n=10)
+    assert sorted((r.action_id, tuple(r.recent)) for r in spark.read.parquet(f"{root}/r").collect()) == sorted(
+        (r.action_id, tuple(r.recent)) for r in want_recent.collect()
+    )
+    seg = with_segments(rows, ["user_id", "action"], order, F.col("t"), 30_000, closed_gap=True, chunk_ms=10_000, name="seg")
+    want = prefix_scan(seg, ["user_id", "action", "seg"], order, [Running("count", "count", F.lit(1))], chunk_by=F.col("t"), chunk_ms=10_000)
+    got = sorted((r.action_id, r["count"]) for r in spark.read.parquet(f"{root}/e").collect())
+    assert got == sorted((r.action_id, r["count"]) for r in want.collect())
+    assert dict(got)[6] == 1 and dict(got)[5] == 3

@@ -193,3 +193,78 @@ def top_n_by_total_stream(stream: DataFrame, key_col: str, item_col: str, value_
     use_rocksdb_state(stream.sparkSession)
     out = f"{key_col} long, rank int, {item_col} long, total long"
     return stream.groupBy(key_col).transformWithStateInPandas(TopNByTotal(key_col, item_col, value_col, n), out, "Update", "None")
+
+
+class RecentValues(StatefulProcessor):
+    """After every row, the key's last ``n`` values, oldest first (list
+    state trimmed to ``n``; ``n=None`` keeps the whole history)."""
+
+    def __init__(self, order: list[str], id_col: str, key_col: str, value_col: str, n: int | None = 10):
+        self.order, self.id_col, self.key_col, self.value_col, self.n = order, id_col, key_col, value_col, n
+
+    def init(self, handle: StatefulProcessorHandle) -> None:
+        self.recent = handle.getListState("recent", "v string")
+
+    def handleInputRows(self, key, rows, timerValues) -> Iterator[pd.DataFrame]:
+        pdf = pd.concat(list(rows), ignore_index=True).sort_values(self.order, kind="stable")
+        values = [t[0] for t in self.recent.get()] if self.recent.exists() else []
+        out = []
+        for v in pdf[self.value_col]:
+            values.append(v)
+            if self.n is not None and len(values) > self.n:
+                values = values[-self.n:]
+            out.append(list(values))
+        self.recent.put([(v,) for v in values])
+        yield pd.DataFrame({self.id_col: pdf[self.id_col].to_numpy(), self.key_col: key[0], "recent": out})
+
+    def close(self) -> None:
+        return None
+
+
+class ExpiringSubkeyCounts(StatefulProcessor):
+    """Per key, a count for each sub-key in map state; an entry expires
+    when ``ttl_ms`` or more pass between its writes (time from a column),
+    and each write renews it."""
+
+    def __init__(self, order: list[str], id_col: str, key_col: str, subkey_col: str, time_ms_col: str, ttl_ms: int):
+        self.order, self.id_col, self.key_col, self.subkey_col, self.time_ms_col, self.ttl_ms = order, id_col, key_col, subkey_col, time_ms_col, ttl_ms
+
+    def init(self, handle: StatefulProcessorHandle) -> None:
+        self.entries = handle.getMapState("entries", "sub string", "n long, last_ms long")
+
+    def handleInputRows(self, key, rows, timerValues) -> Iterator[pd.DataFrame]:
+        pdf = pd.concat(list(rows), ignore_index=True).sort_values(self.order, kind="stable")
+        counts = []
+        for sub, t in zip(pdf[self.subkey_col], pdf[self.time_ms_col].astype("int64")):
+            k = (sub,)
+            n, last = self.entries.getValue(k) if self.entries.containsKey(k) else (0, None)
+            n = 1 if last is None or int(t) - int(last) >= self.ttl_ms else int(n) + 1
+            self.entries.updateValue(k, (n, int(t)))
+            counts.append(n)
+        yield pd.DataFrame({self.id_col: pdf[self.id_col].to_numpy(), self.key_col: key[0], self.subkey_col: pdf[self.subkey_col].to_numpy(), "count": counts})
+
+    def close(self) -> None:
+        return None
+
+
+def recent_values_stream(stream: DataFrame, key_col: str, id_col: str, value_col: str, order: list[str], n: int | None = 10) -> DataFrame:
+    """Streaming last-``n`` values per key, emitted after every row."""
+    from tributary.session import ship_package
+
+    ship_package(stream.sparkSession)
+    use_rocksdb_state(stream.sparkSession)
+    out = f"{id_col} long, {key_col} long, recent array<string>"
+    return stream.groupBy(key_col).transformWithStateInPandas(RecentValues(order, id_col, key_col, value_col, n), out, "Append", "None")
+
+
+def expiring_subkey_counts_stream(stream: DataFrame, key_col: str, id_col: str, subkey_col: str, time_ms_col: str, order: list[str], ttl_ms: int) -> DataFrame:
+    """Streaming per (key, sub-key) counts that restart after ``ttl_ms``
+    without a write to the entry."""
+    from tributary.session import ship_package
+
+    ship_package(stream.sparkSession)
+    use_rocksdb_state(stream.sparkSession)
+    out = f"{id_col} long, {key_col} long, {subkey_col} string, count long"
+    return stream.groupBy(key_col).transformWithStateInPandas(
+        ExpiringSubkeyCounts(order, id_col, key_col, subkey_col, time_ms_col, ttl_ms), out, "Append", "None"
+    )
