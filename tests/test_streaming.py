@@ -183,3 +183,24 @@ def test_list_and_expiring_map_state_match_batch(spark):
     got = sorted((r.action_id, r["count"]) for r in spark.read.parquet(f"{root}/e").collect())
     assert got == sorted((r.action_id, r["count"]) for r in want.collect())
     assert dict(got)[6] == 1 and dict(got)[5] == 3
+
+
+def test_count_changelog_stream_matches_batch(spark):
+    from tributary.plans.words import tokens
+    from tributary.streaming.runner import run_available
+    from tributary.streaming.state import count_changelog_stream
+
+    root = tempfile.mkdtemp(prefix="tributary-changelog-")
+    schema = "file_no int, line_no long, line string"
+    # made-up lines, one file per batch
+    batches = [[(1, 1, "a b a")], [(1, 2, "a  b "), (1, 3, "")], [(2, 1, "b")]]
+    stream = _file_stream(spark, root, schema, batches)
+    log = count_changelog_stream(tokens(stream), "word", ["file_no", "line_no", "token_no"], "file_no int, line_no long, token_no int")
+    run_available(log.writeStream.format("parquet").option("path", f"{root}/out"), f"{root}/ck")
+    got = sorted((r.file_no, r.line_no, r.token_no, r.step, r.op, r.word, r.counts) for r in spark.read.parquet(f"{root}/out").collect())
+    assert got[:4] == [(1, 1, 1, 1, "+I", "a", 1), (1, 1, 2, 1, "+I", "b", 1), (1, 1, 3, 1, "-U", "a", 1), (1, 1, 3, 2, "+U", "a", 2)]
+    finals = {}
+    for f, l, t, step, op, w, c in got:
+        if op in ("+I", "+U"):
+            finals[w] = max(finals.get(w, 0), c)
+    assert finals == {"a": 3, "b": 3, "": 2}

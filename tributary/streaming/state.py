@@ -268,3 +268,47 @@ def expiring_subkey_counts_stream(stream: DataFrame, key_col: str, id_col: str,
     return stream.groupBy(key_col).transformWithStateInPandas(
         ExpiringSubkeyCounts(order, id_col, key_col, subkey_col, time_ms_col, ttl_ms), out, "Append", "None"
     )
+
+
+class CountChangelog(StatefulProcessor):
+    """The change log of a running count per key: '+I' for the first
+    occurrence, then '-U' of the old and '+U' of the new total, in order."""
+
+    def __init__(self, order: list[str], key_col: str, pos_cols: list[str]):
+        self.order, self.key_col, self.pos_cols = order, key_col, pos_cols
+
+    def init(self, handle: StatefulProcessorHandle) -> None:
+        self.count = handle.getValueState("count", "n long")
+
+    def handleInputRows(self, key, rows, timerValues) -> Iterator[pd.DataFrame]:
+        pdf = pd.concat(list(rows), ignore_index=True).sort_values(self.order, kind="stable")
+        k = int(self.count.get()[0]) if self.count.exists() else 0
+        out = {c: [] for c in self.pos_cols}
+        out.update({"step": [], "op": [], "counts": []})
+        for rec in pdf[self.pos_cols].itertuples(index=False):
+            k += 1
+            entries = [(1, "+I", 1)] if k == 1 else [(1, "-U", k - 1), (2, "+U", k)]
+            for step, op, c in entries:
+                for name, v in zip(self.pos_cols, rec):
+                    out[name].append(v)
+                out["step"].append(step)
+                out["op"].append(op)
+                out["counts"].append(c)
+        self.count.update((k,))
+        frame = pd.DataFrame(out)
+        frame.insert(len(self.pos_cols), self.key_col, key[0])
+        yield frame
+
+    def close(self) -> None:
+        return None
+
+
+def count_changelog_stream(stream: DataFrame, key_col: str, pos_cols: list[str], pos_types: str) -> DataFrame:
+    """Streaming change log of per-key counts (append mode): rows keep
+    their position columns, then key, step, op and the count."""
+    from tributary.session import ship_package
+
+    ship_package(stream.sparkSession)
+    use_rocksdb_state(stream.sparkSession)
+    out = f"{pos_types}, {key_col} string, step int, op string, counts long"
+    return stream.groupBy(key_col).transformWithStateInPandas(CountChangelog(pos_cols, key_col, pos_cols), out, "Append", "None")
