@@ -26,7 +26,9 @@ class RowWriter:
 
 
 class JsonLinesWriter(RowWriter):
-    """Appends rows as JSON lines, one new file per task and batch."""
+    """Writes rows as JSON lines, one file per batch and partition. The
+    file is written under a temporary name and renamed when the task ends
+    well; a retried task replaces the same file, so retries add no rows."""
 
     def __init__(self, folder: str):
         self.folder = folder
@@ -34,8 +36,8 @@ class JsonLinesWriter(RowWriter):
 
     def open(self, partition_id: int, epoch_id: int) -> bool:
         os.makedirs(self.folder, exist_ok=True)
-        name = f"part-{epoch_id:06d}-{partition_id:05d}-{uuid.uuid4().hex[:8]}.jsonl"
-        self._tmp = os.path.join(self.folder, "." + name)
+        name = f"part-{epoch_id:06d}-{partition_id:05d}.jsonl"
+        self._tmp = os.path.join(self.folder, f".{name}.{uuid.uuid4().hex[:8]}")
         self._final = os.path.join(self.folder, name)
         self._fh = open(self._tmp, "w", encoding="utf-8")
         return True
