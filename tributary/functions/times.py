@@ -58,12 +58,21 @@ def utc_day(ms: Column) -> Column:
     return F.to_date(ms_to_ntz(ms))
 
 
+def utc_text_ms(ms: Column) -> Column:
+    """'yyyy-MM-dd HH:mm:ss.SSS' in UTC, built from zone-free fields (a
+    formatter would pass through the session zone and its daylight gaps)."""
+    t = ms_to_ntz(ms)
+    return F.format_string(
+        "%s %02d:%02d:%02d.%03d", F.to_date(t).cast("string"), F.hour(t), F.minute(t), F.second(t), F.pmod(ms, F.lit(1000))
+    )
+
+
 def time_columns(ms: Column) -> dict[str, Column]:
     """Milliseconds kept, seconds only, formatted text, minus two seconds."""
     ts = ms_to_ntz(ms)
     return {
         "ts_ms": ts,
         "ts_s": ms_to_ntz_seconds(ms),
-        "ts_text": F.date_format(ts, "yyyy-MM-dd HH:mm:ss.SSS"),
+        "ts_text": utc_text_ms(ms),
         "minus_2s": ts - F.expr("INTERVAL 2 SECONDS"),
     }

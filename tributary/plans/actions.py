@@ -160,8 +160,8 @@ def session_agg_micros(df: DataFrame, gap_us: int, chunk_ms: int) -> DataFrame:
 
 
 ARRIVAL_SESSION_COUNTS_SQL = """
-WITH a AS (SELECT 'all' AS scope, NULL::BIGINT AS user_id, arrival_ts::TIMESTAMP AS t FROM actions
-           UNION ALL SELECT 'user', user_id, arrival_ts::TIMESTAMP FROM actions WHERE user_id IS NOT NULL),
+WITH a AS (SELECT 'all' AS scope, NULL::BIGINT AS user_id, make_timestamp(epoch_us(arrival_ts)) AS t FROM actions
+           UNION ALL SELECT 'user', user_id, make_timestamp(epoch_us(arrival_ts)) FROM actions WHERE user_id IS NOT NULL),
 f AS (SELECT *, CASE WHEN t - lag(t) OVER (PARTITION BY scope, user_id ORDER BY t) <= INTERVAL 10 SECOND THEN 0 ELSE 1 END AS s FROM a),
 g AS (SELECT *, sum(s) OVER (PARTITION BY scope, user_id ORDER BY t ROWS UNBOUNDED PRECEDING) AS sid FROM f)
 SELECT scope, user_id, min(t) AS session_start, max(t) + INTERVAL 10 SECOND AS session_end, count(*) AS n FROM g GROUP BY scope, user_id, sid
