@@ -18,7 +18,7 @@ from tributary.operators.lateness import is_late, with_watermark_before
 from tributary.operators.ranking import top_n
 from tributary.operators.running import Running, prefix_scan, running_list
 from tributary.operators.windows import session_agg, window_agg, with_segments, with_window
-from tributary.plans.common import GLOBAL_CHUNK_MS, KEY_CHUNK_MS
+from tributary.plans.common import GLOBAL_CHUNK_MS, KEY_CHUNK_MS, chunk_width
 from tributary.sources.rules import read_ip_rules
 from tributary.session import scratch_path
 from tributary.sinks.routes import write_routes
@@ -88,7 +88,8 @@ FROM w GROUP BY ALL
 def session_window_counts(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per-user sessions closed by more than 5 s of event-time inactivity."""
     a = _actions(spark, base_dir).where(F.col("event_ms").isNotNull() & F.col("user_id").isNotNull()).select("user_id", "event_ms")
-    return session_agg(a, ["user_id"], F.col("event_ms"), 5_000, chunk_ms=KEY_CHUNK_MS).select("user_id", "session_start", "session_end", "n")
+    width = chunk_width(a, ["user_id"], F.col("event_ms"), KEY_CHUNK_MS)
+    return session_agg(a, ["user_id"], F.col("event_ms"), 5_000, chunk_ms=width).select("user_id", "session_start", "session_end", "n")
 
 
 SESSION_WINDOW_COUNTS_SQL = """
@@ -142,8 +143,10 @@ def arrival_session_counts(spark: SparkSession, base_dir: str) -> DataFrame:
     a = _actions(spark, base_dir).select("user_id", "arrival_ts")
     micros = F.unix_micros(F.col("arrival_ts"))
     base = a.withColumn("__us", micros)
-    every = session_agg_micros(base.withColumn("scope", F.lit("all")).withColumn("user_id", F.lit(None).cast("bigint")), 10_000_000, GLOBAL_CHUNK_MS)
-    per_user = session_agg_micros(base.where(F.col("user_id").isNotNull()).withColumn("scope", F.lit("user")), 10_000_000, KEY_CHUNK_MS)
+    all_ms = chunk_width(a, [], _arrival_ms(), GLOBAL_CHUNK_MS)
+    user_ms = chunk_width(a.where(F.col("user_id").isNotNull()), ["user_id"], _arrival_ms(), KEY_CHUNK_MS)
+    every = session_agg_micros(base.withColumn("scope", F.lit("all")).withColumn("user_id", F.lit(None).cast("bigint")), 10_000_000, all_ms)
+    per_user = session_agg_micros(base.where(F.col("user_id").isNotNull()).withColumn("scope", F.lit("user")), 10_000_000, user_ms)
     return every.unionByName(per_user).select("scope", "user_id", "session_start", "session_end", "n")
 
 
@@ -232,7 +235,7 @@ def current_watermark_per_action(spark: SparkSession, base_dir: str) -> DataFram
     """Each action with the watermark (2 s delay) that held when it arrived
     and whether it was late for it."""
     a = _actions(spark, base_dir).select("action_id", "event_ms", "arrival_ts")
-    wm = with_watermark_before(a, _arrival_order(), _arrival_ms(), F.col("event_ms"), 2_000, chunk_ms=GLOBAL_CHUNK_MS)
+    wm = with_watermark_before(a, _arrival_order(), _arrival_ms(), F.col("event_ms"), 2_000, chunk_ms=chunk_width(a, [], _arrival_ms(), GLOBAL_CHUNK_MS))
     return wm.select(
         "action_id",
         "event_ms",
@@ -259,7 +262,7 @@ def watermarked_tumbling_counts(spark: SparkSession, base_dir: str) -> DataFrame
     """Actions per item in 5 s windows, with a 2 s out-of-order allowance;
     rows whose window had closed when they arrived are dropped."""
     a = _actions(spark, base_dir).where(F.col("event_ms").isNotNull()).select("action_id", "event_ms", "arrival_ts", "item_id")
-    wm = with_watermark_before(a, _arrival_order(), _arrival_ms(), F.col("event_ms"), 2_000, chunk_ms=GLOBAL_CHUNK_MS)
+    wm = with_watermark_before(a, _arrival_order(), _arrival_ms(), F.col("event_ms"), 2_000, chunk_ms=chunk_width(a, [], _arrival_ms(), GLOBAL_CHUNK_MS))
     kept = wm.where(~is_late(F.col("event_ms"), F.col("watermark_ms"), 5_000))
     return window_agg(kept, ["item_id"], F.col("event_ms"), 5_000, [F.count(F.lit(1)).alias("n")]).select("window_start", "window_end", "item_id", "n")
 
@@ -281,7 +284,7 @@ def late_rows_side_output(spark: SparkSession, base_dir: str) -> DataFrame:
     for every input row. The route column lets a writer send each side to
     its own output with ``partitionBy('route')``."""
     a = _actions(spark, base_dir).where(F.col("event_ms").isNotNull()).select("action_id", "event_ms", "arrival_ts", "item_id")
-    wm = with_watermark_before(a, _arrival_order(), _arrival_ms(), F.col("event_ms"), 0, chunk_ms=GLOBAL_CHUNK_MS)
+    wm = with_watermark_before(a, _arrival_order(), _arrival_ms(), F.col("event_ms"), 0, chunk_ms=chunk_width(a, [], _arrival_ms(), GLOBAL_CHUNK_MS))
     tagged = wm.withColumn("__late", is_late(F.col("event_ms"), F.col("watermark_ms"), 5_000)).withColumn(
         "window_start", ms_to_ntz((F.floor(F.col("event_ms") / 5_000) * 5_000).cast("bigint"))
     )
@@ -319,7 +322,8 @@ def _labelled_actions(spark: SparkSession, base_dir: str) -> DataFrame:
 def keyed_value_state_counts(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per-user counter after every action (arrival order)."""
     a = _actions(spark, base_dir).where(F.col("user_id").isNotNull()).select("action_id", "user_id", "arrival_ts")
-    out = prefix_scan(a, ["user_id"], _arrival_order(), [Running("seen", "count", F.lit(1))], chunk_by=_arrival_ms(), chunk_ms=KEY_CHUNK_MS)
+    width = chunk_width(a, ["user_id"], _arrival_ms(), KEY_CHUNK_MS)
+    out = prefix_scan(a, ["user_id"], _arrival_order(), [Running("seen", "count", F.lit(1))], chunk_by=_arrival_ms(), chunk_ms=width)
     return out.select("action_id", "user_id", "seen")
 
 
@@ -332,7 +336,8 @@ FROM actions WHERE user_id IS NOT NULL
 def recent_actions_last10(spark: SparkSession, base_dir: str) -> DataFrame:
     """After every action, the user's last ten labels, oldest first."""
     a = _labelled_actions(spark, base_dir)
-    out = running_list(a, ["user_id"], _arrival_order(), F.col("action"), "recent", chunk_by=_arrival_ms(), chunk_ms=KEY_CHUNK_MS, last_n=10)
+    width = chunk_width(a, ["user_id"], _arrival_ms(), KEY_CHUNK_MS)
+    out = running_list(a, ["user_id"], _arrival_order(), F.col("action"), "recent", chunk_by=_arrival_ms(), chunk_ms=width, last_n=10)
     return out.select("action_id", "user_id", "recent")
 
 
@@ -351,7 +356,8 @@ def full_action_history(spark: SparkSession, base_dir: str) -> DataFrame:
     a = _labelled_actions(spark, base_dir)
     # The uncut list makes every chunk carry the whole earlier history, so
     # fewer, hour-wide chunks keep that carry small next to the output.
-    out = running_list(a, ["user_id"], _arrival_order(), F.col("action"), "history", chunk_by=_arrival_ms(), chunk_ms=HISTORY_CHUNK_MS)
+    width = chunk_width(a, ["user_id"], _arrival_ms(), HISTORY_CHUNK_MS)
+    out = running_list(a, ["user_id"], _arrival_order(), F.col("action"), "history", chunk_by=_arrival_ms(), chunk_ms=width)
     return out.select("action_id", "user_id", "history", F.size("history").cast("bigint").alias("n"))
 
 
@@ -369,16 +375,17 @@ def expiring_subkey_sum(spark: SparkSession, base_dir: str) -> DataFrame:
     time and count, then the count at the latest restart."""
     a = _labelled_actions(spark, base_dir).withColumn("__us", F.unix_micros("arrival_ts"))
     keys = ["user_id", "action"]
+    width = chunk_width(a, keys, _arrival_ms(), KEY_CHUNK_MS)
     s1 = prefix_scan(
         a, keys, _arrival_order(),
         [Running("__prev", "max", F.col("__us")), Running("__before", "count", F.lit(1))],
-        chunk_by=_arrival_ms(), chunk_ms=KEY_CHUNK_MS, frame="before",
+        chunk_by=_arrival_ms(), chunk_ms=width, frame="before",
     )
     restart = F.col("__prev").isNull() | (F.col("__us") - F.col("__prev") >= 30_000_000)
     # __before counts earlier rows, so it also orders exact copies as the first scan did.
     s2 = prefix_scan(
         s1.withColumn("__restart_at", F.when(restart, F.col("__before"))), keys, [*_arrival_order(), F.col("__before")],
-        [Running("__base", "max", F.col("__restart_at"))], chunk_by=_arrival_ms(), chunk_ms=KEY_CHUNK_MS,
+        [Running("__base", "max", F.col("__restart_at"))], chunk_by=_arrival_ms(), chunk_ms=width,
     )
     return s2.select("action_id", "user_id", "action", (F.col("__before") + 1 - F.col("__base")).alias("count"))
 

@@ -10,7 +10,7 @@ from tributary.functions.strings import label
 from tributary.functions.times import ms_to_ntz, time_columns, utc_day
 from tributary.operators.running import BEFORE, Running, prefix_scan
 from tributary.operators.windows import count_windows
-from tributary.plans.common import GLOBAL_CHUNK_MS, KEY_CHUNK_MS
+from tributary.plans.common import GLOBAL_CHUNK_MS, KEY_CHUNK_MS, chunk_width
 from tributary.tables import read_table
 
 
@@ -45,13 +45,14 @@ def ad_event_running_counts(spark: SparkSession, base_dir: str) -> DataFrame:
     order. Both scans are chunked by time, so a hot ad is never one task."""
     a = _ads(spark, base_dir).where(F.col("event").isNotNull()).select("ad_id", label("event").alias("event"), "user_id", "event_ms")
     order = [F.col("event_ms"), F.col("user_id").asc_nulls_first()]
-    seen = prefix_scan(a, ["ad_id", "event", "user_id"], order, [Running("__k", "count", F.lit(1))], chunk_by=F.col("event_ms"), chunk_ms=KEY_CHUNK_MS)
+    width = chunk_width(a, ["ad_id", "event"], F.col("event_ms"), KEY_CHUNK_MS)
+    seen = prefix_scan(a, ["ad_id", "event", "user_id"], order, [Running("__k", "count", F.lit(1))], chunk_by=F.col("event_ms"), chunk_ms=width)
     flagged = seen.withColumn("__new", (F.col("user_id").isNotNull() & (F.col("__k") == 1)).cast("int"))
     # Among identical rows the one that introduced the user comes first.
     out = prefix_scan(
         flagged, ["ad_id", "event"], [*order, F.col("__new").desc()],
         [Running("events", "count", F.lit(1)), Running("users", "sum", F.col("__new"))],
-        chunk_by=F.col("event_ms"), chunk_ms=KEY_CHUNK_MS,
+        chunk_by=F.col("event_ms"), chunk_ms=width,
     )
     return out.select("ad_id", "event", "event_ms", "user_id", "events", F.col("users").cast("bigint"))
 
@@ -139,17 +140,18 @@ def expiring_user_sum(spark: SparkSession, base_dir: str) -> DataFrame:
     minus the running sum before that reset."""
     g = _gold(spark, base_dir).where(F.col("gold").isNotNull()).select("user_id", "event_ms", "game_id", "gold")
     order = [F.col("event_ms"), F.col("game_id"), F.col("gold")]
+    width = chunk_width(g, ["user_id"], F.col("event_ms"), KEY_CHUNK_MS)
     s1 = prefix_scan(
         g, ["user_id"], order,
         [Running("__prev", "max", F.col("event_ms")), Running("__before", "sum", F.col("gold").cast("bigint")), Running("__pos", "count", F.lit(1))],
-        chunk_by=F.col("event_ms"), chunk_ms=KEY_CHUNK_MS, frame=BEFORE,
+        chunk_by=F.col("event_ms"), chunk_ms=width, frame=BEFORE,
     )
     reset = F.col("__prev").isNull() | (F.col("event_ms") - F.col("__prev") >= 30_000)
     mark = F.when(reset, F.struct(F.col("__pos"), F.coalesce(F.col("__before"), F.lit(0)).alias("b")))
     # __pos (earlier rows of the user) keeps exact copies in the first scan's order.
     s2 = prefix_scan(
         s1.withColumn("__mark", mark), ["user_id"], [*order, F.col("__pos")], [Running("__last", "max", F.col("__mark"))],
-        chunk_by=F.col("event_ms"), chunk_ms=KEY_CHUNK_MS,
+        chunk_by=F.col("event_ms"), chunk_ms=width,
     )
     total = F.coalesce(F.col("__before"), F.lit(0)) + F.col("gold") - F.col("__last.b")
     return s2.select("user_id", "event_ms", "gold", total.cast("bigint").alias("total"))
@@ -167,7 +169,8 @@ def keyed_count_window_sum(spark: SparkSession, base_dir: str) -> DataFrame:
     """Gold per game over each run of five consecutive events."""
     g = _gold(spark, base_dir).where(F.col("gold").isNotNull())
     order = [F.col("event_ms"), F.col("user_id"), F.col("gold")]
-    return count_windows(g, ["game_id"], order, 5, F.col("gold"), chunk_by=F.col("event_ms"), chunk_ms=KEY_CHUNK_MS).select("game_id", "window_no", "total_gold")
+    width = chunk_width(g, ["game_id"], F.col("event_ms"), KEY_CHUNK_MS)
+    return count_windows(g, ["game_id"], order, 5, F.col("gold"), chunk_by=F.col("event_ms"), chunk_ms=width).select("game_id", "window_no", "total_gold")
 
 
 KEYED_COUNT_WINDOW_SUM_SQL = """
@@ -182,7 +185,8 @@ def global_count_window_sum(spark: SparkSession, base_dir: str) -> DataFrame:
     single-task window over everything."""
     g = _gold(spark, base_dir).where(F.col("gold").isNotNull())
     order = [F.col("event_ms"), F.col("game_id"), F.col("user_id"), F.col("gold")]
-    return count_windows(g, [], order, 5, F.col("gold"), chunk_by=F.col("event_ms"), chunk_ms=GLOBAL_CHUNK_MS).select("window_no", "total_gold")
+    width = chunk_width(g, [], F.col("event_ms"), GLOBAL_CHUNK_MS)
+    return count_windows(g, [], order, 5, F.col("gold"), chunk_by=F.col("event_ms"), chunk_ms=width).select("window_no", "total_gold")
 
 
 GLOBAL_COUNT_WINDOW_SUM_SQL = """

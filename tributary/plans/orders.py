@@ -22,7 +22,7 @@ from tributary.operators.joins import (
 from tributary.operators.ranking import rank_all, top_n
 from tributary.operators.running import Running, prefix_scan
 from tributary.operators.windows import with_cumulate_windows, with_window
-from tributary.plans.common import KEY_CHUNK_MS
+from tributary.plans.common import KEY_CHUNK_MS, chunk_width
 from tributary.tables import read_table
 
 
@@ -76,8 +76,9 @@ def city_province_running_income(spark: SparkSession, base_dir: str) -> DataFram
     # Copies of a repeated line are numbered so both scans order them alike.
     l = l.withColumn("__copy", F.row_number().over(Window.partitionBy("line_id").orderBy("event_ms")))
     order = [*_line_order(), F.col("__copy")]
-    by_city = prefix_scan(l, ["province", "city"], order, [Running("cc", "sum", F.col("c"))], chunk_by=F.col("event_ms"), chunk_ms=KEY_CHUNK_MS)
-    both = prefix_scan(by_city, ["province"], order, [Running("pc", "sum", F.col("c"))], chunk_by=F.col("event_ms"), chunk_ms=KEY_CHUNK_MS)
+    width = chunk_width(l, ["province"], F.col("event_ms"), KEY_CHUNK_MS)
+    by_city = prefix_scan(l, ["province", "city"], order, [Running("cc", "sum", F.col("c"))], chunk_by=F.col("event_ms"), chunk_ms=width)
+    both = prefix_scan(by_city, ["province"], order, [Running("pc", "sum", F.col("c"))], chunk_by=F.col("event_ms"), chunk_ms=width)
     return both.select("line_id", "province", "city", from_cents(F.col("cc")).alias("city_total"), from_cents(F.col("pc")).alias("province_total"))
 
 
@@ -171,7 +172,7 @@ def approx_money_quartiles(spark: SparkSession, base_dir: str) -> DataFrame:
 def running_sum_per_user(spark: SparkSession, base_dir: str) -> DataFrame:
     """After every line, the user's money so far."""
     l = _paid_lines(spark, base_dir).where(F.col("user_id").isNotNull()).select("line_id", "user_id", "event_ms", cents(F.col("money")).alias("c"))
-    out = prefix_scan(l, ["user_id"], _line_order(), [Running("s", "sum", F.col("c"))], chunk_by=F.col("event_ms"), chunk_ms=KEY_CHUNK_MS)
+    out = prefix_scan(l, ["user_id"], _line_order(), [Running("s", "sum", F.col("c"))], chunk_by=F.col("event_ms"), chunk_ms=chunk_width(l, ["user_id"], F.col("event_ms"), KEY_CHUNK_MS))
     return out.select("line_id", "user_id", from_cents(F.col("s")).alias("running_money"))
 
 
@@ -186,7 +187,7 @@ def running_reduce_income(spark: SparkSession, base_dir: str) -> DataFrame:
     l = _paid_lines(spark, base_dir).select("line_id", "event_ms", _trimmed_group("province").alias("province"), cents(F.col("money")).alias("c"))
     out = prefix_scan(
         l, ["province"], _line_order(), [Running("s", "sum", F.col("c")), Running("lines", "count", F.lit(1))],
-        chunk_by=F.col("event_ms"), chunk_ms=KEY_CHUNK_MS,
+        chunk_by=F.col("event_ms"), chunk_ms=chunk_width(l, ["province"], F.col("event_ms"), KEY_CHUNK_MS),
     )
     return out.select("line_id", "province", from_cents(F.col("s")).alias("revenue"), "lines")
 
@@ -207,10 +208,11 @@ def _province_lines(spark: SparkSession, base_dir: str) -> DataFrame:
 def running_max_first_fields(spark: SparkSession, base_dir: str) -> DataFrame:
     """Running largest amount per province; city stays that of the
     province's first row."""
+    lines = _province_lines(spark, base_dir)
     out = prefix_scan(
-        _province_lines(spark, base_dir), ["province"], _line_order(),
+        lines, ["province"], _line_order(),
         [Running("max_money", "max", F.col("money")), Running("first_city", "first", F.col("city"))],
-        chunk_by=F.col("event_ms"), chunk_ms=KEY_CHUNK_MS,
+        chunk_by=F.col("event_ms"), chunk_ms=chunk_width(lines, ["province"], F.col("event_ms"), KEY_CHUNK_MS),
     )
     return out.select("line_id", "province", F.col("first_city").alias("city"), "max_money")
 
@@ -227,7 +229,9 @@ def running_max_by_row(spark: SparkSession, base_dir: str) -> DataFrame:
     among equal amounts the later row wins (the struct compares amount,
     then order)."""
     best = F.struct(F.col("money"), F.col("event_ms"), F.col("line_id"), F.col("city"))
-    out = prefix_scan(_province_lines(spark, base_dir), ["province"], _line_order(), [Running("b", "max", best)], chunk_by=F.col("event_ms"), chunk_ms=KEY_CHUNK_MS)
+    lines = _province_lines(spark, base_dir)
+    width = chunk_width(lines, ["province"], F.col("event_ms"), KEY_CHUNK_MS)
+    out = prefix_scan(lines, ["province"], _line_order(), [Running("b", "max", best)], chunk_by=F.col("event_ms"), chunk_ms=width)
     return out.select("line_id", "province", F.col("b.line_id").alias("max_line_id"), F.col("b.city").alias("max_city"), F.col("b.money").alias("max_money"))
 
 
@@ -243,7 +247,8 @@ def subkey_running_sum(spark: SparkSession, base_dir: str) -> DataFrame:
     l = _paid_lines(spark, base_dir).where(F.col("province").isNotNull() & F.col("city").isNotNull()).select(
         "line_id", "event_ms", F.trim("province").alias("province"), F.trim("city").alias("city"), cents(F.col("money")).alias("c")
     )
-    out = prefix_scan(l, ["province", "city"], _line_order(), [Running("s", "sum", F.col("c"))], chunk_by=F.col("event_ms"), chunk_ms=KEY_CHUNK_MS)
+    width = chunk_width(l, ["province", "city"], F.col("event_ms"), KEY_CHUNK_MS)
+    out = prefix_scan(l, ["province", "city"], _line_order(), [Running("s", "sum", F.col("c"))], chunk_by=F.col("event_ms"), chunk_ms=width)
     return out.select("line_id", "province", "city", from_cents(F.col("s")).alias("city_money"))
 
 
