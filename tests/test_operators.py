@@ -128,3 +128,15 @@ def test_iterate_until_matches_closed_form(spark):
     df = spark.createDataFrame([(1, 10), (2, 3), (3, 0), (4, -5), (5, 6), (6, 31)], "id long, gold long")
     got = {r.id: (r.result, r.steps) for r in iterate_until(df, "gold", "v - 3", "v > 0").collect()}
     assert got == {1: (-2, 4), 2: (0, 1), 3: (-3, 1), 4: (-8, 1), 5: (0, 2), 6: (-2, 11)}
+
+
+def test_chunk_width_follows_the_hottest_key(spark):
+    from tributary.plans.common import chunk_width
+
+    # made-up rows: key 'hot' has 1000 rows over 0..999 ms, key 'cold' two rows
+    rows = [("hot", t) for t in range(1000)] + [("cold", 0), ("cold", 999)]
+    df = spark.createDataFrame(rows, "k string, t long")
+    assert chunk_width(df, ["k"], F.col("t"), 1, target_rows=5000) == 1000
+    assert chunk_width(df, ["k"], F.col("t"), 1, target_rows=100) == 100
+    assert chunk_width(df, ["k"], F.col("t"), 250, target_rows=100) == 250
+    assert chunk_width(df.where(F.col("t") < 0), ["k"], F.col("t"), 7) == 7
