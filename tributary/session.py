@@ -82,7 +82,19 @@ def ship_package(spark: SparkSession) -> None:
     pkg_dir = os.path.dirname(os.path.abspath(__file__))
     site = os.path.dirname(pkg_dir)
     if "site-packages" not in site:
-        stage = tempfile.mkdtemp(prefix="tributary-pyfiles-")
-        archive = shutil.make_archive(os.path.join(stage, "tributary"), "zip", root_dir=site, base_dir="tributary")
+        target = scratch_path(spark, "pyfiles")
+        local = local_path(target)
+        if local != target:
+            os.makedirs(local, exist_ok=True)
+            archive = shutil.make_archive(os.path.join(local, "tributary"), "zip", root_dir=site, base_dir="tributary")
+        else:
+            # A remote checkpoint folder: build the archive next to the
+            # source, then copy it to the shared folder for the executors.
+            build = tempfile.mkdtemp(prefix="tributary-pyfiles-")
+            built = shutil.make_archive(os.path.join(build, "tributary"), "zip", root_dir=site, base_dir="tributary")
+            jvm = sc._jvm
+            dest = jvm.org.apache.hadoop.fs.Path(f"{target}/tributary.zip")
+            dest.getFileSystem(sc._jsc.hadoopConfiguration()).copyFromLocalFile(jvm.org.apache.hadoop.fs.Path(built), dest)
+            archive = f"{target}/tributary.zip"
         sc.addPyFile(archive)
     sc._tributary_shipped = True
