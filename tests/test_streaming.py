@@ -204,3 +204,22 @@ def test_count_changelog_stream_matches_batch(spark):
         if op in ("+I", "+U"):
             finals[w] = max(finals.get(w, 0), c)
     assert finals == {"a": 3, "b": 3, "": 2}
+
+
+def test_closed_sessions_match_batch(spark):
+    from pyspark.sql import functions as F
+
+    from tributary.operators.windows import session_agg
+    from tributary.streaming.runner import run_available
+    from tributary.streaming.sessions import closed_sessions
+
+    root = tempfile.mkdtemp(prefix="tributary-sessions-")
+    schema = "user_id long, event_ms long"
+    # made-up events; gaps of exactly 5 s stay together; the last batch only closes sessions
+    batches = [[(1, DAY + 1000), (1, DAY + 6000), (2, DAY + 2000)], [(1, DAY + 11001), (2, DAY + 3000), (1, DAY + 12000)], [(9, DAY + 10_000_000)]]
+    stream = _file_stream(spark, root, schema, batches)
+    run_available(closed_sessions(stream, "user_id", "event_ms").writeStream.format("parquet").option("path", f"{root}/out"), f"{root}/ck")
+    got = sorted(tuple(r) for r in spark.read.parquet(f"{root}/out").where(F.col("user_id") != 9).collect())
+    rows = spark.createDataFrame([r for b in batches for r in b], schema).where(F.col("user_id") != 9)
+    want = sorted(tuple(r) for r in session_agg(rows, ["user_id"], F.col("event_ms"), 5000, chunk_ms=4000).select("user_id", "session_start", "session_end", "n").collect())
+    assert got == want and len(got) == 3
