@@ -223,3 +223,37 @@ def test_closed_sessions_match_batch(spark):
     rows = spark.createDataFrame([r for b in batches for r in b], schema).where(F.col("user_id") != 9)
     want = sorted(tuple(r) for r in session_agg(rows, ["user_id"], F.col("event_ms"), 5000, chunk_ms=4000).select("user_id", "session_start", "session_end", "n").collect())
     assert got == want and len(got) == 3
+
+
+def test_stream_stream_joins_match_batch(spark):
+    from pyspark.sql import functions as F
+
+    from tributary.operators.joins import interval_join
+    from tributary.streaming.joins import interval_join_stream, window_left_join_stream
+    from tributary.streaming.runner import run_available
+
+    root = tempfile.mkdtemp(prefix="tributary-sjoin-")
+    s_schema, l_schema = "status_id long, order_id long, status_ms long", "line_id long, order_id long, event_ms long"
+    # made-up status events and order lines on the interval edges (-1000 included, +1000 excluded)
+    statuses = [[(1, 5, DAY + 10_000), (2, 6, DAY + 20_000)], [(3, 7, DAY + 30_000)], [(9, 99, DAY + 9_000_000)]]
+    lines = [[(10, 5, DAY + 9_000), (11, 5, DAY + 11_000), (12, 6, DAY + 20_999)], [(13, 7, DAY + 29_500), (14, 8, DAY + 30_000)], [(19, 99, DAY + 9_000_000)]]
+    s_stream = _file_stream(spark, f"{root}/s", s_schema, statuses)
+    l_stream = _file_stream(spark, f"{root}/l", l_schema, lines)
+    j = interval_join_stream(s_stream, l_stream, "order_id", "status_ms", "event_ms", -1000, 1000)
+    run_available(j.writeStream.format("parquet").option("path", f"{root}/ij"), f"{root}/ckij")
+    got = sorted((r.status_id, r.line_id) for r in spark.read.parquet(f"{root}/ij").collect() if r.order_id != 99)
+    s_all = spark.createDataFrame([r for b in statuses for r in b], s_schema)
+    l_all = spark.createDataFrame([r for b in lines for r in b], l_schema)
+    want = sorted((r.status_id, r.line_id) for r in interval_join(s_all, l_all, ["order_id"], "status_ms", "event_ms", -1000, 1000).collect() if r.status_id != 9)
+    assert got == want == [(1, 10), (2, 12), (3, 13)]
+
+    l_stream2 = spark.readStream.schema(l_schema).option("maxFilesPerTrigger", "1").parquet(f"{root}/l/in/*")
+    s_stream2 = spark.readStream.schema(s_schema).option("maxFilesPerTrigger", "1").parquet(f"{root}/s/in/*")
+    lj = window_left_join_stream(l_stream2, s_stream2, "order_id", "event_ms", "status_ms", 5_000)
+    run_available(lj.writeStream.format("parquet").option("path", f"{root}/lj"), f"{root}/cklj")
+    from tributary.operators.joins import tumbling_window_join
+
+    got = sorted((r.line_id, r.status_id if r.status_id is not None else -1) for r in spark.read.parquet(f"{root}/lj").where(F.col("order_id") != 99).collect())
+    batch = tumbling_window_join(l_all.where(F.col("order_id") != 99), s_all, ["order_id"], "event_ms", "status_ms", 5_000, how="left")
+    want = sorted((r.line_id, r.status_id if r.status_id is not None else -1) for r in batch.collect())
+    assert got == want == [(10, -1), (11, 1), (12, 2), (13, -1), (14, -1)]
