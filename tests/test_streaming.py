@@ -257,3 +257,32 @@ def test_stream_stream_joins_match_batch(spark):
     batch = tumbling_window_join(l_all.where(F.col("order_id") != 99), s_all, ["order_id"], "event_ms", "status_ms", 5_000, how="left")
     want = sorted((r.line_id, r.status_id if r.status_id is not None else -1) for r in batch.collect())
     assert got == want == [(10, -1), (11, 1), (12, 2), (13, -1), (14, -1)]
+
+
+def test_count_and_distinct_stream_matches_batch_job(spark, data_dir):
+    from pyspark.sql import functions as F
+
+    from tributary.functions.strings import label
+    from tributary.plans.ads_games import ad_event_running_counts
+    from tributary.streaming.runner import run_available
+    from tributary.streaming.state import count_and_distinct_stream
+
+    base = os.path.join(data_dir, "sf0.01")
+    root = tempfile.mkdtemp(prefix="tributary-distinct-")
+    ads = spark.read.parquet(f"{base}/ad_events.parquet").where(F.col("event").isNotNull()).select("ad_id", label("event").alias("event"), "user_id", "event_ms")
+    # the same rows replayed as three micro-batches, cut by event time
+    cuts = ads.agg(F.percentile_approx("event_ms", [0.33, 0.66])).first()[0]
+    for i, (lo, hi) in enumerate([(None, cuts[0]), (cuts[0], cuts[1]), (cuts[1], None)]):
+        part = ads
+        if lo is not None:
+            part = part.where(F.col("event_ms") > lo)
+        if hi is not None:
+            part = part.where(F.col("event_ms") <= hi)
+        part.write.parquet(f"{root}/in/{i}")
+    stream = spark.readStream.schema(ads.schema).option("maxFilesPerTrigger", "1").parquet(f"{root}/in/*")
+    out = count_and_distinct_stream(stream, ["ad_id", "event"], "user_id", ["event_ms", "user_id"], "ad_id string, event string, user_id long, event_ms long, events long, users long")
+    run_available(out.writeStream.format("parquet").option("path", f"{root}/out"), f"{root}/ck")
+    cols = ["ad_id", "event", "event_ms", "user_id", "events", "users"]
+    got = sorted(tuple(r) for r in spark.read.parquet(f"{root}/out").select(*cols).collect())
+    want = sorted(tuple(r) for r in ad_event_running_counts(spark, base).select(*cols).collect())
+    assert got == want

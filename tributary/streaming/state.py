@@ -312,3 +312,46 @@ def count_changelog_stream(stream: DataFrame, key_col: str, pos_cols: list[str],
     use_rocksdb_state(stream.sparkSession)
     out = f"{pos_types}, {key_col} string, step int, op string, counts long"
     return stream.groupBy(key_col).transformWithStateInPandas(CountChangelog(pos_cols, key_col, pos_cols), out, "Append", "None")
+
+
+class CountAndDistinct(StatefulProcessor):
+    """After every row, the key's running row count and number of distinct
+    non-NULL ids (value state for the counts, map state of seen ids)."""
+
+    def __init__(self, order: list[str], key_cols: list[str], id_col: str):
+        self.order, self.key_cols, self.id_col = order, key_cols, id_col
+
+    def init(self, handle: StatefulProcessorHandle) -> None:
+        self.counts = handle.getValueState("counts", "events long, users long")
+        self.seen = handle.getMapState("seen", "id long", "first boolean")
+
+    def handleInputRows(self, key, rows, timerValues) -> Iterator[pd.DataFrame]:
+        pdf = pd.concat(list(rows), ignore_index=True).sort_values(self.order, kind="stable", na_position="first")
+        events, users = self.counts.get() if self.counts.exists() else (0, 0)
+        out_e, out_u = [], []
+        for uid in pdf[self.id_col]:
+            events += 1
+            if uid is not None and not pd.isna(uid) and not self.seen.containsKey((int(uid),)):
+                self.seen.updateValue((int(uid),), (True,))
+                users += 1
+            out_e.append(int(events))
+            out_u.append(int(users))
+        self.counts.update((int(events), int(users)))
+        out = pdf.copy()
+        for i, c in enumerate(self.key_cols):
+            out[c] = key[i]
+        out["events"] = out_e
+        out["users"] = out_u
+        yield out
+
+    def close(self) -> None:
+        return None
+
+
+def count_and_distinct_stream(stream: DataFrame, key_cols: list[str], id_col: str, order: list[str], out_schema: str) -> DataFrame:
+    """Streaming running count and exact distinct count per key."""
+    from tributary.session import ship_package
+
+    ship_package(stream.sparkSession)
+    use_rocksdb_state(stream.sparkSession)
+    return stream.groupBy(*key_cols).transformWithStateInPandas(CountAndDistinct(order, key_cols, id_col), out_schema, "Append", "None")
