@@ -286,3 +286,33 @@ def test_count_and_distinct_stream_matches_batch_job(spark, data_dir):
     got = sorted(tuple(r) for r in spark.read.parquet(f"{root}/out").select(*cols).collect())
     want = sorted(tuple(r) for r in ad_event_running_counts(spark, base).select(*cols).collect())
     assert got == want
+
+
+def test_window_history_stream_matches_batch(spark):
+    from pyspark.sql import functions as F
+
+    from tributary.functions.times import ms_to_ntz, ts_to_ntz
+    from tributary.operators.running import Running, prefix_scan
+    from tributary.streaming.runner import run_available
+    from tributary.streaming.state import window_counts_with_history_stream
+
+    root = tempfile.mkdtemp(prefix="tributary-history-")
+    schema = "item_id long, action string, event_ms long"
+    # made-up actions; the last batch only closes the open windows
+    batches = [
+        [(1, "view", DAY + 1000), (1, "view", DAY + 2000), (2, "cart", DAY + 3000)],
+        [(1, "view", DAY + 12000), (1, "view", DAY + 15000), (2, "cart", DAY + 31000)],
+        [(1, "view", DAY + 40000), (9, "view", DAY + 9_000_000)],
+    ]
+    stream = _file_stream(spark, root, schema, batches)
+    out = window_counts_with_history_stream(stream, ["item_id", "action"], "item_id long, action string", "event_ms", "10 seconds")
+    run_available(out.writeStream.format("parquet").option("path", f"{root}/out"), f"{root}/ck")
+    got = sorted(
+        (r.item_id, r.action, r.window_start, r.n, r.total)
+        for r in spark.read.parquet(f"{root}/out").withColumn("window_start", ts_to_ntz(F.col("window_start"))).where(F.col("item_id") != 9).collect()
+    )
+    rows = spark.createDataFrame([r for b in batches for r in b], schema).where(F.col("item_id") != 9)
+    counts = rows.groupBy("item_id", "action", (F.floor(F.col("event_ms") / 10_000) * 10_000).cast("long").alias("ws")).agg(F.count(F.lit(1)).alias("n"))
+    hist = prefix_scan(counts, ["item_id", "action"], [F.col("ws")], [Running("total", "sum", F.col("n"))], chunk_by=F.col("ws"), chunk_ms=10_000)
+    want = sorted((r.item_id, r.action, r.window_start, r.n, r.total) for r in hist.select("item_id", "action", ms_to_ntz(F.col("ws")).alias("window_start"), "n", "total").collect())
+    assert got == want and len(got) == 5

@@ -355,3 +355,50 @@ def count_and_distinct_stream(stream: DataFrame, key_cols: list[str], id_col: st
     ship_package(stream.sparkSession)
     use_rocksdb_state(stream.sparkSession)
     return stream.groupBy(*key_cols).transformWithStateInPandas(CountAndDistinct(order, key_cols, id_col), out_schema, "Append", "None")
+
+
+class WindowHistory(StatefulProcessor):
+    """Fed with closed windows' counts, adds each to the key's lifetime
+    total (value state) and emits the window with the total so far."""
+
+    def __init__(self, key_cols: list[str]):
+        self.key_cols = key_cols
+
+    def init(self, handle: StatefulProcessorHandle) -> None:
+        self.total = handle.getValueState("total", "t long")
+
+    def handleInputRows(self, key, rows, timerValues) -> Iterator[pd.DataFrame]:
+        pdf = pd.concat(list(rows), ignore_index=True).sort_values("window_start", kind="stable")
+        total = int(self.total.get()[0]) if self.total.exists() else 0
+        totals = []
+        for n in pdf["n"]:
+            total += int(n)
+            totals.append(total)
+        self.total.update((total,))
+        out = pdf[["window_start", "window_end", "n"]].copy()
+        for i, c in enumerate(self.key_cols):
+            out.insert(i, c, key[i])
+        out["total"] = totals
+        yield out
+
+    def close(self) -> None:
+        return None
+
+
+def window_counts_with_history_stream(stream: DataFrame, key_cols: list[str], key_types: str, event_ms: str, size: str, delay: str = "0 seconds") -> DataFrame:
+    """Counts per key and tumbling window, emitted when the window closes,
+    each with the key's lifetime total up to that window: an append-mode
+    window aggregate chained into keyed state."""
+    from pyspark.sql import functions as F
+
+    from tributary.functions.times import ms_to_ts
+    from tributary.session import ship_package
+
+    ship_package(stream.sparkSession)
+    use_rocksdb_state(stream.sparkSession)
+    timed = stream.withColumn("__ts", ms_to_ts(F.col(event_ms))).withWatermark("__ts", delay)
+    closed = timed.groupBy(*key_cols, F.window("__ts", size).alias("w")).agg(F.count(F.lit(1)).alias("n")).select(
+        *key_cols, F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "n"
+    )
+    out = f"{key_types}, window_start timestamp, window_end timestamp, n long, total long"
+    return closed.groupBy(*key_cols).transformWithStateInPandas(WindowHistory(key_cols), out, "Append", "None")
