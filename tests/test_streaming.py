@@ -316,3 +316,42 @@ def test_window_history_stream_matches_batch(spark):
     hist = prefix_scan(counts, ["item_id", "action"], [F.col("ws")], [Running("total", "sum", F.col("n"))], chunk_by=F.col("ws"), chunk_ms=10_000)
     want = sorted((r.item_id, r.action, r.window_start, r.n, r.total) for r in hist.select("item_id", "action", ms_to_ntz(F.col("ws")).alias("window_start"), "n", "total").collect())
     assert got == want and len(got) == 5
+
+
+def test_changelog_join_and_count_windows_streams(spark):
+    from pyspark.sql import functions as F
+
+    from tributary.operators.joins import asof_changelog_join
+    from tributary.operators.windows import count_windows
+    from tributary.streaming.runner import run_available
+    from tributary.streaming.state import changelog_join_stream, count_windows_stream
+
+    root = tempfile.mkdtemp(prefix="tributary-cl-")
+    f_schema = "line_id long, category_id long, event_ms long"
+    c_schema = "change_id long, change_ms long, category_id long, name string, op string"
+    # made-up facts and changes; two streams do not advance in lockstep, so
+    # each arrives whole in one micro-batch and order comes from the times
+    facts = [[(1, 7, 50), (2, 7, 100), (3, 8, 120)], [(4, 7, 250), (5, 7, 300), (6, 8, 400)]]
+    changes = [[(1, 100, 7, "a", "INSERT"), (2, 110, 8, "x", "insert")], [(3, 200, 7, "b", "update"), (4, 300, 7, None, "DELETE")]]
+    spark.createDataFrame([r for b in facts for r in b], f_schema).coalesce(1).write.parquet(f"{root}/f/0")
+    spark.createDataFrame([r for b in changes for r in b], c_schema).coalesce(1).write.parquet(f"{root}/c/0")
+    fs = spark.readStream.schema(f_schema).parquet(f"{root}/f/*")
+    cs = spark.readStream.schema(c_schema).parquet(f"{root}/c/*")
+    out = changelog_join_stream(fs, cs, "category_id", "line_id", "event_ms", "change_id", "change_ms", "op", "name")
+    run_available(out.writeStream.format("parquet").option("path", f"{root}/out"), f"{root}/ck")
+    got = {r.fact_id: r.value for r in spark.read.parquet(f"{root}/out").collect()}
+    fa = spark.createDataFrame([r for b in facts for r in b], f_schema)
+    ch = spark.createDataFrame([r for b in changes for r in b], c_schema)
+    want = {r.line_id: r.nm for r in asof_changelog_join(fa, ch, "category_id", "event_ms", change_ms="change_ms", change_seq="change_id", op="op", value="name", out="nm").collect()}
+    assert got == want == {1: None, 2: "a", 3: "x", 4: "b", 5: None, 6: "x"}
+
+    g_schema = "game_id string, user_id long, gold int, event_ms long"
+    # made-up gold events: 12 for game g over three batches, 3 for game h
+    gold = [[("g", 1, i, 100 + i) for i in range(4)] + [("h", 2, 1, 50)], [("g", 1, i, 200 + i) for i in range(4, 9)], [("g", 1, i, 300 + i) for i in range(9, 12)] + [("h", 2, 2, 60), ("h", 2, 3, 70)]]
+    gs = _file_stream(spark, f"{root}/g", g_schema, gold)
+    cw = count_windows_stream(gs, "game_id", "gold", ["event_ms", "user_id", "gold"], 5)
+    run_available(cw.writeStream.format("parquet").option("path", f"{root}/cw"), f"{root}/ckcw")
+    got = sorted(tuple(r) for r in spark.read.parquet(f"{root}/cw").collect())
+    rows = spark.createDataFrame([r for b in gold for r in b], g_schema)
+    want = sorted(tuple(r) for r in count_windows(rows, ["game_id"], [F.col("event_ms"), F.col("user_id"), F.col("gold")], 5, F.col("gold"), chunk_by=F.col("event_ms"), chunk_ms=100).select("game_id", "window_no", "total_gold").collect())
+    assert got == want == [("g", 1, 10), ("g", 2, 35)]

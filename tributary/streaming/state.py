@@ -402,3 +402,106 @@ def window_counts_with_history_stream(stream: DataFrame, key_cols: list[str], ke
     )
     out = f"{key_types}, window_start timestamp, window_end timestamp, n long, total long"
     return closed.groupBy(*key_cols).transformWithStateInPandas(WindowHistory(key_cols), out, "Append", "None")
+
+
+class ChangelogEnricher(StatefulProcessor):
+    """Facts and dimension changes arrive as one tagged stream keyed by the
+    dimension key. A change sets the value in value state (a delete clears
+    it); a fact is emitted with the value in force at its time. Within a
+    batch, rows are applied in time order with changes first on ties;
+    across batches, times are assumed to rise."""
+
+    def __init__(self, key_col: str, time_col: str, seq_col: str):
+        self.key_col, self.time_col, self.seq_col = key_col, time_col, seq_col
+
+    def init(self, handle: StatefulProcessorHandle) -> None:
+        self.current = handle.getValueState("current", "value string")
+
+    def handleInputRows(self, key, rows, timerValues) -> Iterator[pd.DataFrame]:
+        pdf = pd.concat(list(rows), ignore_index=True)
+        pdf = pdf.assign(fact_first=pdf["is_fact"].astype(int)).sort_values([self.time_col, "fact_first", self.seq_col], kind="stable")
+        value = self.current.get()[0] if self.current.exists() else None
+        out_ids, out_times, out_values = [], [], []
+        for rec in pdf.itertuples(index=False):
+            if rec.is_fact:
+                out_ids.append(int(getattr(rec, self.seq_col)))
+                out_times.append(int(getattr(rec, self.time_col)))
+                out_values.append(value)
+            elif str(rec.op).strip().upper() == "DELETE":
+                value = None
+            else:
+                value = rec.value
+        if value is None:
+            self.current.clear()
+        else:
+            self.current.update((value,))
+        if out_ids:
+            yield pd.DataFrame(
+                {
+                    "fact_id": pd.Series(out_ids, dtype="int64"),
+                    self.key_col: pd.Series([key[0]] * len(out_ids), dtype="int64"),
+                    self.time_col: pd.Series(out_times, dtype="int64"),
+                    "value": pd.Series(out_values, dtype=object),
+                }
+            )
+
+    def close(self) -> None:
+        return None
+
+
+def changelog_join_stream(facts: DataFrame, changes: DataFrame, key_col: str, fact_id: str, fact_ms: str, change_id: str, change_ms: str, op: str, value: str) -> DataFrame:
+    """Each fact with the dimension value in force at its time, from a
+    change stream of inserts, updates and deletes (earlier output is never
+    revised). Output: fact_id, key, time, value."""
+    from pyspark.sql import functions as F
+
+    from tributary.session import ship_package
+
+    ship_package(facts.sparkSession)
+    use_rocksdb_state(facts.sparkSession)
+    f = facts.select(F.col(key_col), F.col(fact_ms).alias("t"), F.col(fact_id).alias("seq"), F.lit(True).alias("is_fact"), F.lit(None).cast("string").alias("op"), F.lit(None).cast("string").alias("value"))
+    c = changes.select(F.col(key_col), F.col(change_ms).alias("t"), F.col(change_id).alias("seq"), F.lit(False).alias("is_fact"), F.col(op).alias("op"), F.col(value).alias("value"))
+    out = f"fact_id long, {key_col} long, t long, value string"
+    return f.unionByName(c).groupBy(key_col).transformWithStateInPandas(ChangelogEnricher(key_col, "t", "seq"), out, "Append", "None")
+
+
+class CountWindows(StatefulProcessor):
+    """Sum a value over each run of ``n`` consecutive rows of a key; the
+    open run is held in state and emitted once it is complete."""
+
+    def __init__(self, order: list[str], key_col: str, value_col: str, n: int = 5):
+        self.order, self.key_col, self.value_col, self.n = order, key_col, value_col, n
+
+    def init(self, handle: StatefulProcessorHandle) -> None:
+        self.open = handle.getValueState("open", "window_no long, size long, total long")
+
+    def handleInputRows(self, key, rows, timerValues) -> Iterator[pd.DataFrame]:
+        pdf = pd.concat(list(rows), ignore_index=True).sort_values(self.order, kind="stable")
+        window_no, size, total = self.open.get() if self.open.exists() else (1, 0, 0)
+        done_no, done_total = [], []
+        for v in pdf[self.value_col]:
+            size += 1
+            total += int(v)
+            if size == self.n:
+                done_no.append(int(window_no))
+                done_total.append(int(total))
+                window_no, size, total = window_no + 1, 0, 0
+        self.open.update((int(window_no), int(size), int(total)))
+        if done_no:
+            yield pd.DataFrame(
+                {self.key_col: [key[0]] * len(done_no), "window_no": pd.Series(done_no, dtype="int64"), "total_gold": pd.Series(done_total, dtype="int64")}
+            )
+
+    def close(self) -> None:
+        return None
+
+
+def count_windows_stream(stream: DataFrame, key_col: str, value_col: str, order: list[str], n: int = 5) -> DataFrame:
+    """Streaming count windows of ``n`` rows per key (an incomplete run
+    stays open in state)."""
+    from tributary.session import ship_package
+
+    ship_package(stream.sparkSession)
+    use_rocksdb_state(stream.sparkSession)
+    out = f"{key_col} string, window_no long, total_gold long"
+    return stream.groupBy(key_col).transformWithStateInPandas(CountWindows(order, key_col, value_col, n), out, "Append", "None")
