@@ -43,6 +43,28 @@ def window_agg(df: DataFrame, keys: list[str], ms: Column, size_ms: int, aggs: l
     return g.select(ms_to_ntz(F.col("__ws")).alias("window_start"), ms_to_ntz(F.col("__ws") + size_ms).alias("window_end"), *rest)
 
 
+def window_sums_by_panes(df: DataFrame, keys: list[str], ms: Column, size_ms: int, slide_ms: int, sums: dict[str, Column]) -> DataFrame:
+    """Sliding-window sums (and counts, as sums of 1) computed by panes.
+
+    Rows are first summed per pane of ``gcd(size, slide)`` milliseconds and
+    key -- one partially aggregated shuffle of the raw rows -- and only the
+    pane partials are copied into the ``ceil(size / slide)`` windows that
+    cover each pane and summed again. The raw rows are never multiplied by
+    the window overlap before the shuffle.
+    """
+    from math import gcd
+
+    pane = gcd(size_ms, slide_ms)
+    panes = df.groupBy((F.floor(ms / pane) * pane).cast("bigint").alias("__p"), *keys).agg(*[v.alias(k) for k, v in sums.items()])
+    last_start = F.floor(F.col("__p") / slide_ms) * slide_ms
+    copies = -(-size_ms // slide_ms)
+    covered = panes.withColumn("__ws", F.explode(F.array(*[(last_start - i * slide_ms).cast("bigint") for i in range(copies)]))).where(
+        F.col("__ws") + size_ms >= F.col("__p") + pane
+    )
+    g = covered.groupBy("__ws", *keys).agg(*[F.sum(k).alias(k) for k in sums])
+    return g.select(ms_to_ntz(F.col("__ws")).alias("window_start"), ms_to_ntz(F.col("__ws") + size_ms).alias("window_end"), *keys, *sums)
+
+
 def with_cumulate_windows(df: DataFrame, ms: Column, step_ms: int, size_ms: int) -> DataFrame:
     """Cumulating windows: a shared start every ``size_ms``; ends grow by
     ``step_ms``; a row belongs to every window whose end is after it."""

@@ -17,7 +17,7 @@ from tributary.operators.joins import range_lookup
 from tributary.operators.lateness import is_late, with_watermark_before
 from tributary.operators.ranking import top_n
 from tributary.operators.running import Running, prefix_scan, running_list
-from tributary.operators.windows import session_agg, window_agg, with_segments, with_window
+from tributary.operators.windows import session_agg, window_agg, window_sums_by_panes, with_segments, with_window
 from tributary.plans.common import GLOBAL_CHUNK_MS, KEY_CHUNK_MS, chunk_width
 from tributary.sources.rules import read_ip_rules
 from tributary.session import scratch_path
@@ -47,7 +47,7 @@ def hot_items_top3(spark: SparkSession, base_dir: str) -> DataFrame:
         .where(F.col("event_ms").isNotNull() & F.col("item_id").isNotNull() & F.col("category_id").isNotNull() & F.col("action").isNotNull())
         .select("event_ms", "item_id", "category_id", label("action").alias("action"))
     )
-    counts = window_agg(a, ["category_id", "action", "item_id"], F.col("event_ms"), 10_000, [F.count(F.lit(1)).alias("n")], slide_ms=2_000)
+    counts = window_sums_by_panes(a, ["category_id", "action", "item_id"], F.col("event_ms"), 10_000, 2_000, {"n": F.count(F.lit(1))})
     ranked = top_n(counts, ["window_start", "category_id", "action"], [F.col("n").desc(), F.col("item_id").asc()], 3)
     return ranked.select("window_start", "window_end", "category_id", "action", "item_id", "n", F.col("rank").cast("int"))
 
@@ -72,7 +72,7 @@ FROM r WHERE rank <= 3
 def sliding_window_counts(spark: SparkSession, base_dir: str) -> DataFrame:
     """Actions per action type in 10 s windows sliding every 2 s."""
     a = _actions(spark, base_dir).where(F.col("event_ms").isNotNull() & F.col("action").isNotNull()).select("event_ms", label("action").alias("action"))
-    return window_agg(a, ["action"], F.col("event_ms"), 10_000, [F.count(F.lit(1)).alias("n")], slide_ms=2_000).select(
+    return window_sums_by_panes(a, ["action"], F.col("event_ms"), 10_000, 2_000, {"n": F.count(F.lit(1))}).select(
         "window_start", "window_end", "action", "n"
     )
 
@@ -124,7 +124,7 @@ SELECT make_timestamp(ws * 1000), make_timestamp((ws + 10000) * 1000), '*', coun
 def arrival_sliding_counts(spark: SparkSession, base_dir: str) -> DataFrame:
     """Actions per item in 20 s processing-time windows sliding every 10 s."""
     a = _actions(spark, base_dir).select(_arrival_ms().alias("ms"), "item_id")
-    return window_agg(a, ["item_id"], F.col("ms"), 20_000, [F.count(F.lit(1)).alias("n")], slide_ms=10_000).select(
+    return window_sums_by_panes(a, ["item_id"], F.col("ms"), 20_000, 10_000, {"n": F.count(F.lit(1))}).select(
         "window_start", "window_end", "item_id", "n"
     )
 

@@ -21,7 +21,7 @@ from tributary.operators.joins import (
 )
 from tributary.operators.ranking import rank_all, top_n
 from tributary.operators.running import Running, prefix_scan
-from tributary.operators.windows import with_cumulate_windows, with_window
+from tributary.operators.windows import window_sums_by_panes, with_cumulate_windows, with_window
 from tributary.plans.common import KEY_CHUNK_MS, chunk_width
 from tributary.tables import read_table
 
@@ -318,8 +318,8 @@ TUMBLE_CATEGORY_MONEY_SQL = KEYED_TUMBLING_SUM_SQL.replace("5000", "10000")
 def hop_category_money(spark: SparkSession, base_dir: str) -> DataFrame:
     """Money per category in 10 s windows starting every 3 s."""
     l = _paid_lines(spark, base_dir).select("category_id", "event_ms", cents(F.col("money")).alias("c"))
-    w = with_window(l, F.col("event_ms"), 10_000, 3_000)
-    return w.groupBy("window_start", "window_end", "category_id").agg(from_cents(F.sum("c")).alias("money"))
+    w = window_sums_by_panes(l, ["category_id"], F.col("event_ms"), 10_000, 3_000, {"c": F.sum("c")})
+    return w.select("window_start", "window_end", "category_id", from_cents(F.col("c")).alias("money"))
 
 
 HOP_CATEGORY_MONEY_SQL = """
