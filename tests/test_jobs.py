@@ -153,3 +153,25 @@ def test_streaming_dedupe_within_horizon(spark):
 
     run_available(dedupe_within_horizon(stream, ["action_id"], "event_ms").writeStream.format("parquet").option("path", f"{root}/out"), f"{root}/ck")
     assert sorted(r.action_id for r in spark.read.parquet(f"{root}/out").collect()) == [1, 2, 3]
+
+
+def test_append_retry_writes_each_row_once(spark, monkeypatch):
+    root = tempfile.mkdtemp(prefix="tributary-retry-")
+    target = jdbc.JdbcTable(jdbc.derby_url(f"{root}/db"), "PERSONS")
+    # made-up person rows, one with NULLs
+    batch = spark.createDataFrame([(1, "a", 3), (2, None, None), (3, "c", 5)], "seq bigint, name string, age int")
+    jdbc.create_table(spark, target, batch.schema)
+    real = jdbc.execute
+    failures = {"left": 1}
+
+    def flaky(spark_, url, statements, properties=None):
+        if failures["left"] and any(s.startswith("INSERT INTO PERSONS ") for s in statements):
+            failures["left"] -= 1
+            raise RuntimeError("made-up connection drop")
+        return real(spark_, url, statements, properties)
+
+    monkeypatch.setattr(jdbc, "execute", flaky)
+    jdbc.append_batch(batch, target, batch_size=2, retries=5)
+    monkeypatch.setattr(jdbc, "execute", real)
+    got = sorted(tuple(r) for r in spark.read.jdbc(target.url, "PERSONS").select("seq", "name", "age").collect())
+    assert failures["left"] == 0 and got == sorted(tuple(r) for r in batch.collect())
