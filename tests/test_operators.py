@@ -11,6 +11,7 @@ from tributary.operators.joins import asof_changelog_join, range_lookup
 from tributary.operators.running import BEFORE, BEFORE_PEERS, Running, prefix_scan, recent_within, running_list
 from tributary.operators.windows import count_windows, session_agg, with_cumulate_windows
 
+# made-up regional sales (province, city, amount) for the running-aggregate fixture
 SALES = [("L", "l1", 2000), ("H", "h1", 3000), ("H", "h2", 3000), ("H", "h1", 2000), ("L", "l1", 1000), ("L", "l2", 1000), ("L", "l3", 1000), ("L", "l3", 9000)]
 
 
@@ -35,6 +36,7 @@ def test_prefix_scan_matches_fixture_for_any_chunking(spark, chunk):
 
 
 def test_prefix_scan_null_keys_and_times(spark):
+    # made-up rows with NULL keys and NULL times
     df = spark.createDataFrame([(None, None, 1), (None, 5, 2), ("a", 1, 3), ("a", None, 4)], "k string, t long, v int")
     out = prefix_scan(df, ["k"], [F.col("t"), F.col("v")], [Running("s", "sum", F.col("v"))], chunk_by=F.col("t"), chunk_ms=2)
     got = {(r.k, r.v, r.s) for r in out.collect()}
@@ -42,6 +44,7 @@ def test_prefix_scan_null_keys_and_times(spark):
 
 
 def test_prefix_scan_before_frames(spark):
+    # made-up rows with a tie on time
     df = spark.createDataFrame([(1, 10), (1, 10), (2, 30), (3, 20)], "t long, v int")
     rows = prefix_scan(df, [], [F.col("t")], [Running("m", "max", F.col("v"))], chunk_by=F.col("t"), chunk_ms=1, frame=BEFORE_PEERS).collect()
     assert sorted((r.t, r.m) for r in rows) == [(1, None), (1, None), (2, 10), (3, 30)]
@@ -50,12 +53,14 @@ def test_prefix_scan_before_frames(spark):
 
 
 def test_split_like_java(spark):
+    # made-up text lines with spacing edge cases
     df = spark.createDataFrame([("a b a a a",), ("a  b ",), ("",), (" ",), (" x",)], "line string")
     got = [r.t for r in df.select(split_keep_inner(F.col("line"), " ").alias("t")).collect()]
     assert got == [["a", "b", "a", "a", "a"], ["a", "", "b"], [""], [], ["", "x"]]
 
 
 def test_sessions_merge_at_exact_gap(spark):
+    # made-up event times one gap apart
     df = spark.createDataFrame([("u", 1000), ("u", 6000), ("u", 11001), ("v", 0)], "user string, t long")
     rows = session_agg(df, ["user"], F.col("t"), 5000, chunk_ms=3000).collect()
     got = sorted((r.user, r.n, str(r.session_start), str(r.session_end)) for r in rows)
@@ -64,6 +69,7 @@ def test_sessions_merge_at_exact_gap(spark):
 
 
 def test_cumulate_windows_and_rejects_bad_size(spark):
+    # made-up event times
     df = spark.createDataFrame([(1000,), (9999,)], "ms long")
     rows = with_cumulate_windows(df, F.col("ms"), 5000, 10000).collect()
     assert sorted((r.ms, str(r.window_end)) for r in rows) == [
@@ -73,12 +79,14 @@ def test_cumulate_windows_and_rejects_bad_size(spark):
 
 
 def test_count_windows_drop_incomplete_tail(spark):
+    # made-up gold events
     df = spark.createDataFrame([("g", i, 1) for i in range(12)], "game_id string, event_ms long, gold int")
     rows = count_windows(df, ["game_id"], [F.col("event_ms")], 5, F.col("gold"), chunk_by=F.col("event_ms"), chunk_ms=4).collect()
     assert sorted((r.window_no, r.total_gold) for r in rows) == [(1, 5), (2, 5)]
 
 
 def test_running_list_tail_and_expiry(spark):
+    # made-up labelled rows
     df = spark.createDataFrame([(i, "u", i * 10_000, f"x{i}") for i in range(12)], "seq long, user string, t long, v string")
     rows = {r.seq: r.recent for r in running_list(df, ["user"], [F.col("seq")], F.col("v"), "recent", chunk_by=F.col("t"), chunk_ms=25_000, last_n=10).collect()}
     assert rows[0] == ["x0"] and rows[11] == [f"x{i}" for i in range(2, 12)]
@@ -88,11 +96,13 @@ def test_running_list_tail_and_expiry(spark):
 
 
 def test_ip_to_long_edges(spark):
+    # made-up addresses, valid and malformed
     df = spark.createDataFrame([("1.2.3.4",), ("255.255.255.255",), ("256.1.1.1",), ("1.2.3",), ("",), (None,), ("unknown",), ("1.2.3.4.5",), (" 1.2.3.4",)], "ip string")
     assert [r.n for r in df.select(ip_to_long(F.col("ip")).alias("n")).collect()] == [16909060, 4294967295, None, None, None, None, None, None, None]
 
 
 def test_range_lookup_inclusive_edges(spark):
+    # made-up ranges and numbers on their edges
     ranges = spark.createDataFrame([(10, 20, "a"), (70_000, 200_000, "b")], "lo long, hi long, p string")
     facts = spark.createDataFrame([(n,) for n in (9, 10, 20, 21, 70_000, 131_072, 200_000, 200_001)], "n long")
     got = {r.n: r.p for r in range_lookup(facts, F.col("n"), ranges, "lo", "hi", "p", "p").collect()}
@@ -100,6 +110,7 @@ def test_range_lookup_inclusive_edges(spark):
 
 
 def test_asof_changelog_join(spark):
+    # made-up change log and facts
     changes = spark.createDataFrame(
         [(1, 100, 7, "a", "INSERT"), (2, 200, 7, "b", "update"), (3, 300, 7, None, "DELETE"), (4, 300, 8, "z", "INSERT")],
         "change_id long, change_ms long, category_id long, name string, op string",
