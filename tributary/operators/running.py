@@ -12,7 +12,8 @@ time chunks instead:
 3. the summaries (one row per key and chunk, small) carry the aggregate of
    all earlier chunks forward with a window over chunk order;
 4. the carry is joined back on ``(key, chunk)`` -- the same columns the first
-   window is partitioned on, so the large side is not shuffled again.
+   window is partitioned on, so the large side is not shuffled again (the
+   carry is broadcast when small, else shuffled to match).
 
 Sums, counts, minima, maxima (also of structs, which gives "row holding the
 maximum") and "first row" compose this way.
@@ -116,8 +117,9 @@ def prefix_scan(
             raise ValueError(f"unknown running aggregate {a.kind!r}")
 
     d = d.withColumns(local_cols)
-    # Summarised from the windowed rows: they are already partitioned by
-    # (key, chunk), so this aggregate adds no shuffle of the large side.
+    # Catalyst prunes the window from this branch: the summary is a partial
+    # aggregate over a column-pruned second scan, so only one row per
+    # (key, chunk) and task is shuffled, not the rows themselves.
     carry = d.groupBy(_K, _C).agg(*summary_aggs).select(_K, _C, *carry_cols)
     joined = d.join(carry, [_K, _C], "inner")
 
