@@ -50,7 +50,7 @@ def person_rows_to_db_append(spark: SparkSession, base_dir: str) -> DataFrame:
     jdbc.create_table(spark, target, stream.schema)
     writer = stream.writeStream.foreachBatch(lambda b, _i: jdbc.append_batch(b, target, batch_size=100, retries=5))
     run_available(writer, f"{root}/checkpoint")
-    return spark.read.jdbc(target.url, target.table).select("seq", "id", "name", "age", "gender")
+    return jdbc.read_parallel(spark, target, "seq").select("seq", "id", "name", "age", "gender")
 
 
 def person_rows_to_db_upsert(spark: SparkSession, base_dir: str, runs: int = 1) -> DataFrame:
@@ -63,7 +63,7 @@ def person_rows_to_db_upsert(spark: SparkSession, base_dir: str, runs: int = 1)
     for run in range(runs):
         writer = stream.writeStream.foreachBatch(lambda b, _i: jdbc.upsert_batch(b, target, ["id"], order=["seq"]))
         run_available(writer, f"{root}/checkpoint-{run}")
-    return spark.read.jdbc(target.url, target.table).select("id", "name", "age", "gender")
+    return jdbc.read_parallel(spark, target, "id").select("id", "name", "age", "gender")
 
 
 def person_rows_to_db_exactly_once(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -75,7 +75,7 @@ def person_rows_to_db_exactly_once(spark: SparkSession, base_dir: str) -> DataFr
     jdbc.create_table(spark, target, stream.schema)
     writer = stream.writeStream.foreachBatch(lambda b, i: jdbc.exactly_once_batch(b, i, target, writer_id=root))
     run_available(writer, f"{root}/checkpoint")
-    return spark.read.jdbc(target.url, target.table).select("seq", "id", "name", "age", "gender")
+    return jdbc.read_parallel(spark, target, "seq").select("seq", "id", "name", "age", "gender")
 
 
 PERSON_ROWS_TO_DB_APPEND_SQL = "SELECT seq, id, name, age, gender FROM person_updates"
@@ -108,7 +108,7 @@ def behavior_json_to_db_upsert(spark: SparkSession, base_dir: str) -> DataFrame:
     jdbc.create_table(spark, target, rows.schema, primary_key=["user_id"])
     writer = rows.writeStream.foreachBatch(lambda b, _i: jdbc.upsert_batch(b, target, ["user_id"], order=["broker_ts", "src_partition", "src_offset"]))
     run_available(writer, f"{root}/checkpoint")
-    return spark.read.jdbc(target.url, target.table).select("user_id", "item_id", "behavior")
+    return jdbc.read_parallel(spark, target, "user_id").select("user_id", "item_id", "behavior")
 
 
 BEHAVIOR_JSON_TO_DB_UPSERT_SQL = """
@@ -135,7 +135,7 @@ def behavior_json_to_db_append(spark: SparkSession, base_dir: str) -> DataFrame:
     jdbc.create_table(spark, target, rows.schema)
     writer = rows.writeStream.foreachBatch(lambda b, i: jdbc.exactly_once_batch(b, i, target, writer_id=root))
     run_available(writer, f"{root}/checkpoint")
-    return spark.read.jdbc(target.url, target.table).select("user_id", "item_id", "behavior")
+    return jdbc.read_parallel(spark, target, "user_id").select("user_id", "item_id", "behavior")
 
 
 BEHAVIOR_JSON_TO_DB_APPEND_SQL = BEHAVIOR_JSON_TO_DB_UPSERT_SQL.replace(
@@ -246,7 +246,7 @@ def word_totals_to_db_resumable(spark: SparkSession, base_dir: str) -> DataFrame
     root = scratch_path(spark, "word-db")
     target = _derby(root, "WORD_TOTALS")
     upsert_word_totals(stream_table(spark, base_dir, "word_lines"), target, f"{root}/checkpoint")
-    return spark.read.jdbc(target.url, target.table).select("word", "counts")
+    return jdbc.read_parallel(spark, target, "word", numeric=False).select("word", "counts")
 
 
 _WORD_TOTALS_SQL = """
