@@ -27,6 +27,8 @@ from tributary.streaming.runner import run_available
 from tributary.tables import stream_table
 
 APPEND_TRIGGER = "1 second"  # flush at least every second (and every 100 rows)
+TAIL_TRIGGER = "500 milliseconds"  # poll tailed files for growth
+WATCH_TRIGGER = "1 second"  # poll a watched folder for new files
 HASH_TRIGGER = "10 seconds"  # checkpoint interval of the hash-store job
 DB_TOTALS_TRIGGER = "60 seconds"  # checkpoint interval of the database totals job
 
@@ -306,17 +308,22 @@ def watch_lines(spark: SparkSession, path: str, out_root: str, files_per_batch:
     return spark.read.parquet(f"{out_root}/out")
 
 
-def tail_files(spark: SparkSession, path: str, out_root: str, file_number_pattern: str = r"(\d+)\.txt$") -> DataFrame:
-    """Tail growing files from checkpointed byte offsets, one reader per
-    file; lines come out as 'file_no:text' and are numbered per file from
-    their byte offsets (a chunked prefix count, not one task per file)."""
-    from tributary.sources.tail import TailFilesSource
-
+def tail_files_stream(spark: SparkSession, path: str, file_number_pattern: str = r"(\d+)\.txt$") -> DataFrame:
+    """The tailing source as a streaming DataFrame (file_no, byte_offset,
+    text); start it with ``streaming.runner.start_live(..., TAIL_TRIGGER)``."""
     from tributary.session import ship_package
+    from tributary.sources.tail import TailFilesSource
 
     ship_package(spark)
     spark.dataSource.register(TailFilesSource)
-    stream = spark.readStream.format("tail_files").option("path", path).option("fileNumberPattern", file_number_pattern).load()
+    return spark.readStream.format("tail_files").option("path", path).option("fileNumberPattern", file_number_pattern).load()
+
+
+def tail_files(spark: SparkSession, path: str, out_root: str, file_number_pattern: str = r"(\d+)\.txt$") -> DataFrame:
+    """Tail growing files from checkpointed byte offsets, one reader per
+    file; lines come out as 'file_no:text' and are numbered per file from
+    their byte offsets (a chunked prefix count, not one task per file)."""
+    stream = tail_files_stream(spark, path, file_number_pattern)
     run_available(stream.writeStream.format("parquet").option("path", f"{out_root}/out"), f"{out_root}/checkpoint")
     lines = spark.read.parquet(f"{out_root}/out").dropDuplicates(["file_no", "byte_offset"])
     numbered = prefix_scan(lines, ["file_no"], [F.col("byte_offset")], [Running("line_no", "count", F.lit(1))], chunk_by=F.col("byte_offset"), chunk_ms=1 << 20)

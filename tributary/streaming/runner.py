@@ -17,3 +17,10 @@ def run_available(writer: DataStreamWriter, checkpoint: str, timeout_s: float =
             query.stop()
     if query.exception() is not None:
         raise query.exception()
+
+
+def start_live(writer: DataStreamWriter, checkpoint: str, every: str):
+    """Start a long-running query polling its sources ``every`` (for
+    example "500 milliseconds"); the checkpoint makes a restart resume
+    from the last committed offsets and state. Returns the running query."""
+    return writer.option("checkpointLocation", checkpoint).trigger(processingTime=every).start()
