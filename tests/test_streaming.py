@@ -278,7 +278,7 @@ def test_count_and_distinct_stream_matches_batch_job(spark, data_dir):
             part = part.where(F.col("event_ms") > lo)
         if hi is not None:
             part = part.where(F.col("event_ms") <= hi)
-        part.write.parquet(f"{root}/in/{i}")
+        part.coalesce(1).write.parquet(f"{root}/in/{i}")
     stream = spark.readStream.schema(ads.schema).option("maxFilesPerTrigger", "1").parquet(f"{root}/in/*")
     out = count_and_distinct_stream(stream, ["ad_id", "event"], "user_id", ["event_ms", "user_id"], "ad_id string, event string, user_id long, event_ms long, events long, users long")
     run_available(out.writeStream.format("parquet").option("path", f"{root}/out"), f"{root}/ck")
@@ -355,3 +355,27 @@ def test_changelog_join_and_count_windows_streams(spark):
     rows = spark.createDataFrame([r for b in gold for r in b], g_schema)
     want = sorted(tuple(r) for r in count_windows(rows, ["game_id"], [F.col("event_ms"), F.col("user_id"), F.col("gold")], 5, F.col("gold"), chunk_by=F.col("event_ms"), chunk_ms=100).select("game_id", "window_no", "total_gold").collect())
     assert got == want == [("g", 1, 10), ("g", 2, 35)]
+
+
+def test_word_count_stream_matches_batch_job(spark, data_dir):
+    from pyspark.sql import functions as F
+
+    from tributary.plans.words import stream_word_count, tokens
+    from tributary.streaming.runner import run_available
+    from tributary.streaming.state import occurrence_count_stream
+
+    base = os.path.join(data_dir, "sf0.01")
+    root = tempfile.mkdtemp(prefix="tributary-words-stream-")
+    lines = spark.read.parquet(f"{base}/word_lines.parquet")
+    files = sorted(r.file_no for r in lines.select("file_no").distinct().collect())
+    # the same lines replayed as three micro-batches in file order
+    thirds = [files[: len(files) // 3], files[len(files) // 3 : 2 * len(files) // 3], files[2 * len(files) // 3 :]]
+    for i, part in enumerate(thirds):
+        lines.where(F.col("file_no").isin(part)).coalesce(1).write.parquet(f"{root}/in/{i}")
+    stream = spark.readStream.schema(lines.schema).option("maxFilesPerTrigger", "1").parquet(f"{root}/in/*")
+    out = occurrence_count_stream(tokens(stream), "word", ["file_no", "line_no", "token_no"], "file_no int, line_no long, token_no int")
+    run_available(out.writeStream.format("parquet").option("path", f"{root}/out"), f"{root}/ck")
+    cols = ["file_no", "line_no", "token_no", "word", "running_count"]
+    got = sorted(tuple(r) for r in spark.read.parquet(f"{root}/out").select(*cols).collect())
+    want = sorted(tuple(r) for r in stream_word_count(spark, base).select(*cols).collect())
+    assert got == want

@@ -505,3 +505,36 @@ def count_windows_stream(stream: DataFrame, key_col: str, value_col: str, order:
     use_rocksdb_state(stream.sparkSession)
     out = f"{key_col} string, window_no long, total_gold long"
     return stream.groupBy(key_col).transformWithStateInPandas(CountWindows(order, key_col, value_col, n), out, "Append", "None")
+
+
+class OccurrenceCount(StatefulProcessor):
+    """After every occurrence of a key (a word), its running count; rows
+    keep their position columns."""
+
+    def __init__(self, order: list[str], key_col: str):
+        self.order, self.key_col = order, key_col
+
+    def init(self, handle: StatefulProcessorHandle) -> None:
+        self.count = handle.getValueState("count", "n long")
+
+    def handleInputRows(self, key, rows, timerValues) -> Iterator[pd.DataFrame]:
+        pdf = pd.concat(list(rows), ignore_index=True).sort_values(self.order, kind="stable")
+        start = int(self.count.get()[0]) if self.count.exists() else 0
+        self.count.update((start + len(pdf),))
+        out = pdf[self.order].copy()
+        out[self.key_col] = key[0]
+        out["running_count"] = pd.Series(range(start + 1, start + len(pdf) + 1), dtype="int64").to_numpy()
+        yield out
+
+    def close(self) -> None:
+        return None
+
+
+def occurrence_count_stream(stream: DataFrame, key_col: str, order: list[str], order_types: str, key_type: str = "string") -> DataFrame:
+    """Streaming running count per key emitted after every occurrence."""
+    from tributary.session import ship_package
+
+    ship_package(stream.sparkSession)
+    use_rocksdb_state(stream.sparkSession)
+    out = f"{order_types}, {key_col} {key_type}, running_count long"
+    return stream.groupBy(key_col).transformWithStateInPandas(OccurrenceCount(order, key_col), out, "Append", "None")
