@@ -582,6 +582,11 @@ def partition_by_rule(spark: SparkSession, base_dir: str) -> DataFrame:
     return a.repartitionById(4, pid).withColumn("part", F.spark_partition_id())
 
 
+PARTITION_BY_RULE_SQL = """
+SELECT action_id, action, CASE lower(trim(action)) WHEN 'view' THEN 1 WHEN 'click' THEN 2 WHEN 'pay' THEN 3 ELSE 0 END AS part FROM actions
+"""
+
+
 # ------------------------------------------------------- address lookups
 
 def ip_to_long_numbers(spark: SparkSession, base_dir: str) -> DataFrame:
