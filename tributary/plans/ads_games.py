@@ -209,3 +209,46 @@ PERIODIC_FLUSH_TOTALS_SQL = """
 SELECT game_id, make_timestamp((floor(event_ms / 30000)::BIGINT * 30000 + 30000) * 1000) AS flush_at, sum(gold)::BIGINT AS total_gold, count(*) AS events
 FROM gold_events WHERE gold IS NOT NULL GROUP BY ALL
 """
+
+
+def ad_daily_ctr(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per ad and UTC day: views, clicks, distinct viewing and clicking
+    users, and the click-through rate (clicks over views). Labels are
+    compared trimmed and lower-cased; other labels are ignored."""
+    a = _ads(spark, base_dir).withColumn("ev", label("event")).where(F.col("ev").isin("view", "click"))
+    is_view, is_click = F.col("ev") == "view", F.col("ev") == "click"
+    g = a.groupBy("ad_id", utc_day(F.col("event_ms")).alias("day")).agg(
+        F.count(F.when(is_view, 1)).alias("views"),
+        F.count(F.when(is_click, 1)).alias("clicks"),
+        F.countDistinct(F.when(is_view, F.col("user_id"))).alias("viewers"),
+        F.countDistinct(F.when(is_click, F.col("user_id"))).alias("clickers"),
+    )
+    return g.withColumn("ctr", F.when(F.col("views") > 0, F.col("clicks") / F.col("views")))
+
+
+AD_DAILY_CTR_SQL = """
+WITH a AS (SELECT ad_id, make_timestamp(event_ms * 1000)::DATE AS day, user_id, lower(trim(event)) AS ev FROM ad_events WHERE lower(trim(event)) IN ('view', 'click'))
+SELECT ad_id, day, count(*) FILTER (WHERE ev = 'view') AS views, count(*) FILTER (WHERE ev = 'click') AS clicks,
+       count(DISTINCT user_id) FILTER (WHERE ev = 'view') AS viewers, count(DISTINCT user_id) FILTER (WHERE ev = 'click') AS clickers,
+       CASE WHEN count(*) FILTER (WHERE ev = 'view') > 0 THEN count(*) FILTER (WHERE ev = 'click') / count(*) FILTER (WHERE ev = 'view') END AS ctr
+FROM a GROUP BY ALL
+"""
+
+
+def game_top_earners(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The three users with the most gold per game (ties: smaller user).
+    Gold is summed per (game, user) with partial aggregation, so the game
+    holding half of all events is spread over its users before ranking."""
+    from tributary.operators.ranking import top_n
+
+    g = _gold(spark, base_dir).where(F.col("gold").isNotNull())
+    per_user = g.groupBy("game_id", "user_id").agg(F.sum(F.col("gold").cast("bigint")).alias("total_gold"), F.count(F.lit(1)).alias("events"))
+    ranked = top_n(per_user, ["game_id"], [F.col("total_gold").desc(), F.col("user_id").asc()], 3)
+    return ranked.select("game_id", F.col("rank").cast("int"), "user_id", "total_gold", "events")
+
+
+GAME_TOP_EARNERS_SQL = """
+WITH u AS (SELECT game_id, user_id, sum(gold)::BIGINT AS total_gold, count(*) AS events FROM gold_events WHERE gold IS NOT NULL GROUP BY ALL),
+r AS (SELECT *, row_number() OVER (PARTITION BY game_id ORDER BY total_gold DESC, user_id) AS rank FROM u)
+SELECT game_id, rank::INTEGER AS rank, user_id, total_gold, events FROM r WHERE rank <= 3
+"""
