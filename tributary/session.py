@@ -79,6 +79,13 @@ def ship_package(spark: SparkSession) -> None:
     sc = spark.sparkContext
     if getattr(sc, "_tributary_shipped", False):
         return
+    # Some Python workers (for example the planner of a Python data source)
+    # do not see files added with addPyFile; library classes and functions
+    # are therefore also pickled by value.
+    import tributary
+    from pyspark import cloudpickle
+
+    cloudpickle.register_pickle_by_value(tributary)
     pkg_dir = os.path.dirname(os.path.abspath(__file__))
     site = os.path.dirname(pkg_dir)
     if "site-packages" not in site:
