@@ -175,3 +175,19 @@ def test_append_retry_writes_each_row_once(spark, monkeypatch):
     monkeypatch.setattr(jdbc, "execute", real)
     got = sorted(tuple(r) for r in spark.read.jdbc(target.url, "PERSONS").select("seq", "name", "age").collect())
     assert failures["left"] == 0 and got == sorted(tuple(r) for r in batch.collect())
+
+
+def test_insert_select_batch_and_stream(spark):
+    from tributary.sinks.tables import insert_select
+
+    root = tempfile.mkdtemp(prefix="tributary-insert-")
+    spark.sql(f"CREATE TABLE tributary_insert_target (user_id BIGINT, behavior STRING) USING parquet LOCATION '{root}/table'")
+    try:
+        # made-up decoded rows; the filter mirrors an INSERT ... SELECT ... WHERE job
+        rows = spark.createDataFrame([(1, "view"), (2, "pay"), (None, "cart")], "user_id bigint, behavior string")
+        insert_select(rows.where("user_id IS NOT NULL AND behavior <> 'pay'"), "tributary_insert_target")
+        assert sorted(tuple(r) for r in spark.table("tributary_insert_target").collect()) == [(1, "view")]
+        with pytest.raises(ValueError):
+            insert_select(spark.readStream.format("rate").load(), "tributary_insert_target")
+    finally:
+        spark.sql("DROP TABLE IF EXISTS tributary_insert_target")
