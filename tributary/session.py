@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import os
+import shutil
 import tempfile
 import uuid
 
@@ -66,42 +68,27 @@ def local_path(uri: str) -> str:
     return uri
 
 
-def ship_package(spark: SparkSession) -> None:
+def ship_package(spark: SparkSession, by_value: bool = True) -> None:
     """Make this package importable in Python workers once per context.
 
-    Jobs whose tasks run library code in Python (writers, lookups, the file
-    tailing source) call this; an installed package needs nothing, a source
-    checkout is zipped and added with ``addPyFile``.
+    Jobs whose tasks run library code in Python call this. A source checkout
+    is zipped and handed to the executors with ``addPyFile``; an installed
+    package needs nothing. Some Python workers (the planner of a Python data
+    source, for one) do not see added files, so classes and functions are
+    also pickled by value unless the caller knows that its tasks run in
+    ordinary workers and passes ``by_value=False``.
     """
-    import os
-    import shutil
+    if by_value:
+        import tributary
+        from pyspark import cloudpickle
 
+        cloudpickle.register_pickle_by_value(tributary)
     sc = spark.sparkContext
     if getattr(sc, "_tributary_shipped", False):
         return
-    # Some Python workers (for example the planner of a Python data source)
-    # do not see files added with addPyFile; library classes and functions
-    # are therefore also pickled by value.
-    import tributary
-    from pyspark import cloudpickle
-
-    cloudpickle.register_pickle_by_value(tributary)
-    pkg_dir = os.path.dirname(os.path.abspath(__file__))
-    site = os.path.dirname(pkg_dir)
+    site = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
     if "site-packages" not in site:
-        target = scratch_path(spark, "pyfiles")
-        local = local_path(target)
-        if local != target:
-            os.makedirs(local, exist_ok=True)
-            archive = shutil.make_archive(os.path.join(local, "tributary"), "zip", root_dir=site, base_dir="tributary")
-        else:
-            # A remote checkpoint folder: build the archive next to the
-            # source, then copy it to the shared folder for the executors.
-            build = tempfile.mkdtemp(prefix="tributary-pyfiles-")
-            built = shutil.make_archive(os.path.join(build, "tributary"), "zip", root_dir=site, base_dir="tributary")
-            jvm = sc._jvm
-            dest = jvm.org.apache.hadoop.fs.Path(f"{target}/tributary.zip")
-            dest.getFileSystem(sc._jsc.hadoopConfiguration()).copyFromLocalFile(jvm.org.apache.hadoop.fs.Path(built), dest)
-            archive = f"{target}/tributary.zip"
-        sc.addPyFile(archive)
+        # Read by the driver only: executors fetch the archive from it.
+        build = os.path.realpath(tempfile.mkdtemp(prefix="tributary-pyfiles-"))
+        sc.addPyFile(shutil.make_archive(os.path.join(build, "tributary"), "zip", root_dir=site, base_dir="tributary"))
     sc._tributary_shipped = True
