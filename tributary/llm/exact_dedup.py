@@ -80,13 +80,17 @@ def _chunks(texts: DataFrame) -> DataFrame:
     return texts.where(F.col("text") != "").select(*(c for c in texts.columns if c != "text"), F.posexplode(pieces).alias("chunk_no", "chunk"))
 
 
-def _differing(texts: DataFrame, found: DataFrame) -> DataFrame:
+def _groups(found: DataFrame) -> DataFrame:
+    return found.groupBy("print", "n_bytes").agg(F.max(F.struct("row", "number")).alias("stays"), F.count(F.lit(1)).alias("group_size"))
+
+
+def _differing(texts: DataFrame, found: DataFrame, groups: DataFrame) -> DataFrame:
     """Row keys whose text is not that of the row which stays in their group."""
-    groups = found.groupBy("print", "n_bytes").agg(F.max(F.struct("row", "number")).alias("first"), F.count(F.lit(1)).alias("n"))
-    shared = groups.where((F.col("n") > 1) & (F.col("n_bytes") > 0)).select("print", "n_bytes", F.col("first.row").alias("first"))
-    members = materialize(found.join(shared, ["print", "n_bytes"]).select("row", "first", "print", "n_bytes").distinct(), "equal-prints")
-    chunks = _chunks(texts.join(members, "row"))
-    stay = chunks.where(F.col("row") == F.col("first")).select("first", "chunk_no", F.col("chunk").alias("own")).distinct()
+    shared = groups.where((F.col("group_size") > 1) & (F.col("n_bytes") > 0)).select("print", "n_bytes", F.col("stays.row").alias("first"))
+    members = found.join(shared, ["print", "n_bytes"]).select("row", "first")
+    # Texts move once, by their row, however few or many share a fingerprint.
+    chunks = materialize(_chunks(texts.join(members.hint("merge"), "row")), "shared-print-chunks")
+    stay = chunks.where(F.col("row") == F.col("first")).select("first", "chunk_no", F.col("chunk").alias("own")).dropDuplicates(["first", "chunk_no"])
     others = chunks.where(F.col("row") != F.col("first"))
     return others.join(stay, ["first", "chunk_no"]).where(F.col("chunk") != F.col("own")).select("row").distinct()
 
@@ -105,14 +109,14 @@ def exact_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: st
     found = materialize(hashed.withColumn("number", F.monotonically_increasing_id()), "text-prints")
     parts = []
     while True:
-        other = materialize(_differing(texts, found), "differing-texts")
-        collided = not other.isEmpty()
-        agreed = found.join(other, "row", "left_anti") if collided else found
-        groups = agreed.groupBy("print", "n_bytes").agg(F.max(F.struct("row", "number")).alias("stays"), F.count(F.lit(1)).alias("group_size"))
-        parts.append(agreed.join(groups, ["print", "n_bytes"]))
-        if not collided:
+        groups = materialize(_groups(found), "equal-prints")
+        other = materialize(_differing(texts, found, groups), "differing-texts")
+        if other.isEmpty():
+            parts.append(found.join(groups, ["print", "n_bytes"]))
             break
         # Different texts that share a fingerprint are settled among themselves.
+        agreed = found.join(other, "row", "left_anti")
+        parts.append(agreed.join(_groups(agreed), ["print", "n_bytes"]))
         found = materialize(found.join(other, "row", "left_semi"), "collided-prints")
     result = parts[0]
     for part in parts[1:]:
