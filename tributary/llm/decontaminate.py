@@ -69,7 +69,9 @@ def window_hits(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW_WORD
     worded = docs.select(row_key().alias("row"), words_of(text_of()).alias("words"))
     found = None
     for (size,) in sorted(parts.select("size").distinct().collect()):  # at most three sizes
-        some = worded.select("row", F.size("words").alias("n_words"), F.posexplode(_shingles(F.col("words"), size)).alias("place", "shingle")).join(wanted, "shingle")
+        placed = worded.select("row", "words", F.posexplode("words").alias("place", "word")).where(F.col("place") + size <= F.size("words"))
+        shingle = F.concat_ws(" ", "word", *(F.get("words", F.col("place") + k) for k in range(1, size)))
+        some = placed.select("row", F.size("words").alias("n_words"), "place", shingle.alias("shingle")).join(wanted, "shingle")
         found = some if found is None else found.unionByName(some)
     if found is None:
         found = worded.select("row", F.size("words").alias("n_words"), F.lit(0).alias("place"), F.lit("").alias("shingle")).where(F.lit(False))
