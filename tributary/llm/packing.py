@@ -141,9 +141,9 @@ def _packed_cells(pieces: DataFrame, n_cells: int, level: int, capacity: int) ->
     ordered = F.sort_array(F.collect_list(F.struct("length", "number")), asc=False)
     cells = materialize(pieces.groupBy(cell.alias("cell")).agg(ordered.alias("held")), "packing-cells")
     islands = cells.select("cell", F.explode(F.array(*map(F.lit, range(ISLANDS)))).alias("island"), F.col("held.length").alias("sizes"), F.array().cast("array<array<int>>").alias("elites"))
-    islands = islands.repartition(F.col("cell"), F.col("island"))
     for epoch in range(EPOCHS):
-        islands = materialize(_evolved(islands, epoch, capacity), "packing-islands")
+        # Little data, but much work: one task per cell, which Spark must not merge.
+        islands = materialize(_evolved(islands.repartition(n_cells, "cell", "island"), epoch, capacity), "packing-islands")
         if epoch + 1 < EPOCHS:
             sent = islands.select("cell", F.pmod(F.col("island") + 1, F.lit(ISLANDS)).alias("island"), F.col("elites").alias("arrived"))
             islands = islands.join(sent, ["cell", "island"]).withColumn("elites", F.concat("elites", "arrived"))

@@ -7,7 +7,8 @@ import hashlib
 import numpy as np
 from tokenizers import Tokenizer
 
-_MEMO_WORDS = 1_500_000
+# Words in each of the memo's two generations.
+_MEMO_WORDS = 250_000
 
 
 class WordIds(dict):
@@ -21,8 +22,12 @@ class WordIds(dict):
     def __init__(self, definition: str):
         super().__init__({"": b""})
         self.tokenizer = Tokenizer.from_str(definition)
+        self.older: dict[str, bytes] = {}
 
     def __missing__(self, word: str) -> bytes:
+        if word in self.older:
+            found = self[word] = self.older[word]
+            return found
         core = word.rstrip(".,;:!?%*$#&|")
         if core != word and core.isalpha():
             found = self[core] + self[word[len(core):]]
@@ -33,6 +38,7 @@ class WordIds(dict):
 
     def of(self, text: str) -> bytes:
         if len(self) > _MEMO_WORDS:
+            self.older = dict(self)
             self.clear()
             self[""] = b""
         # Here Python's lower-casing is the tokenizer's own. Texts that may name a
