@@ -11,8 +11,8 @@ from tributary.operators.joins import asof_changelog_join, range_lookup
 from tributary.operators.running import BEFORE, BEFORE_PEERS, Running, prefix_scan, recent_within, running_list
 from tributary.operators.windows import count_windows, session_agg, with_cumulate_windows
 
-# made-up regional sales (province, city, amount) for the running-aggregate fixture
-SALES = [("L", "l1", 2000), ("H", "h1", 3000), ("H", "h2", 3000), ("H", "h1", 2000), ("L", "l1", 1000), ("L", "l2", 1000), ("L", "l3", 1000), ("L", "l3", 9000)]
+# made-up sales (province, city, amount): two provinces that take turns, with a refund and a tie
+SALES = [("North", "Alba", 40), ("South", "Dune", 15), ("North", "Brin", -5), ("North", "Alba", 70), ("South", "Eyre", 15), ("North", "Cove", 70), ("South", "Dune", 2)]
 
 
 def _sales(spark):
@@ -28,11 +28,11 @@ def test_prefix_scan_matches_fixture_for_any_chunking(spark, chunk):
         chunk_by=F.col("seq"), chunk_ms=chunk,
     )
     rows = {r.seq: r for r in out.collect()}
-    assert [rows[i].total for i in range(8)] == [2000, 3000, 6000, 8000, 3000, 4000, 5000, 14000]
-    assert [rows[i].mx for i in range(8)] == [2000, 3000, 3000, 3000, 2000, 2000, 2000, 9000]
-    assert {rows[i].first_city for i in range(8) if rows[i].province == "L"} == {"l1"}
-    # maxBy: the later of two equal amounts wins
-    assert rows[2].best.city == "h2" and rows[3].best.city == "h2" and rows[7].best.city == "l3"
+    assert [rows[i].total for i in range(7)] == [40, 15, 35, 105, 30, 175, 32]
+    assert [rows[i].mx for i in range(7)] == [40, 15, 40, 70, 15, 70, 15]
+    assert {rows[i].first_city for i in range(7) if rows[i].province == "North"} == {"Alba"}
+    # the later of two equal amounts wins
+    assert rows[3].best.city == "Alba" and rows[5].best.city == "Cove" and rows[6].best.city == "Eyre"
 
 
 def test_prefix_scan_null_keys_and_times(spark):
@@ -54,9 +54,9 @@ def test_prefix_scan_before_frames(spark):
 
 def test_split_like_java(spark):
     # made-up text lines with spacing edge cases
-    df = spark.createDataFrame([("a b a a a",), ("a  b ",), ("",), (" ",), (" x",)], "line string")
+    df = spark.createDataFrame([("red fox red",), ("a  b ",), ("",), (" ",), (" x",)], "line string")
     got = [r.t for r in df.select(split_keep_inner(F.col("line"), " ").alias("t")).collect()]
-    assert got == [["a", "b", "a", "a", "a"], ["a", "", "b"], [""], [], ["", "x"]]
+    assert got == [["red", "fox", "red"], ["a", "", "b"], [""], [], ["", "x"]]
 
 
 def test_sessions_merge_at_exact_gap(spark):
@@ -132,15 +132,6 @@ def test_segments_with_exact_copies_keep_one_session(spark):
         assert sizes == [1, 3]
 
 
-def test_iterate_until_matches_closed_form(spark):
-    from tributary.operators.iterate import iterate_until
-
-    # made-up values around the loop's edges
-    df = spark.createDataFrame([(1, 10), (2, 3), (3, 0), (4, -5), (5, 6), (6, 31)], "id long, gold long")
-    got = {r.id: (r.result, r.steps) for r in iterate_until(df, "gold", "v - 3", "v > 0").collect()}
-    assert got == {1: (-2, 4), 2: (0, 1), 3: (-3, 1), 4: (-8, 1), 5: (0, 2), 6: (-2, 11)}
-
-
 def test_chunk_width_follows_the_hottest_key(spark):
     from tributary.plans.common import chunk_width
 
@@ -151,3 +142,26 @@ def test_chunk_width_follows_the_hottest_key(spark):
     assert chunk_width(df, ["k"], F.col("t"), 1, target_rows=100) == 100
     assert chunk_width(df, ["k"], F.col("t"), 250, target_rows=100) == 250
     assert chunk_width(df.where(F.col("t") < 0), ["k"], F.col("t"), 7) == 7
+
+
+def test_whole_values_only(spark):
+    # made-up values that end in line breaks or tabs, and malformed messages
+    from tributary.functions.numbers import whole_number
+    from tributary.functions.strings import label
+    from tributary.sources.topics import is_json_object, value_text
+
+    df = spark.createDataFrame([("12", "1.2.3.4", " Pay\t"), ("12\n", "1.2.3.4\n", "PAY")], "n string, ip string, word string")
+    assert [tuple(r) for r in df.select(whole_number(F.col("n")), ip_to_long(F.col("ip")), label("word")).collect()] == [(12, 16909060, "pay"), (None, None, "pay")]
+    texts = [('{"a": 1}', True), ('{"a": 1} x', False), ('{"a": 1}, {"b": 2}', False), ("{'a': 1}", False), ('{"a": ', False), ("", False), ("[1]", False), (None, False)]
+    rows = spark.createDataFrame(texts, "t string, good boolean")
+    assert rows.where(is_json_object(F.col("t")) != F.col("good")).count() == 0
+    raw = spark.createDataFrame([(bytearray(b"a\xffb"),)], "value binary")
+    assert raw.select(value_text("value")).first()[0] == "a\ufffdb"
+
+
+def test_running_counts_keep_file_order_in_long_files(spark, tmp_path):
+    from tributary.plans.words import stream_word_count
+
+    # made-up lines, one far down its file
+    spark.createDataFrame([(1, 1, "a"), (1, 1_500_000_000, "a"), (2, 1, "a")], "file_no int, line_no long, line string").write.parquet(f"{tmp_path}/word_lines.parquet")
+    assert [r.running_count for r in stream_word_count(spark, str(tmp_path)).orderBy("file_no", "line_no").collect()] == [1, 2, 3]

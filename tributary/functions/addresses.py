@@ -6,7 +6,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Four dot-separated groups of ASCII digits; each group is range-checked below.
-_DOTTED = r"^([0-9]+)\.([0-9]+)\.([0-9]+)\.([0-9]+)$"
+_DOTTED = r"^([0-9]+)\.([0-9]+)\.([0-9]+)\.([0-9]+)\z"
 
 
 def ip_to_long(ip: Column) -> Column:

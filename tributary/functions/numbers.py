@@ -6,7 +6,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # A whole number: an optional '-' followed by ASCII digits only.
-WHOLE_NUMBER = r"^-?[0-9]+$"
+WHOLE_NUMBER = r"^-?[0-9]+\z"
 
 
 def whole_number(text: Column, type_name: str = "bigint") -> Column:

@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 
 def label(col: Column | str) -> Column:
-    """A label compared without case or outer spaces: trimmed, lower-cased."""
-    return F.lower(F.trim(F.col(col) if isinstance(col, str) else col))
+    """A label compared without case or outer white space: trimmed, lower-cased."""
+    return F.lower(F.btrim(F.col(col) if isinstance(col, str) else col, F.lit(" \t\n\r\x0b\f")))
 
 
 def split_keep_inner(col: Column | str, pattern: str) -> Column:

@@ -54,9 +54,15 @@ def _key_struct(keys: list[str]) -> Column:
     return F.struct(*[F.col(k) for k in keys]) if keys else F.lit(0)
 
 
+def _floor_div(value: Column, width: int) -> Column:
+    """Whole-number division rounded down, exact for all 64-bit values."""
+    whole = value.cast("bigint")
+    return F.floor((whole - F.pmod(whole, F.lit(width))).cast("decimal(20,0)") / F.lit(width)).cast("bigint") if width > 1 else whole
+
+
 def _chunk(chunk_by: Column, chunk_ms: int) -> Column:
     # Rows without a time sort first, as NULLs do in the row order.
-    return F.coalesce(F.floor(chunk_by / F.lit(chunk_ms)), F.lit(-(2**62)).cast("bigint"))
+    return F.coalesce(_floor_div(chunk_by, chunk_ms), F.lit(-(2**62)).cast("bigint"))
 
 
 def prefix_scan(

@@ -19,7 +19,7 @@ from tributary.plans import messages
 from tributary.plans.messages import CSV_TOPIC, JSON_TOPIC, decoded_csv, decoded_json
 from tributary.plans.words import tokens
 from tributary.session import local_path, scratch_path
-from tributary.sinks import jdbc, kvstore
+from tributary.sinks import jdbc
 from tributary.sinks.fanout import JsonLinesWriter, fan_out
 from tributary.sinks.topics import LandedTopic, encode_text, read_records_once, topic_records, write_topic_stream
 from tributary.sources import topics as T
@@ -258,20 +258,6 @@ SELECT w AS word, count(*) AS counts FROM (SELECT unnest(p) AS w FROM t) GROUP B
 WORD_TOTALS_TO_DB_RESUMABLE_SQL = _WORD_TOTALS_SQL
 
 
-def word_totals_to_hash_store(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Running word totals written into a key-value hash (field = word,
-    value = total as text) after every micro-batch."""
-    root = scratch_path(spark, "word-hash")
-    folder = f"{local_path(root)}/store"
-    totals = _word_totals_stream(spark, base_dir)
-    writer = totals.writeStream.outputMode("update").foreachBatch(lambda b, _i: kvstore.write_hash(b, folder, "word_totals", "word", "counts"))
-    run_available(writer, f"{root}/checkpoint")
-    return kvstore.read_hash(spark, folder, "word_totals").select(F.col("field").alias("word"), F.col("value").alias("total"))
-
-
-WORD_TOTALS_TO_HASH_STORE_SQL = "SELECT word, counts::VARCHAR AS total FROM (" + _WORD_TOTALS_SQL + ")"
-
-
 # -------------------------------------------------------------- fan-out
 
 def fan_out_to_sinks(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -296,14 +282,14 @@ SELECT 1 AS sink_id, action_id, user_id, item_id, action FROM actions UNION ALL
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
     """Read text files once, one row per line, exactly as written."""
-    return spark.read.text(path)
+    return spark.read.text(path, lineSep="\n")
 
 
 def watch_lines(spark: SparkSession, path: str, out_root: str, files_per_batch: int = 1) -> DataFrame:
     """Emit the lines of each new file in ``path``; the file source's log
     in the checkpoint remembers processed files across restarts. Live runs
     poll with a one-second processing-time trigger."""
-    stream = spark.readStream.option("maxFilesPerTrigger", str(files_per_batch)).text(path)
+    stream = spark.readStream.option("maxFilesPerTrigger", str(files_per_batch)).option("lineSep", "\n").text(path)
     run_available(stream.writeStream.format("parquet").option("path", f"{out_root}/out"), f"{out_root}/checkpoint")
     return spark.read.parquet(f"{out_root}/out")
 

@@ -1,17 +1,16 @@
-"""Start a streaming query and wait for it with a timeout."""
+"""Start streaming queries and wait for them."""
 
 from __future__ import annotations
 
 from pyspark.sql.streaming import DataStreamWriter
 
 
-def run_available(writer: DataStreamWriter, checkpoint: str, timeout_s: float = 900.0) -> None:
+def run_available(writer: DataStreamWriter, checkpoint: str) -> None:
     """Process everything available now, then stop. The checkpoint keeps
     source offsets and state, so a later run resumes where this one ended."""
     query = writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
     try:
-        if not query.awaitTermination(timeout_s):
-            raise TimeoutError(f"streaming query did not finish within {timeout_s} s")
+        query.awaitTermination()
     finally:
         if query.isActive:
             query.stop()
