@@ -157,7 +157,9 @@ def repeated_stretches(texts: DataFrame, passage: int = PASSAGE_BYTES, gram: int
     held, repeated = texts.select("row", F.lit(0).cast("long").alias("start"), F.col("text").cast("binary").alias("data")), None
     for width in (_GROUP, 1, None):
         keys = found.groupBy("key").agg(F.count(F.lit(1)).alias("n"), (F.min("content") != F.max("content")).alias("mixed")).where("n > 1")
-        shared = materialize(found.join(keys.select("key", "mixed"), "key"), "shared-stretches")
+        # Written first, so that adaptive execution can split a frequent key in the join.
+        keys = materialize(keys.select("key", "mixed"), "shared-keys")
+        shared = materialize(found.join(keys, "key"), "shared-stretches")
         contents = shared.groupBy("key", "content", "mixed").agg(F.sum("copies").alias("copies"), F.min(F.struct("row", "start", "first", "size")).alias("one"))
         contents = materialize(contents, "stretch-contents")
         # Stretches that stand for several copies were reported with these.
