@@ -177,6 +177,40 @@ def test_append_retry_writes_each_row_once(spark, monkeypatch):
     assert failures["left"] == 0 and got == sorted(tuple(r) for r in batch.collect())
 
 
+@pytest.mark.parametrize("statement", ["DROP TABLE", "INSERT INTO PERSONS "])
+def test_append_survives_errors_after_the_commit(spark, monkeypatch, statement):
+    root = tempfile.mkdtemp(prefix="tributary-lost-")
+    target = jdbc.JdbcTable(jdbc.derby_url(f"{root}/db"), "PERSONS")
+    # made-up rows, one text longer than a database key may be
+    batch = spark.createDataFrame([(1, "a"), (2, "b" * 40_000), (3, None)], "seq bigint, name string")
+    jdbc.create_table(spark, target, batch.schema)
+    real, failures = jdbc.execute, {"left": 1}
+
+    def reply_lost(spark_, url, statements, properties=None):
+        done = real(spark_, url, statements, properties)
+        if failures["left"] and any(s.startswith(statement) for s in statements):
+            failures["left"] -= 1
+            raise RuntimeError("made-up loss of the reply")
+        return done
+
+    monkeypatch.setattr(jdbc, "execute", reply_lost)
+    jdbc.append_batch(batch, target)
+    assert failures["left"] == 0 and sorted(spark.read.jdbc(target.url, "PERSONS").collect()) == sorted(batch.collect())
+
+
+def test_upsert_keeps_long_text_and_refuses_long_keys(spark):
+    root = tempfile.mkdtemp(prefix="tributary-long-")
+    target = jdbc.JdbcTable(jdbc.derby_url(f"{root}/db"), "NOTES")
+    # made-up notes
+    batch = spark.createDataFrame([("k", "x" * 40_000)], "id string, note string")
+    jdbc.create_table(spark, target, batch.schema, primary_key=["id"])
+    for _ in range(2):
+        jdbc.upsert_batch(batch, target, ["id"])
+    assert spark.read.jdbc(target.url, "NOTES").collect() == batch.collect()
+    with pytest.raises(Exception, match="longer than"):
+        jdbc.upsert_batch(batch.select(F.col("note").alias("id"), F.col("id").alias("note")), target, ["id"], retries=0)
+
+
 def test_insert_select_batch_and_stream(spark):
     from tributary.sinks.tables import insert_select
 

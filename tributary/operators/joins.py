@@ -1,5 +1,6 @@
-"""Joins: size-checked broadcast, window, interval, co-group, as-of
-change-log, lookup with default and address-range joins."""
+"""Joins: window, interval, co-group, as-of change-log, lookup with default
+and address-range joins. None forces a broadcast: Spark sends a side to every
+task only where its size in bytes allows it."""
 
 from __future__ import annotations
 
@@ -8,21 +9,6 @@ from pyspark.sql import functions as F
 
 from tributary.functions.times import ms_to_ntz
 
-# Largest number of rows a dimension may have to be sent to every task.
-BROADCAST_ROW_LIMIT = 2_000_000
-
-
-def small_enough(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> bool:
-    """True when ``df`` has at most ``max_rows`` rows. Counts at most
-    ``max_rows + 1`` rows, so the check stays cheap on a large input."""
-    return df.limit(max_rows + 1).count() <= max_rows
-
-
-def maybe_broadcast(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """Hint a broadcast only for a side proven small; otherwise leave the
-    join to a shuffle join (with adaptive skew splitting)."""
-    return F.broadcast(df) if small_enough(df, max_rows) else df
-
 
 def window_start_ms(ms: Column, size_ms: int) -> Column:
     return (F.floor(ms / size_ms) * size_ms).cast("bigint")
@@ -88,16 +74,15 @@ def asof_changelog_join(facts: DataFrame, changes: DataFrame, key: str, fact_ms:
     Closed intervals are cut into day buckets so their join is an
     equi-join on ``(key, bucket)`` plus a range test, which keeps a hot
     key's facts spread over many join keys; each key's open (latest)
-    interval is a plain equi-join on the key. Interval sides are broadcast
-    only when proven small. A fact whose key was never set, or was deleted,
-    gets NULL. Both joins run in the same pass over the facts.
+    interval is a plain equi-join on the key. A fact whose key was never set,
+    or was deleted, gets NULL.
     """
     iv = changelog_intervals(changes, key, change_ms, change_seq, op, value)
     closed = iv.where(F.col("to_ms").isNotNull()).withColumn(
         "__b", F.explode(F.sequence(F.floor(F.col("from_ms") / bucket_ms), F.floor((F.col("to_ms") - 1) / bucket_ms)))
     )
-    closed = maybe_broadcast(closed.select(F.col(key).alias("__ck"), "__b", F.col("from_ms").alias("__cf"), F.col("to_ms").alias("__ct"), F.col("value").alias("__cv")))
-    open_ = maybe_broadcast(iv.where(F.col("to_ms").isNull()).select(F.col(key).alias("__ok"), F.col("from_ms").alias("__of"), F.col("value").alias("__ov")))
+    closed = closed.select(F.col(key).alias("__ck"), "__b", F.col("from_ms").alias("__cf"), F.col("to_ms").alias("__ct"), F.col("value").alias("__cv"))
+    open_ = iv.where(F.col("to_ms").isNull()).select(F.col(key).alias("__ok"), F.col("from_ms").alias("__of"), F.col("value").alias("__ov"))
     f = facts.withColumn("__b", F.floor(F.col(fact_ms) / bucket_ms))
     j = f.join(closed, (f[key] == closed["__ck"]) & (f["__b"] == closed["__b"]) & (f[fact_ms] >= closed["__cf"]) & (f[fact_ms] < closed["__ct"]), "left")
     j = j.join(open_, (j[key] == open_["__ok"]) & (j[fact_ms] >= open_["__of"]), "left")
@@ -109,7 +94,6 @@ def lookup_join(facts: DataFrame, dim: DataFrame, key: str, value: str, out: str
     """Left join to a dimension reduced to one row per key; ``default`` when
     the key is missing (a NULL value of an existing row stays NULL)."""
     d = dim.groupBy(key).agg(F.first(value).alias("__v"), F.lit(True).alias("__hit"))
-    d = maybe_broadcast(d)
     joined = facts.join(d, key, "left")
     res = F.when(F.col("__hit").isNull(), F.lit(default)).otherwise(F.col("__v")) if default is not None else F.col("__v")
     return joined.withColumn(out, res).drop("__v", "__hit")
@@ -124,7 +108,6 @@ def range_lookup(facts: DataFrame, number: Column, ranges: DataFrame, lo: str, h
     """
     r = ranges.select(F.col(lo).alias("__lo"), F.col(hi).alias("__hi"), F.col(value).alias("__val"))
     r = r.withColumn("__b", F.explode(F.sequence(F.shiftright(F.col("__lo"), bucket_bits), F.shiftright(F.col("__hi"), bucket_bits))))
-    r = maybe_broadcast(r)
     f = facts.withColumn("__num", number).withColumn("__b", F.shiftright(F.col("__num"), bucket_bits))
     cond = [f["__b"] == r["__b"], f["__num"] >= r["__lo"], f["__num"] <= r["__hi"]]
     return f.join(r, cond, "left").select(*[f[c] for c in facts.columns], r["__val"].alias(out))

@@ -45,12 +45,12 @@ def _derby(root: str, table: str) -> jdbc.JdbcTable:
 
 def person_rows_to_db_append(spark: SparkSession, base_dir: str) -> DataFrame:
     """Append person records to a table in batches of 100 rows with up to
-    five retries per batch; a retried batch never duplicates rows."""
+    five retries per batch; a retried or replayed batch never duplicates rows."""
     root = scratch_path(spark, "person-append")
     target = _derby(root, "PERSONS")
     stream = _person_stream(spark, base_dir)
     jdbc.create_table(spark, target, stream.schema)
-    writer = stream.writeStream.foreachBatch(lambda b, _i: jdbc.append_batch(b, target, batch_size=100, retries=5))
+    writer = stream.writeStream.foreachBatch(lambda b, i: jdbc.exactly_once_batch(b, i, target, writer_id=root, batch_size=100, retries=5))
     run_available(writer, f"{root}/checkpoint")
     return jdbc.read_parallel(spark, target, "seq").select("seq", "id", "name", "age", "gender")
 
