@@ -62,7 +62,7 @@ def test_split_like_java(spark):
 def test_sessions_merge_at_exact_gap(spark):
     # made-up event times one gap apart
     df = spark.createDataFrame([("u", 1000), ("u", 6000), ("u", 11001), ("v", 0)], "user string, t long")
-    rows = session_agg(df, ["user"], F.col("t"), 5000, chunk_ms=3000).collect()
+    rows = session_agg(df, ["user"], F.col("t"), 5000).collect()
     got = sorted((r.user, r.n, str(r.session_start), str(r.session_end)) for r in rows)
     assert [(g[0], g[1]) for g in got] == [("u", 1), ("u", 2), ("v", 1)]
     assert ("u", 2, "1970-01-01 00:00:01", "1970-01-01 00:00:11") in got
@@ -165,3 +165,18 @@ def test_running_counts_keep_file_order_in_long_files(spark, tmp_path):
     # made-up lines, one far down its file
     spark.createDataFrame([(1, 1, "a"), (1, 1_500_000_000, "a"), (2, 1, "a")], "file_no int, line_no long, line string").write.parquet(f"{tmp_path}/word_lines.parquet")
     assert [r.running_count for r in stream_word_count(spark, str(tmp_path)).orderBy("file_no", "line_no").collect()] == [1, 2, 3]
+
+
+def test_a_burst_of_one_key_is_cut_into_chunks(spark):
+    from tributary.operators.running import with_chunks
+
+    # made-up rows: all of one key's rows fall into the same instant
+    df = spark.range(20_000).select(F.lit("hot").alias("k"), F.lit(5).cast("long").alias("t"), "id")
+    order = [F.col("t"), F.col("id")]
+    cut = with_chunks(df, ["k"], order, chunk_by=F.col("t"), chunk_ms=1000, target_rows=1000)
+    chunks = cut.groupBy("__tributary_chunk").agg(F.count("id").alias("n"), F.min("id").alias("lo"), F.max("id").alias("hi")).orderBy("lo").collect()
+    assert max(c.n for c in chunks) <= 3000 and all(a.hi < b.lo for a, b in zip(chunks, chunks[1:]))
+    out = prefix_scan(cut, ["k"], order, [Running("n", "count", F.lit(1))], chunk_by=F.col("t"), chunk_ms=1000)
+    assert out.where("n <> id + 1").count() == 0 and out.count() == 20_000
+    last = running_list(df, ["k"], order, F.col("id").cast("string"), "last", chunk_by=F.col("t"), chunk_ms=1000, last_n=3)
+    assert last.where("id = 19999").first()["last"] == ["19997", "19998", "19999"]

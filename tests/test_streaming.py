@@ -221,7 +221,7 @@ def test_closed_sessions_match_batch(spark):
     run_available(closed_sessions(stream, "user_id", "event_ms").writeStream.format("parquet").option("path", f"{root}/out"), f"{root}/ck")
     got = sorted(tuple(r) for r in spark.read.parquet(f"{root}/out").where(F.col("user_id") != 9).collect())
     rows = spark.createDataFrame([r for b in batches for r in b], schema).where(F.col("user_id") != 9)
-    want = sorted(tuple(r) for r in session_agg(rows, ["user_id"], F.col("event_ms"), 5000, chunk_ms=4000).select("user_id", "session_start", "session_end", "n").collect())
+    want = sorted(tuple(r) for r in session_agg(rows, ["user_id"], F.col("event_ms"), 5000).select("user_id", "session_start", "session_end", "n").collect())
     assert got == want and len(got) == 3
 
 

@@ -4,7 +4,8 @@ A running aggregate per key is naturally a window over
 ``partitionBy(keys).orderBy(seq)``. That window puts every row of a key in
 one task, so one hot key (a crawler user, a hot item, a hot game holding a
 third of the data) becomes one huge task. Here each key's rows are cut into
-time chunks instead:
+chunks instead, by time and, where many rows share a short time, also between
+rows (see ``with_chunks``):
 
 1. rows are windowed per ``(key, chunk)``, so a hot key is spread over as
    many tasks as it has chunks;
@@ -30,6 +31,9 @@ _K = "__tributary_key"
 _C = "__tributary_chunk"
 _R = "__tributary_rank"
 
+TARGET_ROWS = 2_000_000
+_CUTS_PER_TARGET = 4
+
 INCLUSIVE = "inclusive"
 BEFORE = "before"
 BEFORE_PEERS = "before_peers"
@@ -65,6 +69,31 @@ def _chunk(chunk_by: Column, chunk_ms: int) -> Column:
     return F.coalesce(_floor_div(chunk_by, chunk_ms), F.lit(-(2**62)).cast("bigint"))
 
 
+def with_chunks(df: DataFrame, keys: list[str], order: list[Column], *, chunk_by: Column, chunk_ms: int, target_rows: int = TARGET_ROWS) -> DataFrame:
+    """Deal each key's rows to consecutive chunks of about ``target_rows`` at most.
+
+    Rows are first cut by time, every ``chunk_ms``. A burst can put any number
+    of rows into so short a time, so chunks are cut again at rows picked by a
+    hash of the key and the order columns: a few per ``target_rows``, wherever
+    the rows are. Rows equal in all order columns stay together.
+
+    Scans over the same rows share the chunks if they are added before the
+    first of them; their keys must include these, and their order start with
+    this one. Drop the column with ``without_chunks`` afterwards.
+    """
+    place = F.struct(*order)
+    d = df.withColumn("__key", _key_struct(keys)).withColumn("__time", _chunk(chunk_by, chunk_ms))
+    picked = F.pmod(F.xxhash64("__key", "__place"), F.lit(max(1, target_rows // _CUTS_PER_TARGET))) == 0
+    cuts = d.select("__key", "__time", place.alias("__place")).where(picked).groupBy("__key", "__time").agg(F.collect_set("__place").alias("__cuts"))
+    d = d.withColumn("__place", place).join(cuts, ["__key", "__time"], "left")
+    passed = F.when(F.col("__cuts").isNull(), 0).otherwise(F.size(F.filter("__cuts", lambda cut: cut <= F.col("__place"))))
+    return d.withColumn(_C, F.struct(F.col("__time").alias("time"), passed.alias("cut"))).drop("__key", "__time", "__place", "__cuts")
+
+
+def without_chunks(df: DataFrame) -> DataFrame:
+    return df.drop(_C)
+
+
 def prefix_scan(
     df: DataFrame,
     keys: list[str],
@@ -82,11 +111,12 @@ def prefix_scan(
     column). ``frame`` is ``inclusive`` (rows up to and including this one),
     ``before`` (rows strictly before it) or ``before_peers`` (rows strictly
     before its order value, so rows tied on every order column see the same
-    result).
+    result). Chunks that ``df`` already has are used and kept.
     """
     if frame not in (INCLUSIVE, BEFORE, BEFORE_PEERS):
         raise ValueError(f"unknown frame {frame!r}")
-    d = df.withColumn(_K, _key_struct(keys)).withColumn(_C, _chunk(chunk_by, chunk_ms))
+    shared = _C in df.columns
+    d = (df if shared else with_chunks(df, keys, order, chunk_by=chunk_by, chunk_ms=chunk_ms)).withColumn(_K, _key_struct(keys))
     within = Window.partitionBy(_K, _C).orderBy(*order)
     if frame == INCLUSIVE:
         local_w = within.rowsBetween(Window.unboundedPreceding, Window.currentRow)
@@ -98,7 +128,6 @@ def prefix_scan(
 
     summary_aggs, carry_cols, local_cols = [], [], {}
     chunk_order = Window.partitionBy(_K).orderBy(_C).rowsBetween(Window.unboundedPreceding, -1)
-    order_struct = F.struct(*order)
     for i, a in enumerate(aggs):
         s, p, loc = f"__s{i}", f"__p{i}", f"__l{i}"
         if a.kind == "sum":
@@ -117,7 +146,7 @@ def prefix_scan(
         elif a.kind == "first":
             boxed = F.struct(a.expr.alias("v"))
             local_cols[loc] = F.first(boxed).over(local_w)
-            summary_aggs.append(F.min_by(boxed, order_struct).alias(s))
+            summary_aggs.append(F.min_by(boxed, F.struct(*order)).alias(s))
             carry_cols.append(F.first(s).over(chunk_order).alias(p))
         else:
             raise ValueError(f"unknown running aggregate {a.kind!r}")
@@ -142,15 +171,10 @@ def prefix_scan(
             out[a.name] = F.least(p, loc)
         else:
             out[a.name] = F.coalesce(p, loc).getField("v")
-    internal = [_K, _C, _R] + [f"__p{i}" for i in range(len(aggs))] + [f"__l{i}" for i in range(len(aggs))]
+    internal = [_K, _R, *([] if shared else [_C])] + [f"__p{i}" for i in range(len(aggs))] + [f"__l{i}" for i in range(len(aggs))]
     return joined.withColumns(out).drop(*internal)
 
 
-def row_numbers(df: DataFrame, keys: list[str], order: list[Column], *, chunk_by: Column, chunk_ms: int, name: str = "rn") -> DataFrame:
-    """1-based position of each row within its key, in ``order``, skew-safe."""
-    return prefix_scan(df, keys, order, [Running(name, "count", F.lit(1))], chunk_by=chunk_by, chunk_ms=chunk_ms)
-
-
 def _tail(arr: Column, n: int) -> Column:
     """The last ``n`` elements (all of them when there are fewer)."""
     return F.slice(arr, F.greatest(F.size(arr) - n + 1, F.lit(1)), F.lit(n))
@@ -174,7 +198,7 @@ def running_list(
     per-chunk summary, which is carried forward over chunk order and
     prepended to the list built inside the row's own chunk.
     """
-    d = df.withColumn(_K, _key_struct(keys)).withColumn(_C, _chunk(chunk_by, chunk_ms))
+    d = with_chunks(df, keys, order, chunk_by=chunk_by, chunk_ms=chunk_ms).withColumn(_K, _key_struct(keys))
     within = Window.partitionBy(_K, _C).orderBy(*order)
     if last_n:
         local = F.collect_list(value).over(within.rowsBetween(-(last_n - 1), Window.currentRow))
@@ -182,11 +206,15 @@ def running_list(
         local = F.collect_list(value).over(within.rowsBetween(Window.unboundedPreceding, Window.currentRow))
     d = d.withColumn("__local", local)
 
-    per_chunk = d.groupBy(_K, _C).agg(
+    told = d
+    if last_n:
+        # Only a chunk's last rows are gathered; Spark drops the others before the shuffle.
+        newest = Window.partitionBy(_K, _C).orderBy(*(c.desc() for c in order), value.desc())
+        told = d.withColumn(_R, F.row_number().over(newest)).where(F.col(_R) <= last_n)
+    per_chunk = told.groupBy(_K, _C).agg(
         F.transform(F.array_sort(F.collect_list(F.struct(F.struct(*order).alias("o"), value.alias("v")))), lambda e: e["v"]).alias("__vals")
     )
     if last_n:
-        per_chunk = per_chunk.withColumn("__vals", _tail(F.col("__vals"), last_n))
         back = Window.partitionBy(_K).orderBy(_C).rowsBetween(-last_n, -1)
     else:
         back = Window.partitionBy(_K).orderBy(_C).rowsBetween(Window.unboundedPreceding, -1)

@@ -7,11 +7,13 @@ milliseconds; windows are half-open and aligned to the epoch.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tributary.functions.times import ms_to_ntz
-from tributary.operators.running import BEFORE, INCLUSIVE, Running, prefix_scan
+from tributary.operators.running import BEFORE, INCLUSIVE, Running, prefix_scan, with_chunks, without_chunks
 
 
 def with_window_start_ms(df: DataFrame, ms: Column, size_ms: int, slide_ms: int | None = None, name: str = "__ws") -> DataFrame:
@@ -99,7 +101,7 @@ def with_segments(
     Two skew-safe prefix scans: the previous row's time, then a running
     count of run starts.
     """
-    d = df.withColumn("__t", time_ms)
+    d = with_chunks(df.withColumn("__t", time_ms), keys, order, chunk_by=time_ms, chunk_ms=chunk_ms)
     d = prefix_scan(
         d, keys, order, [Running("__prev", "max", F.col("__t")), Running("__pos", "count", F.lit(1))],
         chunk_by=F.col("__t"), chunk_ms=chunk_ms, frame=BEFORE,
@@ -109,23 +111,27 @@ def with_segments(
     d = d.withColumn("__start", starts.cast("int"))
     # Rows tied on every order column keep the first scan's order.
     d = prefix_scan(d, keys, [*order, F.col("__pos")], [Running(name, "sum", F.col("__start"))], chunk_by=F.col("__t"), chunk_ms=chunk_ms, frame=INCLUSIVE)
-    return d.drop("__prev", "__pos")
+    return without_chunks(d).drop("__prev", "__pos")
 
 
-def session_agg(df: DataFrame, keys: list[str], time_ms: Column, gap_ms: int, *, chunk_ms: int) -> DataFrame:
-    """Sessions per key closed by more than ``gap_ms`` of inactivity: start =
+def session_agg(df: DataFrame, keys: list[str], time: Column, gap: int, *, to_timestamp: Callable[[Column], Column] = ms_to_ntz) -> DataFrame:
+    """Sessions per key closed by more than ``gap`` of inactivity: start =
     first time, end = last time + gap, n = rows. Rows exactly one gap apart
-    stay together, as in Spark's ``session_window``, but without gathering
-    all of a key's rows into one task."""
-    order = [time_ms]
-    seg = with_segments(df, keys, order, time_ms, gap_ms, closed_gap=False, chunk_ms=chunk_ms, name="__sid")
-    return seg.groupBy(*keys, "__sid").agg(
-        F.min("__t").alias("__first"), F.max("__t").alias("__last"), F.count(F.lit(1)).alias("n")
-    ).select(
-        *keys,
-        ms_to_ntz(F.col("__first")).alias("session_start"),
-        ms_to_ntz(F.col("__last") + gap_ms).alias("session_end"),
-        "n",
+    stay together, as in Spark's ``session_window``. Times are whole numbers
+    that ``to_timestamp`` understands.
+
+    Rows within one slot of length ``gap`` always share a session, so they are
+    counted per slot before anything is shuffled. What is left of a key then
+    grows with the time it spans, not with its rows, however hot it is.
+    """
+    whole = time.cast("bigint")
+    slots = df.groupBy(*keys, (whole - F.pmod(whole, F.lit(gap))).alias("__slot")).agg(F.min(whole).alias("__first"), F.max(whole).alias("__last"), F.count(F.lit(1)).alias("__n"))
+    in_time = Window.partitionBy(*keys).orderBy("__slot")
+    idle = F.col("__first") - F.lag("__last").over(in_time)
+    opened = slots.withColumn("__opens", F.when(idle <= gap, 0).otherwise(1))
+    runs = opened.withColumn("__sid", F.sum("__opens").over(in_time.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
+    return runs.groupBy(*keys, "__sid").agg(F.min("__first").alias("__first"), F.max("__last").alias("__last"), F.sum("__n").alias("n")).select(
+        *keys, to_timestamp(F.col("__first")).alias("session_start"), to_timestamp(F.col("__last") + gap).alias("session_end"), "n"
     )
 
 
@@ -141,13 +147,3 @@ def count_windows(df: DataFrame, keys: list[str], order: list[Column], n: int, v
         .where(F.col("__size") == n)
         .drop("__size")
     )
-
-
-def window_ranked(df: DataFrame, partition: list[str], order: list[Column], name: str = "rank", n: int | None = None) -> DataFrame:
-    """1-based ``row_number`` within ``partition``; keep ranks up to ``n``.
-
-    With a cut, Spark plans a per-partition group limit before the shuffle,
-    so only candidates of each group travel.
-    """
-    ranked = df.withColumn(name, F.row_number().over(Window.partitionBy(*partition).orderBy(*order)))
-    return ranked.where(F.col(name) <= n) if n else ranked

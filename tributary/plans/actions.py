@@ -12,12 +12,12 @@ from pyspark.sql import functions as F
 
 from tributary.functions.addresses import ip_to_long
 from tributary.functions.strings import label
-from tributary.functions.times import ms_to_ntz, ms_to_ntz_seconds, ts_to_ms, ts_to_ntz, utc_day
+from tributary.functions.times import ms_to_ntz, ms_to_ntz_seconds, ntz_from_micros, ts_to_ms, ts_to_ntz, utc_day
 from tributary.operators.joins import range_lookup
 from tributary.operators.lateness import is_late, with_watermark_before
 from tributary.operators.ranking import top_n
-from tributary.operators.running import Running, prefix_scan, running_list
-from tributary.operators.windows import session_agg, window_agg, window_sums_by_panes, with_segments, with_window
+from tributary.operators.running import Running, prefix_scan, running_list, with_chunks
+from tributary.operators.windows import session_agg, window_agg, window_sums_by_panes, with_window
 from tributary.plans.common import GLOBAL_CHUNK_MS, KEY_CHUNK_MS, chunk_width
 from tributary.sources.rules import read_ip_rules
 from tributary.session import scratch_path
@@ -88,8 +88,7 @@ FROM w GROUP BY ALL
 def session_window_counts(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per-user sessions closed by more than 5 s of event-time inactivity."""
     a = _actions(spark, base_dir).where(F.col("event_ms").isNotNull() & F.col("user_id").isNotNull()).select("user_id", "event_ms")
-    width = chunk_width(a, ["user_id"], F.col("event_ms"), KEY_CHUNK_MS)
-    return session_agg(a, ["user_id"], F.col("event_ms"), 5_000, chunk_ms=width).select("user_id", "session_start", "session_end", "n")
+    return session_agg(a, ["user_id"], F.col("event_ms"), 5_000).select("user_id", "session_start", "session_end", "n")
 
 
 SESSION_WINDOW_COUNTS_SQL = """
@@ -138,28 +137,11 @@ SELECT make_timestamp(ws * 1000) AS window_start, make_timestamp((ws + 20000) *
 
 def arrival_session_counts(spark: SparkSession, base_dir: str) -> DataFrame:
     """Sessions of arrivals with a 10 s gap: over all traffic (scope 'all')
-    and per user (scope 'user'). The keyless form uses the same chunked
-    scan as the keyed one, so it is not a single-task window."""
-    a = _actions(spark, base_dir).select("user_id", "arrival_ts")
-    micros = F.unix_micros(F.col("arrival_ts"))
-    base = a.withColumn("__us", micros)
-    all_ms = chunk_width(a, [], _arrival_ms(), GLOBAL_CHUNK_MS)
-    user_ms = chunk_width(a.where(F.col("user_id").isNotNull()), ["user_id"], _arrival_ms(), KEY_CHUNK_MS)
-    every = session_agg_micros(base.withColumn("scope", F.lit("all")).withColumn("user_id", F.lit(None).cast("bigint")), 10_000_000, all_ms)
-    per_user = session_agg_micros(base.where(F.col("user_id").isNotNull()).withColumn("scope", F.lit("user")), 10_000_000, user_ms)
-    return every.unionByName(per_user).select("scope", "user_id", "session_start", "session_end", "n")
-
-
-def session_agg_micros(df: DataFrame, gap_us: int, chunk_ms: int) -> DataFrame:
-    """Sessions on a microsecond time column ``__us`` per (scope, user)."""
-    seg = with_segments(df, ["scope", "user_id"], [F.col("__us")], F.col("__us"), gap_us, closed_gap=False, chunk_ms=chunk_ms * 1000, name="__sid")
-    from tributary.functions.times import ntz_from_micros
-
-    return seg.groupBy("scope", "user_id", "__sid").agg(
-        ntz_from_micros(F.min("__us")).alias("session_start"),
-        ntz_from_micros(F.max("__us") + gap_us).alias("session_end"),
-        F.count(F.lit(1)).alias("n"),
-    )
+    and per user (scope 'user')."""
+    a = _actions(spark, base_dir).select("user_id", F.unix_micros("arrival_ts").alias("us"))
+    every = a.select(F.lit("all").alias("scope"), F.lit(None).cast("bigint").alias("user_id"), "us")
+    per_user = a.where(F.col("user_id").isNotNull()).select(F.lit("user").alias("scope"), "user_id", "us")
+    return session_agg(every.union(per_user), ["scope", "user_id"], F.col("us"), 10_000_000, to_timestamp=ntz_from_micros)
 
 
 ARRIVAL_SESSION_COUNTS_SQL = """
@@ -376,6 +358,7 @@ def expiring_subkey_sum(spark: SparkSession, base_dir: str) -> DataFrame:
     a = _labelled_actions(spark, base_dir).withColumn("__us", F.unix_micros("arrival_ts"))
     keys = ["user_id", "action"]
     width = chunk_width(a, keys, _arrival_ms(), KEY_CHUNK_MS)
+    a = with_chunks(a, keys, _arrival_order(), chunk_by=_arrival_ms(), chunk_ms=width)
     s1 = prefix_scan(
         a, keys, _arrival_order(),
         [Running("__prev", "max", F.col("__us")), Running("__before", "count", F.lit(1))],

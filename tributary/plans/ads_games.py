@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tributary.functions.numbers import math_columns
 from tributary.functions.strings import label
 from tributary.functions.times import ms_to_ntz, time_columns, utc_day
-from tributary.operators.running import BEFORE, Running, prefix_scan
+from tributary.operators.running import BEFORE, Running, prefix_scan, with_chunks
 from tributary.operators.windows import count_windows
 from tributary.plans.common import GLOBAL_CHUNK_MS, KEY_CHUNK_MS, chunk_width
 from tributary.tables import read_table
@@ -44,8 +44,9 @@ def ad_event_running_counts(spark: SparkSession, base_dir: str) -> DataFrame:
     a prefix count per (ad, event, user); the flags are then summed in event
     order. Both scans are chunked by time, so a hot ad is never one task."""
     a = _ads(spark, base_dir).where(F.col("event").isNotNull()).select("ad_id", label("event").alias("event"), "user_id", "event_ms")
-    order = [F.col("event_ms"), F.col("user_id").asc_nulls_first()]
+    order = [F.col("event_ms"), F.col("user_id")]
     width = chunk_width(a, ["ad_id", "event"], F.col("event_ms"), KEY_CHUNK_MS)
+    a = with_chunks(a, ["ad_id", "event"], order, chunk_by=F.col("event_ms"), chunk_ms=width)
     seen = prefix_scan(a, ["ad_id", "event", "user_id"], order, [Running("__k", "count", F.lit(1))], chunk_by=F.col("event_ms"), chunk_ms=width)
     flagged = seen.withColumn("__new", (F.col("user_id").isNotNull() & (F.col("__k") == 1)).cast("int"))
     # Among identical rows the one that introduced the user comes first.
@@ -141,6 +142,7 @@ def expiring_user_sum(spark: SparkSession, base_dir: str) -> DataFrame:
     g = _gold(spark, base_dir).where(F.col("gold").isNotNull()).select("user_id", "event_ms", "game_id", "gold")
     order = [F.col("event_ms"), F.col("game_id"), F.col("gold")]
     width = chunk_width(g, ["user_id"], F.col("event_ms"), KEY_CHUNK_MS)
+    g = with_chunks(g, ["user_id"], order, chunk_by=F.col("event_ms"), chunk_ms=width)
     s1 = prefix_scan(
         g, ["user_id"], order,
         [Running("__prev", "max", F.col("event_ms")), Running("__before", "sum", F.col("gold").cast("bigint")), Running("__pos", "count", F.lit(1))],

@@ -1,6 +1,7 @@
 """Chunk widths for the chunked prefix scans.
 
-A chunk should hold at most about ``TARGET_ROWS`` rows of even the hottest
+A width suits rows spread evenly over time; ``operators.running.with_chunks``
+cuts the chunks of bursts again. A chunk should hold at most about ``TARGET_ROWS`` rows of even the hottest
 key. ``chunk_width`` measures the time span and the largest key's row
 count with one partially aggregated pass and derives the width from them:
 small or evenly spread data gets one chunk per key (a plain per-key
@@ -14,9 +15,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tributary.operators.running import TARGET_ROWS
+
 KEY_CHUNK_MS = 10_000
 GLOBAL_CHUNK_MS = 1_000
-TARGET_ROWS = 2_000_000
 
 
 def chunk_width(df: DataFrame, keys: list[str], time_ms: Column, finest_ms: int, target_rows: int = TARGET_ROWS) -> int:

@@ -20,7 +20,7 @@ from tributary.operators.joins import (
     window_cogroup_sizes,
 )
 from tributary.operators.ranking import rank_all, top_n
-from tributary.operators.running import Running, prefix_scan
+from tributary.operators.running import Running, prefix_scan, with_chunks
 from tributary.operators.windows import window_sums_by_panes, with_cumulate_windows, with_window
 from tributary.plans.common import KEY_CHUNK_MS, chunk_width
 from tributary.tables import read_table
@@ -77,6 +77,7 @@ def city_province_running_income(spark: SparkSession, base_dir: str) -> DataFram
     l = l.withColumn("__copy", F.row_number().over(Window.partitionBy("line_id").orderBy("event_ms")))
     order = [*_line_order(), F.col("__copy")]
     width = chunk_width(l, ["province"], F.col("event_ms"), KEY_CHUNK_MS)
+    l = with_chunks(l, ["province"], order, chunk_by=F.col("event_ms"), chunk_ms=width)
     by_city = prefix_scan(l, ["province", "city"], order, [Running("cc", "sum", F.col("c"))], chunk_by=F.col("event_ms"), chunk_ms=width)
     both = prefix_scan(by_city, ["province"], order, [Running("pc", "sum", F.col("c"))], chunk_by=F.col("event_ms"), chunk_ms=width)
     return both.select("line_id", "province", "city", from_cents(F.col("cc")).alias("city_total"), from_cents(F.col("pc")).alias("province_total"))

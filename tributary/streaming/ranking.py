@@ -28,7 +28,9 @@ def hot_items_on_close(stream: DataFrame, out_path: str, checkpoint: str, size:
     """Streaming hot items: counts per (window, category, action, item) in
     append mode with an event-time watermark on ``event_ms``, ranked when a
     window closes and appended to ``out_path``. ``stream`` carries
-    event_ms, category_id, action (already normalised) and item_id."""
+    event_ms, category_id, action (already normalised) and item_id. A batch
+    that is repeated after a failure appends the same rows again, so readers
+    take distinct rows."""
     from tributary.streaming.runner import run_available
 
     counts = closed_window_counts(stream, "event_ms", ["category_id", "action", "item_id"], size, slide, delay)
