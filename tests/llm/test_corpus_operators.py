@@ -147,6 +147,43 @@ def test_scores_count_words(docs, texts):
     assert sorted((str(r.doc_id), r.n_known) for r in rows) == expected and all(r.score < 0 for r in rows)
 
 
+def test_rare_contexts_stay_in_a_large_corpus(spark):
+    rng = random.Random(4)
+    rows = [(i, " ".join("".join(rng.choices("qzxé", (9, 3, 2, 1), k=rng.randint(1, 9))) for _ in range(6))) for i in range(40)]
+    rows += [(50, "ka " * 600_000), (51, "w" * 3000)]
+    out = {i for i, _ in rows if zlib.crc32(str(i).encode()) % 5 == 1}
+    words = Counter(w for i, t in rows if i not in out for w in t.encode().split())
+    ends, follow = len(rows) - len(out), {}
+    for word, n in [*words.items(), (None, ends)]:
+        marked = b"\n\n" if word is None else b"\n" + word + b" "
+        for i in range(1, len(marked)):
+            for at in range(max(0, i - suffix_tree.DEPTH), i + 1):
+                follow.setdefault(marked[at:i], Counter())[marked[i]] += n
+
+    def chance(context, byte):
+        below = chance(context[1:], byte) if context else 1 / 256
+        seen = follow.get(context, {})
+        total = sum(seen.values())
+        if context and total:
+            shorter = follow[context[1:]]
+            gain = 2 * sum(n * np.log(n / total / (shorter[b] / sum(shorter.values()))) for b, n in seen.items())
+            if total < suffix_tree.LEAST_CONTEXT or gain <= suffix_tree.DIVERGENCE * len(seen):
+                return below
+        return (seen.get(byte, 0) + len(seen) * below) / (total + len(seen)) if seen else below
+
+    tokens, pull = sum(words.values()) + ends, len(words)
+
+    def score(word):
+        marked = b"\n" + word + b" "
+        spelled = sum(np.log10(chance(marked[max(0, i - suffix_tree.DEPTH) : i], marked[i])) for i in range(1, len(marked)))
+        return (np.log10(words[word] + pull * 10**spelled) if word in words else np.log10(pull) + spelled) - np.log10(tokens + pull)
+
+    end = np.log10((ends + pull * chance(b"\n", 10)) / (tokens + pull))
+    found = {r.doc_id: r.score for r in suffix_tree.score_texts(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    for i, text in rows:
+        assert found[i] == pytest.approx(sum(n * score(w) for w, n in Counter(text.encode().split()).items()) + end)
+
+
 def test_chain_finds_held_out_toxic_texts(spark):
     # Made-up words; "grobble" and its forms stand for insults.
     rng = random.Random(3)
