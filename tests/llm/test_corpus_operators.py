@@ -138,6 +138,18 @@ def test_page_text_follows_the_host(spark):
     assert found[0] == "T0\nA & b c" and found[9] == ""
 
 
+LONG = "long text " * 40
+
+
+@pytest.mark.parametrize("page", [
+    f'<article><header class="entry-header"><h1>T</h1><p>lead</p></header><div class="content"><p>{LONG}</p></div><section>end</section></article>',
+    f'<div class="post"><h1>T</h1><p>lead</p><div class="content"><p>{LONG}</p></div><section>end</section></div><div>other</div>',
+])
+def test_page_text_keeps_what_stands_beside_the_body(spark, page):
+    pages = spark.createDataFrame([(1, "http://h.example/x", f"<body><nav>n</nav>{page}</body>")], "page_id long, url string, html string")
+    assert page_text.extract_pages(pages).first().text == f"T\nlead\n{LONG.strip()}\nend"
+
+
 def test_scores_count_words(docs, texts):
     out = lambda i: zlib.crc32(("" if i is None else str(i)).encode()) % 5 == 1
     counts = Counter(w for i, t, *_ in texts if not out(i) for w in (t or "").encode().lower().split())

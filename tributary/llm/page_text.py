@@ -3,7 +3,8 @@
 Every page's containers are scored by how much unlinked text they hold. Each
 page votes for the path of its best container, written as tags and classes
 without numbers, and the path with most votes on a host says where that
-host's pages keep their text.
+host's pages keep their text. A container inside an article stands for the whole
+article, so that its headline and lead stay.
 """
 
 from __future__ import annotations
@@ -30,25 +31,33 @@ FURNITURE = re.compile(
     r"(^|[\s_-])(ads?|advert\w*|banner|breadcrumbs?|comments?|replies|cookies?|consent|disclaimer|footer|header|masthead|menu|nav\w*|newsletter|notice|pagination|popup|modal|promo\w*|related|share|sharing|sidebar|social|sponsor\w*|subscribe|toolbar|widget|complementary)([\s_-]|$)",
     re.I,
 )
+_ARTICLE = re.compile(r"(.*/(?:article|main)(?:\.[^/]*)?/)")
 _FALL_OFF = 0.8
-Block = tuple[str, str, int]
+Block = tuple[str, str, int, bool]
 
 
 class _Blocks(HTMLParser):
-    """Collects (path of the container, text, linked characters) in page order."""
+    """Collects (path of the container, text, linked characters, whether it is a
+    headline) in page order, and for each the open containers that look like furniture,
+    by number and length of path."""
 
     def __init__(self):
         super().__init__(convert_charrefs=True)
         self.blocks: list[Block] = []
-        self.stack: list[tuple[str, str, bool]] = []
+        self.marks: list[tuple[tuple[int, int], ...]] = []
+        self.stack: list[tuple[str, str, tuple[tuple[int, int], ...]]] = []
+        self.opened = 0
+        self.headline = False
         self.text: list[str] = []
         self.linked = self.in_link = 0
         self.unseen = ""
 
     def flush(self) -> None:
         text = " ".join("".join(self.text).split())
-        if text and not (self.stack and self.stack[-1][2]):
-            self.blocks.append((self.stack[-1][1] if self.stack else "/", text, self.linked))
+        if text:
+            _, path, marks = self.stack[-1] if self.stack else ("", "/", ())
+            self.blocks.append((path, text, self.linked, self.headline))
+            self.marks.append(marks)
         self.text, self.linked = [], 0
 
     def handle_starttag(self, tag: str, attrs: list) -> None:
@@ -61,14 +70,19 @@ class _Blocks(HTMLParser):
         elif tag in CONTAINERS:
             self.flush()
             named = {k: v or "" for k, v in attrs if k in ("class", "id", "role")}
-            path, inside = (self.stack[-1][1], self.stack[-1][2]) if self.stack else ("/", False)
-            in_article = "/article" in path or "/main" in path
-            out = inside or tag in ASIDE or (tag == "header" and not in_article)
-            out = out or (tag not in ("html", "body", "article", "main") and any(map(FURNITURE.search, named.values())))
+            path, marks = self.stack[-1][1:] if self.stack else ("/", ())
+            in_article = _ARTICLE.match(path)
+            # An article's own header holds its headline.
+            names = [v.lower().replace("header", "") if in_article else v for v in named.values()]
+            out = tag in ASIDE or (tag == "header" and not in_article)
+            out = out or (tag not in ("html", "body", "article", "main") and any(map(FURNITURE.search, names)))
+            self.opened += 1
             classes = ".".join(sorted(re.sub(r"\d+", "", named.get("class", "")).split()))
-            self.stack.append((tag, f"{path}{tag}{'.' + classes if classes else ''}/", out))
+            path = f"{path}{tag}{'.' + classes if classes else ''}/"
+            self.stack.append((tag, path, (*marks, (self.opened, len(path))) if out else marks))
         elif tag in BREAKS:
             self.flush()
+            self.headline = tag == "h1"
         elif tag == "br":
             self.text.append(" ")
         elif tag == "a":
@@ -85,6 +99,7 @@ class _Blocks(HTMLParser):
                     pass
         elif tag in BREAKS:
             self.flush()
+            self.headline = False
         elif tag == "a":
             self.in_link = 0
 
@@ -94,24 +109,35 @@ class _Blocks(HTMLParser):
             self.linked += self.in_link * len(data)
 
 
+def _unlinked(block: Block) -> int:
+    return max(0, len(block[1]) - 2 * block[2])
+
+
 def page_blocks(html: str) -> list[Block]:
+    """The page's blocks outside furniture."""
     parser = _Blocks()
     parser.feed(html)
     parser.close()
     parser.flush()
-    return parser.blocks
+    return [block for block, marks in zip(parser.blocks, parser.marks) if not marks]
 
 
 def best_path(blocks: list[Block]) -> str:
-    """The container with most unlinked text; text further down counts less."""
+    """The container with most unlinked text; text further down counts less.
+
+    It is widened to the article around it, or to the nearest container around it
+    that has the headline beside it."""
     scores: dict[str, float] = defaultdict(float)
-    for path, text, linked in blocks:
-        weight = float(max(0, len(text) - 2 * linked))
+    for block in blocks:
+        path, weight = block[0], float(_unlinked(block))
         while path:
             scores[path] += weight
             weight *= _FALL_OFF
             path = path[: path.rstrip("/").rfind("/") + 1] if path != "/" else ""
-    return max(scores, key=lambda p: (scores[p], p), default="/")
+    best = max(scores, key=lambda p: (scores[p], p), default="/")
+    if article := _ARTICLE.match(best):
+        return article[1]
+    return max((b[0] for b in blocks if b[3] and best.startswith(b[0])), key=len, default=best)
 
 
 def extract_pages(pages: DataFrame) -> DataFrame:
@@ -129,7 +155,7 @@ def extract_pages(pages: DataFrame) -> DataFrame:
         kind = pa.list_(pa.struct([("path", pa.string()), ("text", pa.string())]))
         for batch in batches:
             found = [page_blocks(h) for h in batch.column(3).to_pylist()]
-            blocks = pa.array([[{"path": p, "text": t} for p, t, _ in b] for b in found], kind)
+            blocks = pa.array([[{"path": p, "text": t} for p, t, *_ in b] for b in found], kind)
             best = pa.array([best_path(b) for b in found], pa.string())
             yield pa.RecordBatch.from_arrays([*batch.columns[:3], blocks, best], names=["page_id", "url", "host", "blocks", "best"])
 
