@@ -150,6 +150,16 @@ def test_page_text_keeps_what_stands_beside_the_body(spark, page):
     assert page_text.extract_pages(pages).first().text == f"T\nlead\n{LONG.strip()}\nend"
 
 
+def test_wrappers_that_look_like_furniture_are_opened():
+    story, comments = f"<h1>T</h1><p>{LONG}</p>", f'<div class="comments"><article>{LONG * 9}</article></div>'
+    texts = lambda body: [b[1] for b in page_text.page_blocks(f"<body><p>Tagline</p>{body}<footer>f</footer></body>")]
+    for inner in (story, f"<article>{story}</article>", f"<main>{story}</main>"):
+        for wrapped in (f'<form><div class="menu">m</div>{inner}{comments}</form>', f'<div class="content-sidebar-wrap">{inner}<aside>a</aside></div>'):
+            assert texts(wrapped) == ["Tagline", "T", LONG.strip()]
+    assert texts(f"<main>{story}{comments}</main>") == texts(f"<div>{story}</div>{comments}") == ["Tagline", "T", LONG.strip()]
+    assert texts(f'<div class="content-sidebar-wrap"><p>{LONG}</p></div>') == ["Tagline", LONG.strip()]
+
+
 def test_scores_count_words(docs, texts):
     out = lambda i: zlib.crc32(("" if i is None else str(i)).encode()) % 5 == 1
     counts = Counter(w for i, t, *_ in texts if not out(i) for w in (t or "").encode().lower().split())

@@ -113,13 +113,45 @@ def _unlinked(block: Block) -> int:
     return max(0, len(block[1]) - 2 * block[2])
 
 
+def _wraps_story(inside: list[Block], outside: list[Block]) -> bool:
+    """Whether a container that looks like furniture holds the story all the same.
+
+    It must have more text than all that is seen without it, and the headline or
+    the article. Without either it must have nearly all text, so that long
+    comments or notices do not pass for a short story. Paths of ``inside`` start
+    at the container."""
+    text, rest = sum(map(_unlinked, inside)), sum(map(_unlinked, outside))
+    if text <= rest:
+        return False
+    if any(b[3] or "/main" in b[0] for b in inside):
+        return True
+    if any(b[3] or _ARTICLE.match(b[0]) for b in outside):
+        return False
+    return text > 10 * rest or any(_ARTICLE.match(b[0]) for b in inside)
+
+
 def page_blocks(html: str) -> list[Block]:
-    """The page's blocks outside furniture."""
+    """The page's blocks outside furniture.
+
+    Names alone do not make furniture: a form or a "sidebar-wrap" around the
+    story is opened, and what looks like furniture inside it is judged anew."""
     parser = _Blocks()
     parser.feed(html)
     parser.close()
     parser.flush()
-    return [block for block, marks in zip(parser.blocks, parser.marks) if not marks]
+    opened: set[tuple[int, int]] = set()
+    while True:
+        seen, hidden = [], defaultdict(list)
+        for block, marks in zip(parser.blocks, parser.marks):
+            closed = next((m for m in marks if m not in opened), None)
+            if closed is None:
+                seen.append(block)
+            else:
+                hidden[closed].append((block[0][closed[1] - 1 :], *block[1:]))
+        largest = max(hidden, key=lambda m: sum(map(_unlinked, hidden[m])), default=None)
+        if largest is None or not _wraps_story(hidden[largest], seen):
+            return seen
+        opened.add(largest)
 
 
 def best_path(blocks: list[Block]) -> str:
