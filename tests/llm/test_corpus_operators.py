@@ -114,6 +114,15 @@ def test_secrets_are_told_by_owners(spark):
     assert [s.live for s in found[5]] == [True] and found[7] == [] and found[8] == []
 
 
+def test_secrets_in_many_repositories_are_examples(spark):
+    # Credentials made up for this test.
+    rows = [(i, f'token = "abcdefghijkl{0 if i < 20 else i}" and made1up2opaque3{"copied" if i < 20 else "single"}4run', "o") for i in range(22)]
+    rows[21] = (21, "nothing", "o")
+    found = {r.row.id: r.spans for r in secrets.scan_secrets(spark.createDataFrame(rows, "doc_id long, text string, source string"), F.col("source"), F.col("doc_id")).collect()}
+    assert [(s.kind, s.owners, s.repositories, s.live) for s in found[0]] == [("assign", 1, 20, False)]
+    assert [(s.kind, s.repositories, s.live) for s in found[20]] == [("assign", 1, True), ("opaque", 1, True)]
+
+
 def test_personal_data_patterns():
     # Addresses and numbers made up for this test.
     text = "é a.b@mail.example, 10.0.0.256 10.0.0.25 or 4111 1111 1111 1111 +1 (555) 010-9999."

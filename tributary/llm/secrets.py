@@ -1,8 +1,9 @@
 """Secrets in texts, told from copied examples by who owns them.
 
 Candidates are found by pattern. Their hashes are then counted over the whole
-corpus: a value that several owners have is an example that people copy; one
-that a single owner has looks live. Everything runs as DataFrame operations.
+corpus: a value that several owners or many repositories have is an example that
+people copy; one that a single owner has in few places looks live. Everything
+runs as DataFrame operations.
 """
 
 from __future__ import annotations
@@ -20,9 +21,11 @@ PATTERNS = [
     ("access", r"AKIA[A-Z0-9]+", 0, 18),
     ("hex", r"[0-9a-f]{16,}", 0, 16),
 ]
-# Long runs of letters and digits count as secrets only where one owner alone has them.
+# Long runs of letters and digits count as secrets only where one owner alone has them, in few repositories.
 OPAQUE = ("opaque", r"(?<![A-Za-z0-9_-])[A-Za-z_-]{0,12}[0-9][A-Za-z0-9_-]{19,}", 0, 20)
 EXAMPLE_OWNERS = 3
+# An owner uses a live secret in some repositories, but not in so many.
+EXAMPLE_REPOSITORIES = 10
 
 
 def _found(text: Column, kind: str, pattern: str, group: int) -> Column:
@@ -55,17 +58,17 @@ def secret_spans(docs: DataFrame, owner: Column, repository: Column) -> DataFram
     owners = spans.select("sha256", "owner").distinct().groupBy("sha256").agg(F.count("owner").alias("owners"))
     repositories = spans.select("sha256", "repository").distinct().groupBy("sha256").agg(F.count("repository").alias("repositories"))
     known = spans.drop("owner", "repository").distinct().join(owners.join(repositories, "sha256"), "sha256")
-    return known.withColumn("live", F.col("owners") < EXAMPLE_OWNERS)
+    return known.withColumn("live", (F.col("owners") < EXAMPLE_OWNERS) & (F.col("repositories") < EXAMPLE_REPOSITORIES))
 
 
 def scan_secrets(docs: DataFrame, owner: Column, repository: Column) -> DataFrame:
     """One row per document: ``row`` (its key) and ``spans``, by start, then kind.
 
-    Spans found by pattern always count. Opaque runs are added where a single
-    owner has them and no other span covers them. Null texts count as empty;
+    Spans found by pattern always count. Opaque runs are added where they look
+    live, a single owner has them and no other span covers them. Null texts count as empty;
     rows repeated whole all get the same spans."""
     spans = secret_spans(docs, owner, repository).withColumn("opaque", F.col("kind") == OPAQUE[0])
-    by_row = spans.where(~F.col("opaque") | (F.col("owners") <= 1)).groupBy(F.col("row").alias("span_row")).agg(
+    by_row = spans.where(~F.col("opaque") | (F.col("live") & (F.col("owners") <= 1))).groupBy(F.col("row").alias("span_row")).agg(
         F.array_sort(F.collect_list(F.struct("start", "rank", "end", "kind", "owners", "repositories", "live", "opaque"))).alias("spans")
     )
     apart = lambda s: F.exists("spans", lambda b: ~b.opaque & (b.start < s.end) & (b.end > s.start))
