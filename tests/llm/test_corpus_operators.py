@@ -123,6 +123,14 @@ def test_secrets_in_many_repositories_are_examples(spark):
     assert [(s.kind, s.repositories, s.live) for s in found[20]] == [("assign", 1, True), ("opaque", 1, True)]
 
 
+def test_opaque_runs_may_have_their_digit_anywhere(spark):
+    # Keys made up for this test.
+    keys = ["abcdef7hijklmnopqrstuvwxy", "key_test_abcdefghijklmnopqrst5", "9bcdefghijklmnopqrst", "abcdefghijklmnopqrstuvwxyz", "abcdefghijklmnopqr5"]
+    rows = [(i, f"é {k}. {'w' * 9}", f"o{i}") for i, k in enumerate(keys)]
+    found = {r.row.id: r.spans for r in secrets.scan_secrets(spark.createDataFrame(rows, "doc_id long, text string, source string"), F.col("source"), F.col("doc_id")).collect()}
+    assert [[(s.kind, s.start, s.end) for s in found[i]] for i in range(5)] == [[("opaque", 2, 2 + len(k))] for k in keys[:3]] + [[], []]
+
+
 def test_personal_data_patterns():
     # Addresses and numbers made up for this test.
     text = "é a.b@mail.example, 10.0.0.256 10.0.0.25 or 4111 1111 1111 1111 +1 (555) 010-9999."

@@ -21,8 +21,8 @@ PATTERNS = [
     ("access", r"AKIA[A-Z0-9]+", 0, 18),
     ("hex", r"[0-9a-f]{16,}", 0, 16),
 ]
-# Long runs of letters and digits count as secrets only where one owner alone has them, in few repositories.
-OPAQUE = ("opaque", r"(?<![A-Za-z0-9_-])[A-Za-z_-]{0,12}[0-9][A-Za-z0-9_-]{19,}", 0, 20)
+# Long runs of letters with a digit anywhere count as secrets only where one owner alone has them, in few repositories.
+OPAQUE = ("opaque", r"(?<![A-Za-z0-9_-])(?=[A-Za-z_-]*+[0-9])[A-Za-z0-9_-]{20,}", 0, 20)
 EXAMPLE_OWNERS = 3
 # An owner uses a live secret in some repositories, but not in so many.
 EXAMPLE_REPOSITORIES = 10
