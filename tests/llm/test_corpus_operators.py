@@ -77,6 +77,13 @@ def test_near_duplicates_keep_columns(docs):
     assert kept.columns == docs.columns and 0 < kept.count() < docs.count()
 
 
+def test_near_duplicates_without_own_ids_stay_apart(spark):
+    apart = [" ".join(f"{w}{i}" for w in ("ka", "mo", "ri", "su", "te")) for i in range(8)]
+    rows = [(None, t) for t in apart[:4]] + [(7, t) for t in apart[4:7]] + [(8, apart[7]), (9, apart[7]), (9, apart[4])]
+    kept = simhash.drop_near_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted((str(r.doc_id), r.text) for r in kept) == sorted((str(i), t) for i, t in rows[:8])
+
+
 def test_contamination_equals_brute_force(spark, docs, texts):
     items = [(1, " ".join(texts[2][1].split()[:20])), (2, "ka"), (3, texts[4][1]), (3, "mon lo"), (None, texts[5][1]), (4, None), (5, "..")]
 

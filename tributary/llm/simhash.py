@@ -116,26 +116,27 @@ def near_links(prints: DataFrame, max_bits: int = MAX_BITS, groups: int = SEGMEN
 
 
 def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", words: int = SHINGLE_WORDS, max_bits: int = MAX_BITS) -> DataFrame:
-    """One row per document: ``row`` (its key), ``print`` and ``component_id``, the
-    least id that linked fingerprints lead to.
+    """One row per document: ``row`` (its key), ``print``, ``root``, the least
+    fingerprint that linked ones lead to, and ``component_id``, the least id there.
 
     Null and empty texts have the fingerprint zero and are linked like any
     other. Null ids are passed over when the least is sought; a component of
-    null ids alone has a null ``component_id``. Repeated rows stay.
+    null ids alone has a null ``component_id``, and components that share an id can
+    share theirs; only ``root`` tells all components apart. Repeated rows stay.
     """
     prints = materialize(fingerprints(docs, id_column, text_column, words), "simhash")
     distinct = materialize(prints.groupBy("print").agg(F.min("row.id").alias("least")), "distinct-simhash")
     found = materialize(connected_components(near_links(distinct.select("print"), max_bits)).withColumnRenamed("node", "print"), "simhash-components")
     rooted = distinct.join(found, "print", "left").withColumn("root", F.coalesce("root", "print"))
     least = rooted.groupBy("root").agg(F.min("least").alias("component_id"))
-    classes = rooted.join(least, "root").select("print", "component_id")
-    return prints.join(classes, "print").select("row", "print", "component_id")
+    classes = rooted.join(least, "root").select("print", "root", "component_id")
+    return prints.join(classes, "print").select("row", "print", "root", "component_id")
 
 
 def drop_near_duplicates(docs: DataFrame, words: int = SHINGLE_WORDS, max_bits: int = MAX_BITS) -> DataFrame:
     """Keep the document with the least id of each group of near duplicates."""
     found = near_duplicates(docs, words=words, max_bits=max_bits)
-    first = found.groupBy("component_id").agg(F.min("row").alias("row"))
+    first = found.groupBy("root").agg(F.min("row").alias("row"))
     return keep_rows(docs, first)
 
 
