@@ -256,6 +256,19 @@ def test_packing_has_no_gaps_and_few_sequences(spark):
     assert len(held) <= len(packing.best_fit([n for _, n in pieces], list(range(len(pieces))), [], 100)) + 1
 
 
+def test_packing_ends_on_empty_texts(spark):
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    empty = spark.range(9000).select(F.col("id").alias("doc_id"), F.when(F.col("id") % 2 == 0, "").alias("text"))
+    found = packing.pack_documents(empty, path).groupBy("sequence_id").agg(F.count_distinct("offset").alias("n"), F.max("offset").alias("last")).collect()
+    assert sum(r.n for r in found) == 9000 and all(r.last == r.n - 1 < 2048 for r in found) and len(found) == 5
+
+
+@pytest.mark.parametrize("cell_pieces", [20, 150])
+def test_packing_ends_where_cells_fill_few_sequences(spark, cell_pieces):
+    found = packing.pack(spark.range(700).selectExpr("id number", "1 length"), 100, cell_pieces).groupBy("sequence_id").count().collect()
+    assert sorted(r["count"] for r in found) == [100] * 7
+
+
 def test_token_ids_equal_the_tokenizer(docs, texts):
     from tokenizers import Tokenizer
 

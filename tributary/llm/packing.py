@@ -169,16 +169,21 @@ def pack(pieces: DataFrame, capacity: int = SEQUENCE_TOKENS, cell_pieces: int =
     ``capacity``: (number, sequence_id, offset), without gaps from offset 0."""
     full = pieces.where(F.col("length") == capacity).select("number", (-1 - F.col("number")).alias("sequence_id"), F.lit(0).cast("long").alias("offset"))
     left, level, done = pieces.where(F.col("length") < capacity), 0, full
-    while True:
-        n_cells = -(-left.count() // cell_pieces)
-        if not n_cells:
-            return done
+    n_cells = -(-left.count() // cell_pieces)
+    while n_cells:
         packed = materialize(_packed_cells(left, n_cells, level, capacity), "packed-pieces")
-        closed = packed if n_cells == 1 else packed.where(F.col("room_rank") >= REOPENED)
+        reopened, cells_left = 0, 0
+        if n_cells > 1:
+            reopened, cells_left = REOPENED, -(-packed.where(F.col("room_rank") < REOPENED).count() // cell_pieces)
+            if 2 * cells_left > n_cells:
+                # Short pieces fill so few sequences that nearly all would be packed again, for ever.
+                # One sequence holds at most half of a cell of this size, so that each level halves the cells.
+                reopened, cell_pieces = 1, max(cell_pieces, 2 * capacity)
+                cells_left = -(-packed.where(F.col("room_rank") < reopened).count() // cell_pieces)
+        closed = packed.where(F.col("room_rank") >= reopened)
         done = done.union(closed.select("number", ((F.col("cell") * 64 + level) * (1 << 20) + F.col("bin")).alias("sequence_id"), "offset"))
-        if n_cells == 1:
-            return done
-        left, level = packed.where(F.col("room_rank") < REOPENED).select("number", "length"), level + 1
+        left, level, n_cells = packed.where(F.col("room_rank") < reopened).select("number", "length"), level + 1, cells_left
+    return done
 
 
 def document_pieces(docs: DataFrame, tokenizer_path: str, capacity: int = SEQUENCE_TOKENS, end_id: int = END_ID) -> DataFrame:
