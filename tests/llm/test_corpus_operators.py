@@ -146,6 +146,13 @@ def test_personal_data_patterns():
     ]
 
 
+def test_shapes_cover_long_words():
+    # Web addresses and numbers made up for this test.
+    path = "https://h.example/" + "part/" * 30
+    assert personal_data.shape(path + "?n=5550101234") == "a:/a.a/?a=0000" != personal_data.shape(path + "?n=12")
+    assert personal_data.shape("x" * 70 + "@h1") == "a@a0"
+
+
 def test_random_field_learns_a_shape(spark):
     # Telephone numbers made up for this test.
     lines = [f"call +1 555 010 {n} today or 12 times" for n in range(1000, 1040)]

@@ -31,6 +31,9 @@ _PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
 _MARKED = re.compile(r"[^\x20\x09-\x0D]*[0-9@][^\x20\x09-\x0D]*")
 _WORD = re.compile(r"[^\x20\x09-\x0D]+")
 _CONTEXT_CHARS, _CONTEXT_WORDS, _MAX_WORDS = 48, 2, 24
+# In longer shapes, parts that follow themselves are written once; runs of digits stay whole.
+_LONG_SHAPE = 64
+_REPEATED = re.compile(r"([^0].{0,31}?)\1+(?!(?<=0)0)", re.S)
 Span = tuple[int, int, int]
 
 
@@ -86,8 +89,9 @@ def stretches(text: str) -> list[list[tuple[int, int]]]:
 
 def shape(word: str) -> str:
     """Letters as a, digits as 0 with their number up to four, other characters as they are."""
-    plain = re.sub(r"[^\W\d_]+", "a", word[:64])
-    return re.sub(r"[0-9]+", lambda m: "0" * min(4, len(m[0])), plain)
+    plain = re.sub(r"[^\W\d_]+", "a", word)
+    short = re.sub(r"[0-9]+", lambda m: "0" * min(4, len(m[0])), plain)
+    return short if len(short) <= _LONG_SHAPE else _REPEATED.sub(r"\1", short)
 
 
 class ShapeField:
