@@ -20,6 +20,7 @@ import numpy as np
 import pyarrow as pa
 import sentencepiece
 import tiktoken
+from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -32,7 +33,7 @@ PAIRS_AT_ONCE = 4_000_000
 SHARD_PAIRS = 50_000
 VECTOR_PLACES = 1 << 16
 BRANCHES = 16
-_SLICE_TOKENS = 500_000
+_SLICE_TOKENS = 100_000
 _SEEN_PAIRS = 1_000_000
 
 # How byte-level tokenizers split a text before they merge.
@@ -181,13 +182,18 @@ def token_ids(docs: DataFrame, byte_bpe: str, piece_model: str) -> DataFrame:
 def _aligned(batches: Iterator[pa.RecordBatch], lengths: tuple[np.ndarray, np.ndarray]) -> Iterator[tuple[pa.RecordBatch, Links]]:
     """Runs of rows with at most about ``_SLICE_TOKENS`` tokens, each with its links."""
     for batch in batches:
-        a, b = batch.column("a").to_pylist(), batch.column("b").to_pylist()
-        counts = np.array([len(x) // 4 for x in a], dtype=np.int64)
-        runs = np.cumsum(counts) // _SLICE_TOKENS
-        edges = np.flatnonzero(np.diff(runs, prepend=-1))
-        for start, end in zip(edges, [*edges[1:], len(counts)]):
-            ids = (np.frombuffer(b"".join(x[start:end]), dtype="<u4") for x in (a, b))
-            yield batch.slice(start, end - start), align(*ids, *lengths, counts[start:end])
+        (a_bounds, a), (b_bounds, b) = (_ids(batch.column(name)) for name in ("a", "b"))
+        edges = np.flatnonzero(np.diff((a_bounds[1:] - a_bounds[0]) // _SLICE_TOKENS, prepend=-1))
+        for start, end in zip(edges, [*edges[1:], batch.num_rows]):
+            own = a[a_bounds[start] : a_bounds[end]], b[b_bounds[start] : b_bounds[end]]
+            yield batch.slice(start, end - start), align(*own, *lengths, np.diff(a_bounds[start : end + 1]))
+
+
+def _ids(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """Where each row's ids start, and all of them end to end."""
+    column = column.cast(pa.large_binary())
+    bounds = np.frombuffer(column.buffers()[1], dtype=np.int64)[column.offset : column.offset + len(column) + 1]
+    return bounds // 4, np.frombuffer(column.buffers()[2] or b"", dtype="<u4")
 
 
 def linked_pairs(tokens: DataFrame, lengths: tuple[np.ndarray, np.ndarray]) -> DataFrame:
@@ -261,31 +267,31 @@ def _best(index: PairIndex, counts: np.ndarray) -> np.ndarray:
     return counts == highest[first]
 
 
-def _add_counts(found: DataFrame, lengths: tuple[np.ndarray, np.ndarray], index: PairIndex, counts: np.ndarray) -> DataFrame:
-    """Align again and add what this index knows to ``n_best`` and ``count_sum``."""
-    shared = found.sparkSession.sparkContext.broadcast((index, counts, _best(index, counts)))
+def _with_counts(batch: pa.RecordBatch, links: Links, known: tuple[PairIndex, np.ndarray, np.ndarray]) -> pa.RecordBatch:
+    """Add what an index knows of the links to the columns ``n_best`` and ``count_sum``."""
+    index, counts, best = known
+    places = index.find(links.pairs)
+    doc, places = links.doc[places >= 0], places[places >= 0]
+    starts = np.searchsorted(doc, np.arange(batch.num_rows + 1))
+    for name, values in (("n_best", best), ("count_sum", counts)):
+        sums = np.diff(np.append(0, np.cumsum(values[places], dtype=np.int64))[starts])
+        at = batch.schema.get_field_index(name)
+        batch = batch.set_column(at, name, pa.array(batch.column(at).to_numpy() + sums))
+    return batch
 
-    def added(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known, number, best = shared.value
-        for batch, links in _aligned(batches, lengths):
-            places = known.find(links.pairs)
-            doc, places = links.doc[places >= 0], places[places >= 0]
-            starts = np.searchsorted(doc, np.arange(batch.num_rows + 1))
-            for name, values in (("n_best", best), ("count_sum", number)):
-                sums = np.diff(np.append(0, np.cumsum(values[places], dtype=np.int64))[starts])
-                at = batch.schema.get_field_index(name)
-                batch = batch.set_column(at, name, pa.array(batch.column(at).to_numpy() + sums))
-            yield batch
 
-    return found.mapInArrow(added, found.schema)
+def _add_counts(found: DataFrame, lengths: tuple[np.ndarray, np.ndarray], known: Broadcast) -> DataFrame:
+    """Align again and look up one part of the pairs."""
+    return found.mapInArrow(lambda batches: (_with_counts(*aligned, known.value) for aligned in _aligned(batches, lengths)), found.schema)
 
 
-def _described(found: DataFrame, lengths: tuple[np.ndarray, np.ndarray]) -> DataFrame:
-    """Replace the ids by the groups as text and by their numbers."""
+def _described(found: DataFrame, lengths: tuple[np.ndarray, np.ndarray], known: Broadcast) -> DataFrame:
+    """Look up the last part of the pairs, and replace the ids by the groups as text and by their numbers."""
 
     def written(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         names = [np.array([f"{i}{mark}" for i in range(len(size))], dtype=object) for size, marks in zip(lengths, (",|", ",;")) for mark in marks]
         for batch, links in _aligned(batches, lengths):
+            batch = _with_counts(batch, links, known.value)
             last_a, last_b = (np.zeros(len(ids), dtype=bool) for ids in (links.a, links.b))
             last_a[links.a_at[links.closes]] = last_b[links.b_at[links.closes]] = True
             group_a, group_b = (np.cumsum(last) - last for last in (last_a, last_b))
@@ -293,7 +299,7 @@ def _described(found: DataFrame, lengths: tuple[np.ndarray, np.ndarray]) -> Data
             # In each group the first tokenizer's ids stand before the second's.
             words[np.arange(len(last_a)) + np.searchsorted(group_b, group_a)] = np.where(last_a, names[1][links.a], names[0][links.a])
             words[np.arange(len(last_b)) + np.searchsorted(group_a, group_b, side="right")] = np.where(last_b, names[3][links.b], names[2][links.b])
-            n_a, n_b = (np.array([len(x) // 4 for x in batch.column(c).to_pylist()], dtype=np.int64) for c in ("a", "b"))
+            n_a, n_b = (np.diff(_ids(batch.column(c))[0]) for c in ("a", "b"))
             edges = np.append(0, np.cumsum(n_a + n_b))
             groups = ["".join(words[s:e])[:-1] for s, e in zip(edges[:-1], edges[1:])]
             n_groups = np.bincount(links.doc[links.closes], minlength=batch.num_rows)
@@ -328,12 +334,15 @@ def align_tokenizers(docs: DataFrame, byte_bpe: str, piece_model: str, pairs_at_
     n_pairs = pairs.count()
     passes = max(1, -(-n_pairs // pairs_at_once))
     found = tokens.withColumns({"n_best": F.lit(0).cast("long"), "count_sum": F.lit(0).cast("long")})
-    for part in range(passes if n_pairs else 0):
+    for part in range(passes):
         # All pairs of a first id share a part, so that its best one is known.
         own = pairs.where(F.pmod(F.xxhash64(F.shiftright("pair", 32)), F.lit(passes)) == part)
         index = index_pairs(own, n_pairs // passes)
-        found = _add_counts(found if part == 0 else materialize(found, "counted-links"), lengths, index, document_counts(tokens, lengths, index))
-    return _described(found, lengths)
+        counts = document_counts(tokens, lengths, index)
+        known = docs.sparkSession.sparkContext.broadcast((index, counts, _best(index, counts)))
+        if part < passes - 1:
+            found = materialize(_add_counts(found, lengths, known), "counted-links")
+    return _described(found, lengths, known)
 
 
 def default_tokenizers() -> tuple[str, str]:
