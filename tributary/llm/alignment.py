@@ -34,6 +34,7 @@ SHARD_PAIRS = 50_000
 VECTOR_PLACES = 1 << 16
 BRANCHES = 16
 _SLICE_TOKENS = 100_000
+_TEXTS_AT_ONCE = 100
 _SEEN_PAIRS = 1_000_000
 
 # How byte-level tokenizers split a text before they merge.
@@ -171,7 +172,7 @@ def token_ids(docs: DataFrame, byte_bpe: str, piece_model: str) -> DataFrame:
 
     def encoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         both = Tokenizers(*files.value)
-        for batch in batches:
+        for batch in (whole.slice(at, _TEXTS_AT_ONCE) for whole in batches for at in range(0, whole.num_rows, _TEXTS_AT_ONCE)):
             ids = [both.encode(text.as_py()) for text in batch.column(1)]
             columns = [batch.column(0), *(pa.array([pair[k].tobytes() for pair in ids], pa.binary()) for k in (0, 1))]
             yield pa.RecordBatch.from_arrays(columns, names=["doc_id", "a", "b"])
