@@ -90,7 +90,8 @@ def _differing(texts: DataFrame, found: DataFrame, groups: DataFrame) -> DataFra
     members = found.join(shared, ["print", "n_bytes"]).select("row", "first")
     # Texts move once, by their row, however few or many share a fingerprint.
     chunks = materialize(_chunks(texts.join(members.hint("merge"), "row")), "shared-print-chunks")
-    stay = chunks.where(F.col("row") == F.col("first")).select("first", "chunk_no", F.col("chunk").alias("own")).dropDuplicates(["first", "chunk_no"])
+    # Written first: of a join between tables, a large group's rows can be split over tasks.
+    stay = materialize(chunks.where(F.col("row") == F.col("first")).select("first", "chunk_no", F.col("chunk").alias("own")).dropDuplicates(["first", "chunk_no"]), "kept-chunks")
     others = chunks.where(F.col("row") != F.col("first"))
     return others.join(stay, ["first", "chunk_no"]).where(F.col("chunk") != F.col("own")).select("row").distinct()
 
