@@ -40,6 +40,13 @@ def test_exact_duplicates_even_when_fingerprints_collide(docs, texts, primes):
     assert sum(r.kept for r in found) == len(sizes)
 
 
+def test_the_largest_id_of_equal_texts_stays(spark):
+    rows = [(i, "the very same text") for i in range(60)] + [(None, "the very same text"), (7, ""), (9, None), (9, None)]
+    found = exact_dedup.exact_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted((str(r.row.id), r.keep_id, r.group_size) for r in found) == sorted((str(i), 59 if t else 9, 61 if t else 3) for i, t in rows)
+    assert sorted(r.row.id for r in found if r.kept) == [9, 59]
+
+
 def test_fingerprint_does_not_depend_on_chunks():
     data = np.arange(1, 5000, dtype=np.uint64) % np.uint64(256) + np.uint64(1)
     assert len({exact_dedup.Polynomial(exact_dedup.PRIMES[0], 69_069, chunk).of(data) for chunk in (7, 64, 1 << 16)}) == 1
@@ -293,3 +300,14 @@ def test_empty_tables(spark, docs):
     assert exact_dedup.exact_duplicates(none).count() == simhash.near_duplicates(none).count() == repeats.remove_repeats(none).count() == 0
     assert suffix_tree.score_texts(none).count() == 0
     assert decontaminate.contamination(docs, items).where("contaminated").count() == 0
+
+
+def test_chain_without_labels_keeps_every_document(spark, docs):
+    chain = toxicity.train_chain(spark.createDataFrame([], "text string, toxic int"), ["toxic"])
+    assert toxicity.drop_toxic(docs, chain).count() == docs.count()
+
+
+def test_chain_learns_from_copies_of_one_text(spark):
+    # All copies fall into one fold, so that no other rows are left to predict it from.
+    chain = toxicity.train_chain(spark.createDataFrame([("same words", 0, 1)] * 30, "text string, odd int, toxic int"), ["odd", "toxic"])
+    assert np.isfinite(chain.weights).all() and np.isfinite(chain.links).all() and np.isfinite(chain.constants).all()

@@ -8,6 +8,7 @@ folds that did not see the row, as they will for new texts.
 
 from __future__ import annotations
 
+import zlib
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -30,6 +31,7 @@ FOLDS = 5
 _LETTERS = bytes(c if 97 <= c <= 122 or c >= 128 else 32 for c in bytes(range(256)).lower())
 _MARK_SHARE = 0.01
 _MEMO_WORDS = 1_000_000
+_NO_ODDS = -20.0
 
 
 def _words(data: bytes) -> set[bytes]:
@@ -130,7 +132,8 @@ def train_chain(labelled: DataFrame, categories: list[str]) -> Chain:
     The rows' known terms are gathered on the driver: give it a bounded
     sample. Rows with a null label are left out. Terms are chosen by how much
     more often a category's rows contain them than chance would have it.
-    Without rows, every category gets a probability of a half.
+    Texts are dealt to folds by a hash, so that copies share one. Without rows,
+    every category has a probability near zero.
     """
     ship_package(labelled.sparkSession, by_value=False)
     rows = labelled.select(text_of().alias("text"), *(F.col(c).cast("double").alias(c) for c in categories)).dropna(subset=categories)
@@ -161,22 +164,23 @@ def train_chain(labelled: DataFrame, categories: list[str]) -> Chain:
     def indexed(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             found = [sorted(i for i in map(index.get, terms(t)) if i is not None) for t in batch["text"]]
-            yield pd.DataFrame({"found": found, "labels": batch[categories].to_numpy().tolist()})
+            folds = [zlib.crc32(t.encode()) % FOLDS for t in batch["text"]]
+            yield pd.DataFrame({"fold": folds, "found": found, "labels": batch[categories].to_numpy().tolist()})
 
-    table = rows.mapInPandas(indexed, "found array<int>, labels array<double>").collect()
-    table.sort(key=lambda r: (r.found, r.labels))
+    table = rows.mapInPandas(indexed, "fold int, found array<int>, labels array<double>").collect()
+    table.sort()
     n, k = len(table), len(categories)
     at = np.repeat(np.arange(n), [len(r.found) for r in table]) if n else np.zeros(0, dtype=int)
     cols = np.array([i for r in table for i in r.found], dtype=int)
     labels = np.array([r.labels for r in table]).reshape(n, k)
-    fold = np.arange(n) % FOLDS
-    chain = Chain(categories, index, np.zeros((k, len(index))), np.zeros((k, k)), np.zeros(k))
+    fold = np.array([r.fold for r in table], dtype=int)
+    chain = Chain(categories, index, np.zeros((k, len(index))), np.zeros((k, k)), np.full(k, 0.0 if n else _NO_ODDS))
     earlier = np.zeros((n, 0))
     for j in range(k if n else 0):
         chain.weights[j], chain.links[j, :j], chain.constants[j] = _fit(at, cols, earlier, labels[:, j], len(index))
         if j + 1 < k:
             odds = np.zeros(n)
-            for f in range(FOLDS):
+            for f in set(fold.tolist()) if len(set(fold.tolist())) > 1 else ():
                 train, own = fold != f, fold[at] != f
                 w, v, c = _fit((np.cumsum(train) - 1)[at[own]], cols[own], earlier[train], labels[train, j], len(index))
                 given = np.bincount(at, weights=w[cols], minlength=n) + earlier @ v + c
@@ -209,7 +213,9 @@ def corpus_chain(spark: SparkSession, sf_dir: str) -> Chain:
 
 
 def drop_toxic(docs: DataFrame, chain: Chain) -> DataFrame:
-    """The documents that are more likely clean than toxic; columns as in ``docs``."""
+    """The documents that are more likely clean than toxic; columns as in ``docs``.
+
+    A chain trained without labels keeps them all."""
     texts = docs.select(F.struct(*docs.columns).alias("doc"), F.col("text"))
     return score_toxicity(texts, chain).where(F.element_at("probabilities", -1) < 0.5).select("doc.*")
 
