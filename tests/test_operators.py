@@ -7,9 +7,10 @@ from pyspark.sql import functions as F
 
 from tributary.functions.addresses import ip_to_long
 from tributary.functions.strings import split_keep_inner
-from tributary.operators.joins import asof_changelog_join, range_lookup
+from tributary.operators.joins import asof_changelog_join, last_event_join, range_lookup
 from tributary.operators.running import BEFORE, BEFORE_PEERS, Running, prefix_scan, recent_within, running_list
 from tributary.operators.windows import count_windows, session_agg, with_cumulate_windows
+from tributary.plans import messages
 
 # made-up sales (province, city, amount): two provinces that take turns, with a refund and a tie
 SALES = [("North", "Alba", 40), ("South", "Dune", 15), ("North", "Brin", -5), ("North", "Alba", 70), ("South", "Eyre", 15), ("North", "Cove", 70), ("South", "Dune", 2)]
@@ -180,3 +181,37 @@ def test_a_burst_of_one_key_is_cut_into_chunks(spark):
     assert out.where("n <> id + 1").count() == 0 and out.count() == 20_000
     last = running_list(df, ["k"], order, F.col("id").cast("string"), "last", chunk_by=F.col("t"), chunk_ms=1000, last_n=3)
     assert last.where("id = 19999").first()["last"] == ["19997", "19998", "19999"]
+
+
+def test_json_records_are_decoded_strictly(spark):
+    # Payloads made up for this test, several of them deliberately corrupted.
+    cases = [
+        ('{"ts": 1, "user_id": 2, "item_id": 3, "behavior": "view"}', True, "view"),
+        ('{"user_id": 2, "behavior": null}', True, None),
+        ('{"ts": 1, "behavior": 5}', False, None),
+        ('{"ts": 1, "behavior": true}', False, None),
+        ('{"ts": 1, "behavior": {"x": "y"}}', False, None),
+        ('{"ts": 1.5, "behavior": "view"}', False, None),
+        ('{"ts": 1, "behavior": "view"}] trailing', False, None),
+        ('{"ts": 1, "behavior": "view"},{}] trailing', False, None),
+        ('{"ts": 1, "behavior": "view"} {"ts": 2}', False, None),
+        ('{"ts": 1, "behavior": "vi', False, None),
+        ("", False, None),
+        ('["view"]', False, None),
+    ]
+    records = spark.createDataFrame([(0, i, t.encode()) for i, (t, *_) in enumerate(cases)], "partition int, offset long, value binary")
+    found = messages.good_or_rejected(records).orderBy("offset").collect()
+    assert [(r.good, r.behavior) for r in found] == [(good, behavior) for _, good, behavior in cases]
+    assert [r.raw for r in found] == [None if good else t for t, good, _ in cases]
+
+
+def test_last_event_of_a_busy_key_is_carried_over_chunks(spark):
+    # made-up clicks and orders of one user, who clicks once and orders for a long time
+    orders = spark.range(5_000).select(F.lit("u").alias("user"), (F.col("id") * 10).alias("t"), "id").unionByName(
+        spark.createDataFrame([(None, 50, -1), ("v", 50, -2)], "user string, t long, id long")
+    )
+    clicks = spark.createDataFrame([("u", 20, "b"), ("u", 20, "a"), ("u", 21, "c"), ("v", 51, "d"), (None, 1, "e")], "user string, t long, ad string")
+    found = last_event_join(orders, clicks, "user", "t", "ad", chunk_ms=1_000)
+    assert found.columns == ["user", "t", "id", "ad"]
+    expected = {**{i: None if i < 2 else "a" if i == 2 else "c" for i in range(5_000)}, -1: None, -2: None}
+    assert {r.id: r.ad for r in found.collect()} == expected

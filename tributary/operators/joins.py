@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tributary.functions.times import ms_to_ntz
+from tributary.operators.running import Running, prefix_scan
 
 
 def window_start_ms(ms: Column, size_ms: int) -> Column:
@@ -90,6 +91,24 @@ def asof_changelog_join(facts: DataFrame, changes: DataFrame, key: str, fact_ms:
     return j.select(*[f[c] for c in facts.columns], found.alias(out))
 
 
+def last_event_join(facts: DataFrame, events: DataFrame, key: str, time_ms: str, value: str, *, chunk_ms: int) -> DataFrame:
+    """Attach to each fact the ``value`` of its key's latest event at or before
+    the fact's time, however long ago; of events at the same time the smallest
+    value counts. Both tables may grow without bound.
+
+    Events and facts are put in one order per key and the last event is carried
+    forward by a chunked scan, so neither a busy key nor a key whose last event
+    lies far back needs one task. Facts without a key or an earlier event get NULL.
+    """
+    latest = events.where(F.col(key).isNotNull()).groupBy(key, time_ms).agg(F.min(value).alias(value))
+    facts_in = facts.select(key, time_ms, F.lit(True).alias("__is_fact"), F.struct(*facts.columns).alias("__fact"))
+    both = facts_in.unionByName(
+        latest.select(key, time_ms, F.lit(False).alias("__is_fact"), F.struct(time_ms, value).alias("__event")), allowMissingColumns=True
+    )
+    carried = prefix_scan(both, [key], [F.col(time_ms), F.col("__is_fact")], [Running("__last", "max", F.col("__event"))], chunk_by=F.col(time_ms), chunk_ms=chunk_ms)
+    return carried.where("__is_fact").select("__fact.*", F.col("__last").getField(value).alias(value))
+
+
 def lookup_join(facts: DataFrame, dim: DataFrame, key: str, value: str, out: str, default: str | None = None) -> DataFrame:
     """Left join to a dimension reduced to one row per key; ``default`` when
     the key is missing (a NULL value of an existing row stays NULL)."""

@@ -5,9 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tributary.functions.numbers import math_columns
+from tributary.functions.numbers import cents, from_cents, math_columns
 from tributary.functions.strings import label
 from tributary.functions.times import ms_to_ntz, time_columns, utc_day
+from tributary.operators.joins import last_event_join
 from tributary.operators.running import BEFORE, Running, prefix_scan, with_chunks
 from tributary.operators.windows import count_windows
 from tributary.plans.common import GLOBAL_CHUNK_MS, KEY_CHUNK_MS, chunk_width
@@ -237,6 +238,29 @@ FROM a GROUP BY ALL
 """
 
 
+def ad_revenue_last_click(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Order revenue per ad. Each order line is credited to the ad that its user
+    clicked last before ordering, or to none; refunds count against the ad."""
+    clicks = _ads(spark, base_dir).where(label("event") == "click").select("user_id", "event_ms", "ad_id")
+    lines = read_table(spark, base_dir, "order_lines").where(F.col("money").isNotNull()).dropDuplicates(["line_id"])
+    lines = lines.select("user_id", "event_ms", "order_id", cents(F.col("money")).alias("cents"))
+    width = chunk_width(lines.select("user_id", "event_ms").unionByName(clicks.select("user_id", "event_ms")), ["user_id"], F.col("event_ms"), KEY_CHUNK_MS)
+    credited = last_event_join(lines, clicks, "user_id", "event_ms", "ad_id", chunk_ms=width)
+    # Per order first: an ad with many orders is spread over them.
+    per_order = credited.groupBy("ad_id", "order_id").agg(F.count(F.lit(1)).alias("lines"), F.sum("cents").alias("cents"))
+    return per_order.groupBy("ad_id").agg(F.sum("lines").alias("lines"), F.count(F.lit(1)).alias("orders"), from_cents(F.sum("cents")).alias("revenue"))
+
+
+AD_REVENUE_LAST_CLICK_SQL = """
+WITH c AS (SELECT user_id, event_ms, min(ad_id) AS ad_id FROM ad_events
+           WHERE user_id IS NOT NULL AND lower(trim(event)) = 'click' GROUP BY ALL),
+l AS (SELECT line_id, any_value(user_id) AS user_id, any_value(event_ms) AS event_ms, any_value(order_id) AS order_id, round(any_value(money) * 100)::BIGINT AS c
+      FROM order_lines WHERE money IS NOT NULL GROUP BY line_id)
+SELECT c.ad_id, count(*) AS lines, count(DISTINCT l.order_id) AS orders, sum(l.c) / 100.0 AS revenue
+FROM l ASOF LEFT JOIN c ON l.user_id = c.user_id AND l.event_ms >= c.event_ms GROUP BY c.ad_id
+"""
+
+
 def game_top_earners(spark: SparkSession, base_dir: str) -> DataFrame:
     """The three users with the most gold per game (ties: smaller user).
     Gold is summed per (game, user) with partial aggregation, so the game
