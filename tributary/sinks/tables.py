@@ -1,4 +1,4 @@
-"""Table-to-table ETL: insert the rows of a query into a catalog table."""
+"""Insert the rows of a query into a catalog table."""
 
 from __future__ import annotations
 
@@ -18,3 +18,15 @@ def insert_select(df: DataFrame, table: str, checkpoint: str | None = None) -> S
         return df.writeStream.outputMode("append").option("checkpointLocation", checkpoint).toTable(table)
     df.write.insertInto(table)
     return None
+
+
+def replace_partitions(df: DataFrame, table: str) -> None:
+    """``INSERT OVERWRITE``: the partitions that ``df`` has rows for get exactly
+    these rows, all others stay. Repeating it changes nothing."""
+    conf, name = df.sparkSession.conf, "spark.sql.sources.partitionOverwriteMode"
+    before = conf.get(name)
+    conf.set(name, "dynamic")
+    try:
+        df.write.insertInto(table, overwrite=True)
+    finally:
+        conf.set(name, before)
