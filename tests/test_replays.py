@@ -9,7 +9,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from tributary.plans import event_table
+from tributary.plans.delivery import category_revenue_top3_table, read_topic_from_offsets
 from tributary.sinks.batch_log import BatchLog
+from tributary.sources.topics import next_offsets
 from tributary.streaming.lateness import LateCorrectedCounts
 
 DAY = 86_400_000
@@ -107,3 +109,36 @@ def test_event_table_job_continues_after_a_stop(spark, root):
         _records(spark, part).coalesce(1).write.mode("append").parquet(f"{root}/in/action_messages.parquet")
         found = event_table.behavior_topics_to_event_table(spark, f"{root}/in", root=f"{root}/job")
     assert _events(found) == EVENTS
+
+
+def _landed(spark, root, offsets):
+    rows = [("t", p, o, None, f"{p}:{o}".encode(), o) for p in (0, 1) for o in offsets]
+    records = spark.createDataFrame(rows, "topic string, partition int, offset long, key binary, value binary, at long")
+    records.withColumn("timestamp", F.timestamp_seconds("at")).drop("at").coalesce(1).write.mode("append").parquet(f"{root}/in/action_messages.parquet")
+
+
+def _values(df):
+    return sorted(r.value for r in df.collect())
+
+
+def test_topic_is_read_on_from_the_last_offset(spark, root):
+    _landed(spark, root, range(3))
+    assert len(_values(read_topic_from_offsets(spark, f"{root}/in", root=f"{root}/early"))) == 6
+    assert _values(read_topic_from_offsets(spark, f"{root}/in", starting="latest", root=f"{root}/late")) == []
+    # Offset 2 lands a second time, in a file with new records.
+    _landed(spark, root, range(2, 5))
+    early = read_topic_from_offsets(spark, f"{root}/in", root=f"{root}/early")
+    assert _values(early) == sorted(f"{p}:{o}" for p in (0, 1) for o in range(5))
+    assert _values(read_topic_from_offsets(spark, f"{root}/in", starting="latest", root=f"{root}/late")) == ["0:3", "0:4", "1:3", "1:4"]
+    committed = next_offsets(early.where("offset < 4"))
+    assert _values(read_topic_from_offsets(spark, f"{root}/in", starting=committed)) == ["0:4", "1:4"]
+
+
+def test_top_three_is_kept_over_restarts_and_falling_totals(spark, root):
+    # Made-up order lines: 90 items of one category; in the end the leaders are refunded.
+    first = [(1, i, float(i)) for i in range(90)]
+    refunds = [(1, i, -200.0) for i in range(40, 90)] + [(2, 5, 0.01), (1, 95, None)]
+    for part in (first, refunds):
+        spark.createDataFrame(part, "category_id long, item_id long, money double").coalesce(1).write.mode("append").parquet(f"{root}/in/order_lines.parquet")
+        found = category_revenue_top3_table(spark, f"{root}/in", root=f"{root}/job")
+    assert sorted(tuple(r) for r in found.collect()) == [(1, 1, 39, 39.0), (1, 2, 38, 38.0), (1, 3, 37, 37.0), (2, 1, 5, 0.01)]

@@ -13,6 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tributary.functions.numbers import cents, from_cents
 from tributary.functions.times import ts_to_ntz
 from tributary.operators.running import Running, prefix_scan
 from tributary.plans import messages
@@ -24,12 +25,12 @@ from tributary.sinks.fanout import JsonLinesWriter, fan_out
 from tributary.sinks.topics import LandedTopic, encode_text, read_records_once, topic_records, write_topic_stream
 from tributary.sources import topics as T
 from tributary.streaming.runner import run_available
-from tributary.tables import stream_table
+from tributary.streaming.state import top_n_by_total_stream
+from tributary.tables import path_exists, read_table, stream_table
 
 APPEND_TRIGGER = "1 second"  # flush at least every second (and every 100 rows)
 TAIL_TRIGGER = "500 milliseconds"  # poll tailed files for growth
 WATCH_TRIGGER = "1 second"  # poll a watched folder for new files
-HASH_TRIGGER = "10 seconds"  # checkpoint interval of the hash-store job
 DB_TOTALS_TRIGGER = "60 seconds"  # checkpoint interval of the database totals job
 
 
@@ -203,21 +204,32 @@ SELECT topic AS src_topic, partition::BIGINT AS src_partition, "offset" AS src_o
 """
 
 
-def read_topic_from_offsets(spark: SparkSession, base_dir: str, starting: str = "earliest") -> DataFrame:
-    """Consume the landed topics from the earliest record, or only records
-    landing after the start ('latest'); the checkpoint resumes after the
-    last processed file."""
-    root = scratch_path(spark, "topic-read")
-    stream = stream_table(spark, base_dir, "action_messages")
-    if starting == "latest":
-        present = [r[0] for r in spark.read.parquet(f"{base_dir}/action_messages.parquet").select(F.input_file_name()).distinct().collect()]
-        stream = stream.where(~F.col("_metadata.file_path").isin(present))
-    rows = stream.select(
+def read_topic_from_offsets(spark: SparkSession, base_dir: str, starting: str | DataFrame = "earliest", root: str | None = None) -> DataFrame:
+    """Consume the landed topics to their end and return all that was consumed.
+
+    ``starting`` is 'earliest', 'latest' (only what lands after the start) or a
+    table of committed offsets (topic, partition, next), for example
+    ``sources.topics.next_offsets`` of what another consumer has stored. Give
+    ``root`` to continue after a stop: the start position is then the first
+    run's, and every partition goes on after the last offset consumed, also
+    where its records have landed again in other files."""
+    root = root or scratch_path(spark, "topic-read")
+    out, start = f"{root}/out", f"{root}/start"
+    if not path_exists(spark, start):
+        nowhere = spark.createDataFrame([], "topic string, partition int, next long")
+        chosen = {"earliest": nowhere, "latest": T.next_offsets(read_table(spark, base_dir, "action_messages"))}[starting] if isinstance(starting, str) else starting
+        chosen.select("topic", "partition", "next").write.parquet(start)
+    positions = spark.read.parquet(start)
+    if path_exists(spark, out):
+        positions = positions.unionByName(T.next_offsets(spark.read.parquet(out))).groupBy("topic", "partition").agg(F.max("next").alias("next"))
+    # Fixed before the run: what it writes must not move its own start.
+    positions = spark.createDataFrame(positions.collect(), "topic string, partition long, next long")
+    rows = T.from_offsets(stream_table(spark, base_dir, "action_messages"), positions).select(
         "topic", F.col("partition").cast("bigint").alias("partition"), "offset",
         T.value_text("key").alias("key"), T.value_text("value").alias("value"), F.col("timestamp").alias("broker_ts"),
     )
-    run_available(rows.writeStream.format("parquet").option("path", f"{root}/out"), f"{root}/checkpoint")
-    return spark.read.parquet(f"{root}/out").withColumn("broker_ts", ts_to_ntz(F.col("broker_ts")))
+    run_available(rows.writeStream.format("parquet").option("path", out), f"{root}/checkpoint")
+    return spark.read.schema(rows.schema).parquet(out).withColumn("broker_ts", ts_to_ntz(F.col("broker_ts")))
 
 
 READ_TOPIC_FROM_OFFSETS_SQL = """
@@ -226,6 +238,23 @@ FROM action_messages
 """
 
 
+# ------------------------------------------------------------- rankings
+
+def category_revenue_top3_table(spark: SparkSession, base_dir: str, root: str | None = None) -> DataFrame:
+    """The three items with the most revenue of each category, in a database
+    table keyed by category and rank that is upserted whenever a ranking
+    changes. Give ``root`` to continue after a stop."""
+    root = root or scratch_path(spark, "category-top3")
+    target = _derby(root, "CATEGORY_TOP3")
+    lines = stream_table(spark, base_dir, "order_lines").where(F.col("money").isNotNull()).select("category_id", "item_id", cents(F.col("money")).alias("cents"))
+    ranked = top_n_by_total_stream(lines, "category_id", "item_id", "cents", 3)
+    if not path_exists(spark, f"{root}/checkpoint"):
+        jdbc.create_table(spark, target, ranked.schema, primary_key=["category_id", "rank"])
+    writer = ranked.writeStream.outputMode("update").foreachBatch(lambda b, _i: jdbc.upsert_batch(b, target, ["category_id", "rank"]))
+    run_available(writer, f"{root}/checkpoint")
+    return jdbc.read_parallel(spark, target, "category_id").select("category_id", "rank", "item_id", from_cents(F.col("total")).alias("revenue"))
+
+
 # ---------------------------------------------------------- word totals
 
 def _word_totals_stream(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -159,24 +159,47 @@ class TopNByTotal(StatefulProcessor):
     """Per key (a category), the lifetime total of every item in map state;
     after each batch touching the key, the top ``n`` items by total
     (ties: smaller item) are emitted as (key, rank, item, total) rows for
-    an upsert keyed by (key, rank)."""
+    an upsert keyed by (key, rank).
 
-    def __init__(self, key_col: str, item_col: str, value_col: str, n: int = 3):
-        self.key_col, self.item_col, self.value_col, self.n = key_col, item_col, value_col, n
+    The best items are also kept as a short list, with the place in the order
+    up to which it is complete. Only the items of a batch are looked at, unless
+    so many leaders fell behind that place that fewer than ``n`` are left; then
+    the list is made anew from all totals."""
+
+    def __init__(self, key_col: str, item_col: str, value_col: str, n: int = 3, spare: int = 60):
+        self.key_col, self.item_col, self.value_col, self.n, self.most = key_col, item_col, value_col, n, n + spare
 
     def init(self, handle: StatefulProcessorHandle) -> None:
         self.totals = handle.getMapState("totals", "item long", "total long")
+        self.leaders = handle.getListState("leaders", "place long, item long")
+        self.complete_to = handle.getValueState("complete_to", "place long, item long")
 
     def handleInputRows(self, key, rows, timerValues) -> Iterator[pd.DataFrame]:
-        pdf = pd.concat(list(rows), ignore_index=True)
-        for item, v in pdf.groupby(self.item_col)[self.value_col].sum().items():
-            k = (int(item),)
-            before = int(self.totals.getValue(k)[0]) if self.totals.containsKey(k) else 0
-            self.totals.updateValue(k, (before + int(v),))
-        entries = [(int(k[0]), int(v[0])) for k, v in self.totals.iterator()]
-        top = sorted(entries, key=lambda e: (-e[1], e[0]))[: self.n]
+        added: dict[int, int] = {}
+        for pdf in rows:
+            for item, v in pdf.groupby(self.item_col)[self.value_col].sum().items():
+                added[int(item)] = added.get(int(item), 0) + int(v)
+        # Places are negative totals, so that the best come first.
+        leaders = {int(item): int(place) for place, item in self.leaders.get()}
+        limit = tuple(map(int, self.complete_to.get())) if self.complete_to.exists() else None
+        for item, v in added.items():
+            total = v + (int(self.totals.getValue((item,))[0]) if self.totals.containsKey((item,)) else 0)
+            self.totals.updateValue((item,), (total,))
+            leaders.pop(item, None)
+            if limit is None or (-total, item) <= limit:
+                leaders[item] = -total
+        if limit is not None and len(leaders) < self.n:
+            leaders, limit = {int(k[0]): -int(v[0]) for k, v in self.totals.iterator()}, None
+        best = sorted((place, item) for item, place in leaders.items())
+        if len(best) > self.most:
+            best = best[: (self.n + self.most) // 2]
+            limit = best[-1]
+        if limit is not None:
+            self.complete_to.update(limit)
+        self.leaders.put(best)
+        top = best[: self.n]
         yield pd.DataFrame(
-            {self.key_col: [key[0]] * len(top), "rank": list(range(1, len(top) + 1)), self.item_col: [e[0] for e in top], "total": [e[1] for e in top]}
+            {self.key_col: [key[0]] * len(top), "rank": list(range(1, len(top) + 1)), self.item_col: [e[1] for e in top], "total": [-e[0] for e in top]}
         )
 
     def close(self) -> None:
