@@ -12,7 +12,7 @@ from tokenizers import Tokenizer
 
 from tributary.llm import alignment
 
-TEXTS = ["", None, "x", "The walkers' house isn't 12345 old.", "  two  spaces\n\nand lines\t", "日本語 é 😀", "<|endoftext|> and <s> as text", "a ▁ b", "the house " * 3000, "the house", "the house", " ", "\x00 \x85"]
+TEXTS = ["", None, "x", "The walkers' house isn't 12345 old.", "  two  spaces\n\nand lines\t", "日本語 é 😀", "<|endoftext|> and <s> as text", "a ▁ b", "the house " * 3000, "the house", "the house", " ", "\x00 \x85", "ends with space ", "tab\t x", "the ▁house", "no\u00a0 break"]
 
 
 def _expected(texts):
@@ -25,10 +25,10 @@ def _expected(texts):
     for text in texts:
         data = (" " + text).encode() if text else b""
         a, b = first.encode(data.decode(), add_special_tokens=False).ids, second.encode(text or "")
-        if any(b"".join(size[i] for i in ids) != data for ids, size in ((a, both.first_bytes), (b, both.second_bytes))):
+        if any(b"".join(size[i] for i in ids) != data for ids, size in zip((a, b), both.bytes)):
             a = b = []
         # Which tokens cover each byte: neighbouring equal pairs are one link.
-        cover = list(zip([k for k, i in enumerate(a) for _ in both.first_bytes[i]], [k for k, i in enumerate(b) for _ in both.second_bytes[i]]))
+        cover = list(zip([k for k, i in enumerate(a) for _ in both.bytes[0][i]], [k for k, i in enumerate(b) for _ in both.bytes[1][i]]))
         links = list(dict.fromkeys(cover))
         groups, ids = [], ([], [])
         for k, (x, y) in enumerate(links):
@@ -63,9 +63,10 @@ def test_first_tokenizer_gives_the_ids_of_its_definition():
         both = alignment.Tokenizers(definition.read(), model.read())
     plain = Tokenizer.from_file(path)
     plain.encode_special_tokens = True
-    for text in filter(None, TEXTS):
-        ids, _ = both.encode(text)
-        assert len(ids) == 0 or ids.tolist() == plain.encode(" " + text, add_special_tokens=False).ids
+    texts = [t for t in TEXTS if t]
+    ids, counts = both.encode(texts)
+    for text, own in zip(texts, np.split(ids[0], np.cumsum(counts[0])[:-1])):
+        assert len(own) == 0 or own.tolist() == plain.encode(" " + text, add_special_tokens=False).ids
 
 
 def test_perfect_hash_places_every_pair_once():

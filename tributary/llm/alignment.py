@@ -15,6 +15,7 @@ import json
 import os
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -58,23 +59,37 @@ class Tokenizers:
         ranks = {bytes(letters[c] for c in token): i for token, i in parsed["model"]["vocab"].items() if i not in special}
         self.first = tiktoken.Encoding("byte-level", pat_str=WORD_PATTERN, mergeable_ranks=ranks, special_tokens={})
         self.second = sentencepiece.SentencePieceProcessor(model_proto=model)
-        self.first_bytes = [b""] * (max(ranks.values()) + 1)
+        if not all(bytes([byte]) in ranks for byte in range(256)):
+            raise ValueError("the first tokenizer must know every byte")
+        first_bytes = [b""] * (max(ranks.values()) + 1)
         for token, i in ranks.items():
-            self.first_bytes[i] = token
-        self.second_bytes = [self._piece_bytes(i) for i in range(self.second.get_piece_size())]
+            first_bytes[i] = token
+        self.bytes = first_bytes, [self._piece_bytes(i) for i in range(self.second.get_piece_size())]
+        self.lengths = tuple(np.array([len(token) for token in table]) for table in self.bytes)
 
     def _piece_bytes(self, i: int) -> bytes:
         piece = self.second.id_to_piece(i)
         return bytes([int(piece[1:-1], 16)]) if self.second.is_byte(i) else piece.replace("▁", " ").encode()
 
-    def encode(self, text: str) -> tuple[np.ndarray, np.ndarray]:
-        """Both id lists, of the text after a space; empty where either does not give its bytes back."""
-        data = b" " + text.encode()
-        a = self.first.encode_ordinary(" " + text) if text else []
-        b = self.second.encode(text) if text else []
-        if b"".join(map(self.first_bytes.__getitem__, a)) != data or b"".join(map(self.second_bytes.__getitem__, b)) != data:
-            a = b = []
-        return np.array(a, dtype="<u4"), np.array(b, dtype="<u4")
+    def encode(self, texts: list[str]) -> tuple[list[np.ndarray], list[np.ndarray]]:
+        """The ids of all texts end to end, and how many each text has, in both
+        tokenizers. The first gets a space before each text, which the second adds
+        itself. A text that the second does not give back has none in either."""
+        second = self.second.encode(texts, num_threads=1)
+        data = [(" " + text).encode() if text else b"" for text in texts]
+        ids = np.fromiter(chain.from_iterable(second), dtype=id_type(self.lengths[1]))
+        if b"".join(map(self.bytes[1].__getitem__, ids.tolist())) != b"".join(data):
+            same = [b"".join([self.bytes[1][i] for i in found]) == x for found, x in zip(second, data)]
+            if not all(same):
+                return self.encode([text if kept else "" for text, kept in zip(texts, same)])
+        first = [self.first.encode_ordinary(" " + text) if text else [] for text in texts]
+        counts = [np.array([len(found) for found in lists], dtype=np.int64) for lists in (first, second)]
+        return [np.fromiter(chain.from_iterable(first), dtype=id_type(self.lengths[0])), ids], counts
+
+
+def id_type(lengths: np.ndarray) -> np.dtype:
+    """How the ids of a vocabulary are stored: little-endian, in two bytes where they fit."""
+    return np.dtype("<u2" if len(lengths) <= 1 << 16 else "<u4")
 
 
 @dataclass
@@ -99,13 +114,14 @@ def align(a: np.ndarray, b: np.ndarray, a_lengths: np.ndarray, b_lengths: np.nda
 
     Between two neighbouring ends of either tokenizer lies one overlap, so the
     overlaps are the distinct ends."""
-    a_ends, b_ends = np.cumsum(a_lengths[a]), np.cumsum(b_lengths[b])
-    ends = np.sort(np.concatenate([a_ends, b_ends]), kind="stable")
-    first = np.diff(ends, prepend=-1) > 0
-    closes = np.diff(np.flatnonzero(np.append(first, True))) == 2
-    ends = ends[first]
-    a_at, b_at = np.searchsorted(a_ends, ends), np.searchsorted(b_ends, ends)
-    return Links(a, b, a_at, b_at, closes, np.repeat(np.arange(len(a_counts)), a_counts)[a_at])
+    ends = np.cumsum(a_lengths[a]), np.cumsum(b_lengths[b])
+    marks = np.zeros(ends[0][-1] + 1 if len(a) else 0, dtype=np.uint8)
+    for own, bit in zip(ends, (1, 2)):
+        marks[own] |= bit
+    marks = marks[marks > 0]
+    a_ends, b_ends = marks & 1, marks >> 1
+    a_at, b_at = (np.cumsum(own, dtype=np.int64) - own for own in (a_ends, b_ends))
+    return Links(a, b, a_at, b_at, marks == 3, np.repeat(np.arange(len(a_counts)), a_counts)[a_at])
 
 
 def _mixed(keys: np.ndarray, level: int) -> np.ndarray:
@@ -166,50 +182,53 @@ class PairIndex:
 
 
 def token_ids(docs: DataFrame, byte_bpe: str, piece_model: str) -> DataFrame:
-    """(doc_id, a, b): each text's ids in both tokenizers, as little-endian unsigned 32-bit numbers."""
+    """(doc_id, a, b, pairs): each text's ids in both tokenizers, stored as
+    ``id_type`` says. Some rows also hold pairs that are linked somewhere, as
+    64-bit numbers; every linked pair is in at least one."""
     with open(byte_bpe, encoding="utf-8") as definition, open(piece_model, "rb") as model:
         files = docs.sparkSession.sparkContext.broadcast((definition.read(), model.read()))
 
     def encoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         both = Tokenizers(*files.value)
+        seen = np.zeros(0, dtype=np.int64)
         for batch in (whole.slice(at, _TEXTS_AT_ONCE) for whole in batches for at in range(0, whole.num_rows, _TEXTS_AT_ONCE)):
-            ids = [both.encode(text.as_py()) for text in batch.column(1)]
-            columns = [batch.column(0), *(pa.array([pair[k].tobytes() for pair in ids], pa.binary()) for k in (0, 1))]
-            yield pa.RecordBatch.from_arrays(columns, names=["doc_id", "a", "b"])
+            ids, counts = both.encode(batch.column(1).to_pylist())
+            fresh = np.setdiff1d(align(*ids, *both.lengths, counts[0]).pairs, seen)
+            seen = np.union1d(seen, fresh) if len(seen) < _SEEN_PAIRS else fresh
+            a, b = ([x.tobytes() for x in np.split(own, np.cumsum(n)[:-1])] for own, n in zip(ids, counts))
+            found = [fresh.tobytes() if len(fresh) else None, *[None] * (batch.num_rows - 1)]
+            yield pa.RecordBatch.from_arrays([batch.column(0), *(pa.array(x, pa.binary()) for x in (a, b, found))], names=["doc_id", "a", "b", "pairs"])
 
-    return docs.select("doc_id", text_of().alias("text")).mapInArrow(encoded, docs.select("doc_id").schema.add("a", "binary").add("b", "binary"))
+    schema = docs.select("doc_id").schema.add("a", "binary").add("b", "binary").add("pairs", "binary")
+    return docs.select("doc_id", text_of().alias("text")).mapInArrow(encoded, schema)
 
 
 def _aligned(batches: Iterator[pa.RecordBatch], lengths: tuple[np.ndarray, np.ndarray]) -> Iterator[tuple[pa.RecordBatch, Links]]:
     """Runs of rows with at most about ``_SLICE_TOKENS`` tokens, each with its links."""
     for batch in batches:
-        (a_bounds, a), (b_bounds, b) = (_ids(batch.column(name)) for name in ("a", "b"))
+        (a_bounds, a), (b_bounds, b) = (_ids(batch.column(name), size) for name, size in zip(("a", "b"), lengths))
         edges = np.flatnonzero(np.diff((a_bounds[1:] - a_bounds[0]) // _SLICE_TOKENS, prepend=-1))
         for start, end in zip(edges, [*edges[1:], batch.num_rows]):
             own = a[a_bounds[start] : a_bounds[end]], b[b_bounds[start] : b_bounds[end]]
             yield batch.slice(start, end - start), align(*own, *lengths, np.diff(a_bounds[start : end + 1]))
 
 
-def _ids(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+def _ids(column: pa.Array, lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Where each row's ids start, and all of them end to end."""
-    column = column.cast(pa.large_binary())
+    column, kind = column.cast(pa.large_binary()), id_type(lengths)
     bounds = np.frombuffer(column.buffers()[1], dtype=np.int64)[column.offset : column.offset + len(column) + 1]
-    return bounds // 4, np.frombuffer(column.buffers()[2] or b"", dtype="<u4")
+    return bounds // kind.itemsize, np.frombuffer(column.buffers()[2] or b"", dtype=kind)
 
 
-def linked_pairs(tokens: DataFrame, lengths: tuple[np.ndarray, np.ndarray]) -> DataFrame:
+def linked_pairs(tokens: DataFrame) -> DataFrame:
     """The distinct pairs of linked ids: ``pair`` is the first id times 2**32 plus the second."""
 
-    def gathered(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        seen = np.zeros(0, dtype=np.int64)
-        for _, links in _aligned(batches, lengths):
-            seen = np.union1d(seen, links.pairs)
-            if len(seen) > _SEEN_PAIRS:
-                yield pa.RecordBatch.from_arrays([pa.array(seen)], names=["pair"])
-                seen = seen[:0]
-        yield pa.RecordBatch.from_arrays([pa.array(seen)], names=["pair"])
+    def unpacked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found = np.frombuffer(b"".join(batch.column(0).to_pylist()), dtype=np.int64)
+            yield pa.RecordBatch.from_arrays([pa.array(np.unique(found))], names=["pair"])
 
-    return tokens.mapInArrow(gathered, "pair long").distinct()
+    return tokens.where(F.col("pairs").isNotNull()).select("pairs").mapInArrow(unpacked, "pair long").distinct()
 
 
 def index_pairs(pairs: DataFrame, n_pairs: int) -> PairIndex:
@@ -289,20 +308,27 @@ def _add_counts(found: DataFrame, lengths: tuple[np.ndarray, np.ndarray], known:
 def _described(found: DataFrame, lengths: tuple[np.ndarray, np.ndarray], known: Broadcast) -> DataFrame:
     """Look up the last part of the pairs, and replace the ids by the groups as text and by their numbers."""
 
+    longest = max(map(len, lengths))
+
     def written(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        names = [np.array([f"{i}{mark}" for i in range(len(size))], dtype=object) for size, marks in zip(lengths, (",|", ",;")) for mark in marks]
+        written_ids = [np.array([f"{i}{mark}" for mark in marks for i in range(len(size))], dtype=f"S{len(str(longest)) + 1}") for size, marks in zip(lengths, (",|", ",;"))]
+        n_letters = [np.char.str_len(x) for x in written_ids]
         for batch, links in _aligned(batches, lengths):
             batch = _with_counts(batch, links, known.value)
             last_a, last_b = (np.zeros(len(ids), dtype=bool) for ids in (links.a, links.b))
             last_a[links.a_at[links.closes]] = last_b[links.b_at[links.closes]] = True
             group_a, group_b = (np.cumsum(last) - last for last in (last_a, last_b))
-            words = np.empty(len(last_a) + len(last_b), dtype=object)
             # In each group the first tokenizer's ids stand before the second's.
-            words[np.arange(len(last_a)) + np.searchsorted(group_b, group_a)] = np.where(last_a, names[1][links.a], names[0][links.a])
-            words[np.arange(len(last_b)) + np.searchsorted(group_a, group_b, side="right")] = np.where(last_b, names[3][links.b], names[2][links.b])
-            n_a, n_b = (np.diff(_ids(batch.column(c))[0]) for c in ("a", "b"))
-            edges = np.append(0, np.cumsum(n_a + n_b))
-            groups = ["".join(words[s:e])[:-1] for s, e in zip(edges[:-1], edges[1:])]
+            before_group, through_group = (np.append(0, np.flatnonzero(last) + 1) for last in (last_b, last_a))
+            places = np.arange(len(last_a)) + before_group[group_a], np.arange(len(last_b)) + through_group[group_b + 1]
+            words, letters = np.empty(len(last_a) + len(last_b), dtype=written_ids[0].dtype), np.zeros(len(last_a) + len(last_b), dtype=np.int64)
+            for at, ids, last, texts, sizes in zip(places, (links.a, links.b), (last_a, last_b), written_ids, n_letters):
+                which = ids + last * (len(texts) // 2)
+                words[at], letters[at] = texts[which], sizes[which]
+            data = words.tobytes().translate(None, b"\0")
+            n_a, n_b = (np.diff(_ids(batch.column(c), size)[0]) for c, size in zip(("a", "b"), lengths))
+            edges = np.append(0, np.cumsum(letters))[np.append(0, np.cumsum(n_a + n_b))].tolist()
+            groups = [data[s : max(s, e - 1)].decode() for s, e in zip(edges, edges[1:])]
             n_groups = np.bincount(links.doc[links.closes], minlength=batch.num_rows)
             numbers = [pa.array(n, pa.int64()) for n in (n_a, n_b, n_groups, n_a + n_b - n_groups)]
             columns = [batch.column("doc_id"), *numbers, batch.column("n_best"), batch.column("count_sum"), pa.array(groups, pa.string())]
@@ -328,12 +354,12 @@ def align_tokenizers(docs: DataFrame, byte_bpe: str, piece_model: str, pairs_at_
     """
     ship_package(docs.sparkSession, by_value=False)
     with open(byte_bpe, encoding="utf-8") as definition, open(piece_model, "rb") as model:
-        both = Tokenizers(definition.read(), model.read())
-    lengths = tuple(np.array([len(x) for x in table]) for table in (both.first_bytes, both.second_bytes))
+        lengths = Tokenizers(definition.read(), model.read()).lengths
     tokens = materialize(token_ids(docs, byte_bpe, piece_model), "token-ids")
-    pairs = materialize(linked_pairs(tokens, lengths), "linked-pairs")
+    pairs = materialize(linked_pairs(tokens), "linked-pairs")
     n_pairs = pairs.count()
     passes = max(1, -(-n_pairs // pairs_at_once))
+    tokens = tokens.drop("pairs")
     found = tokens.withColumns({"n_best": F.lit(0).cast("long"), "count_sum": F.lit(0).cast("long")})
     for part in range(passes):
         # All pairs of a first id share a part, so that its best one is known.
