@@ -8,7 +8,7 @@ import tempfile
 import pytest
 from pyspark.sql import functions as F
 
-from tributary.plans import event_table
+from tributary.plans import delivery, event_table
 from tributary.plans.delivery import category_revenue_top3_table, read_topic_from_offsets
 from tributary.sinks.batch_log import BatchLog
 from tributary.sources.topics import next_offsets
@@ -142,3 +142,41 @@ def test_top_three_is_kept_over_restarts_and_falling_totals(spark, root):
         spark.createDataFrame(part, "category_id long, item_id long, money double").coalesce(1).write.mode("append").parquet(f"{root}/in/order_lines.parquet")
         found = category_revenue_top3_table(spark, f"{root}/in", root=f"{root}/job")
     assert sorted(tuple(r) for r in found.collect()) == [(1, 1, 39, 39.0), (1, 2, 38, 38.0), (1, 3, 37, 37.0), (2, 1, 5, 0.01)]
+
+
+def test_orders_take_their_money_along_when_they_move_on(spark, root):
+    # Made-up orders, in three runs; some lines and statuses come again or late.
+    lines = [[(1, 10, 5.0), (2, 10, 1.25), (3, 11, 2.0)], [(1, 10, 5.0), (4, 12, None)], [(5, 11, -0.5)]]
+    events = [[(1, 10, 100, " Created"), (2, 99, 100, "paid")], [(3, 10, 300, "paid"), (4, 10, 200, "shipped")], [(5, 11, 50, "created"), (6, 12, 60, None)]]
+    totals = []
+    for part, moved in zip(lines, events):
+        spark.createDataFrame(part, "line_id long, order_id long, money double").coalesce(1).write.mode("append").parquet(f"{root}/in/order_lines.parquet")
+        spark.createDataFrame(moved, "status_id long, order_id long, status_ms long, status string").coalesce(1).write.mode("append").parquet(f"{root}/in/order_status.parquet")
+        found = {(r.status, r.is_total): (r.orders, r.revenue) for r in delivery.revenue_by_order_status(spark, f"{root}/in", root=f"{root}/job").collect()}
+        totals.append(found)
+        assert found[None, True] == tuple(map(sum, zip(*(v for (_, is_total), v in found.items() if not is_total))))
+    assert totals[0] == {("created", False): (1, 6.25), (None, False): (1, 2.0), (None, True): (2, 8.25)}
+    assert totals[2] == {("paid", False): (1, 6.25), ("created", False): (1, 1.5), (None, False): (1, 0.0), (None, True): (3, 7.75)}
+
+
+PERSONS = [(i, i % 5, f"n{i}", i, None, i) for i in range(12)]
+LINES = [(0, i, line) for i, line in enumerate(["a b a", "", "b", "a  c"])]
+
+
+@pytest.mark.parametrize(
+    ("job", "table", "schema", "rows", "expected"),
+    [
+        (delivery.person_rows_to_db_exactly_once, "person_updates", "seq long, id long, name string, age int, gender string, update_ms long", PERSONS, 12),
+        (delivery.person_rows_to_db_append, "person_updates", "seq long, id long, name string, age int, gender string, update_ms long", PERSONS, 12),
+        (delivery.word_totals_to_db_resumable, "word_lines", "file_no int, line_no long, line string", LINES, {"a": 3, "b": 2, "": 2, "c": 1}),
+        (delivery.topic_relay_exactly_once, "action_messages", None, MESSAGES, len(MESSAGES)),
+        (delivery.behavior_json_to_db_append, "action_messages", None, MESSAGES, 4),
+        (delivery.behavior_json_to_db_upsert, "action_messages", None, MESSAGES, 2),
+    ],
+)
+def test_delivery_jobs_continue_after_a_stop(spark, root, job, table, schema, rows, expected):
+    for part in (slice(0, len(rows) // 2), slice(len(rows) // 2, None)):
+        df = spark.createDataFrame(rows[part], schema) if schema else _records(spark, list(enumerate(rows))[part]).withColumn("key", F.lit(None).cast("binary"))
+        df.coalesce(1).write.mode("append").parquet(f"{root}/in/{table}.parquet")
+        found = job(spark, f"{root}/in", root=f"{root}/job")
+    assert (dict(found.collect()) if isinstance(expected, dict) else found.count()) == expected

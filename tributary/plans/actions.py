@@ -7,7 +7,7 @@ variants), client_ip. Exact re-deliveries share action_id.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tributary.functions.addresses import ip_to_long
@@ -652,3 +652,24 @@ SELECT item_id, day, count(DISTINCT user_id) FILTER (WHERE act = 'view') AS view
             THEN count(DISTINCT user_id) FILTER (WHERE act = 'pay') / count(DISTINCT user_id) FILTER (WHERE act = 'view') END AS pay_rate
 FROM a GROUP BY ALL
 """
+
+
+def user_retention_by_day(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How many of the users first seen on a day come back on each later day.
+    Rows are reduced to a user's days before the shuffle."""
+    a = _actions(spark, base_dir).where(F.col("event_ms").isNotNull() & F.col("user_id").isNotNull())
+    days = a.select("user_id", utc_day(F.col("event_ms")).alias("day")).groupBy("user_id").agg(F.collect_set("day").alias("days"))
+    seen = days.select(F.array_min("days").alias("cohort_day"), F.explode("days").alias("day"))
+    counts = seen.groupBy("cohort_day", F.date_diff("day", "cohort_day").alias("day_offset")).agg(F.count(F.lit(1)).alias("users"))
+    # A cohort's largest number is that of its first day, when all of it was there.
+    sized = counts.withColumn("cohort_size", F.max("users").over(Window.partitionBy("cohort_day")))
+    return sized.withColumn("rate", F.col("users") / F.col("cohort_size"))
+
+
+USER_RETENTION_BY_DAY_SQL = """
+WITH d AS (SELECT DISTINCT user_id, make_timestamp(event_ms * 1000)::DATE AS day FROM actions WHERE event_ms IS NOT NULL AND user_id IS NOT NULL),
+c AS (SELECT user_id, min(day) AS cohort_day FROM d GROUP BY user_id),
+z AS (SELECT cohort_day, count(*) AS cohort_size FROM c GROUP BY cohort_day)
+SELECT cohort_day, (day - cohort_day)::INTEGER AS day_offset, count(*) AS users, any_value(cohort_size) AS cohort_size, count(*) / any_value(cohort_size) AS rate
+FROM d JOIN c USING (user_id) JOIN z USING (cohort_day) GROUP BY cohort_day, day
+"""

@@ -5,8 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tributary.functions.strings import string_columns
+from tributary.functions.strings import label, string_columns
+from tributary.functions.times import ms_to_ntz
 from tributary.functions.udfs import average
+from tributary.operators.running import BEFORE, Running, prefix_scan
+from tributary.plans.common import KEY_CHUNK_MS, chunk_width
 from tributary.tables import read_table
 
 
@@ -41,3 +44,30 @@ def udaf_average_age(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 UDAF_AVERAGE_AGE_SQL = "SELECT gender, sum(age)::DOUBLE / count(age) AS avg_age, count(age) AS ages FROM person_updates GROUP BY gender"
+
+
+def category_version_history(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every name a category has had and from when to when it held, from the
+    dimension's rows and its change log. A version ends with the next setting or
+    removal; the scan for it runs back in time and is cut into chunks, so a
+    category that changes all the time is spread over tasks."""
+    rows = read_table(spark, base_dir, "categories").select("category_id", F.col("updated_ms").alias("at"), F.lit(None).cast("bigint").alias("seq"), "name", F.lit(True).alias("sets"))
+    changes = read_table(spark, base_dir, "category_changes").select(
+        "category_id", F.col("change_ms").alias("at"), F.col("change_id").alias("seq"), "name", (label("op") != "delete").alias("sets")
+    )
+    both = rows.unionByName(changes).withColumn("back", -F.col("at"))
+    # At one time the dimension's row, which has no number, comes before the changes.
+    order = [F.col("back"), F.col("seq").isNull(), -F.col("seq")]
+    width = chunk_width(both, ["category_id"], F.col("back"), KEY_CHUNK_MS)
+    ended = prefix_scan(both, ["category_id"], order, [Running("until", "min", F.col("at"))], chunk_by=F.col("back"), chunk_ms=width, frame=BEFORE)
+    versions = ended.where("sets").where(F.col("until").isNull() | (F.col("until") > F.col("at")))
+    return versions.select("category_id", "name", ms_to_ntz(F.col("at")).alias("valid_from"), ms_to_ntz(F.col("until")).alias("valid_to"))
+
+
+CATEGORY_VERSION_HISTORY_SQL = """
+WITH s AS (SELECT category_id, updated_ms AS t, -1 AS seq, name, true AS sets FROM categories
+           UNION ALL SELECT category_id, change_ms, change_id, name, upper(trim(op)) <> 'DELETE' FROM category_changes),
+v AS (SELECT *, lead(t) OVER (PARTITION BY category_id ORDER BY t, seq) AS until FROM s)
+SELECT category_id, name, make_timestamp(t * 1000) AS valid_from, make_timestamp(until * 1000) AS valid_to
+FROM v WHERE sets AND (until IS NULL OR until > t)
+"""

@@ -1,11 +1,12 @@
 """Streaming jobs that deliver to sinks: database tables, a key-value
 hash, topics, files and several writers at once.
 
-Each job runs its stream over everything available (``availableNow``)
-with a checkpoint in a fresh folder under the cluster's checkpoint
-directory, then returns what a reader of the sink sees. A live deployment
-uses the same writer with a processing-time trigger (the ``*_TRIGGER``
-constants) and the same checkpoint, which is what makes restarts resume.
+Each job runs its stream over everything available (``availableNow``),
+then returns what a reader of the sink sees. Its checkpoint and its output
+lie below ``root``: give the same folder again and the job continues where it
+stopped. Without one it starts anew in a fresh folder under the cluster's
+checkpoint directory. A live deployment uses the same writer with a
+processing-time trigger (the ``*_TRIGGER`` constants).
 """
 
 from __future__ import annotations
@@ -14,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tributary.functions.numbers import cents, from_cents
+from tributary.functions.strings import label
 from tributary.functions.times import ts_to_ntz
 from tributary.operators.running import Running, prefix_scan
 from tributary.plans import messages
@@ -21,10 +23,12 @@ from tributary.plans.messages import CSV_TOPIC, JSON_TOPIC, decoded_csv, decoded
 from tributary.plans.words import tokens
 from tributary.session import local_path, scratch_path
 from tributary.sinks import jdbc
+from tributary.sinks.batch_log import BatchLog
 from tributary.sinks.fanout import JsonLinesWriter, fan_out
 from tributary.sinks.topics import LandedTopic, encode_text, read_records_once, topic_records, write_topic_stream
 from tributary.sources import topics as T
 from tributary.streaming.runner import run_available
+from tributary.streaming.standing import add_changes, standing, standing_changes
 from tributary.streaming.state import top_n_by_total_stream
 from tributary.tables import path_exists, read_table, stream_table
 
@@ -44,10 +48,10 @@ def _derby(root: str, table: str) -> jdbc.JdbcTable:
 
 # ---------------------------------------------------------- person records
 
-def person_rows_to_db_append(spark: SparkSession, base_dir: str) -> DataFrame:
+def person_rows_to_db_append(spark: SparkSession, base_dir: str, root: str | None = None) -> DataFrame:
     """Append person records to a table in batches of 100 rows with up to
     five retries per batch; a retried or replayed batch never duplicates rows."""
-    root = scratch_path(spark, "person-append")
+    root = root or scratch_path(spark, "person-append")
     target = _derby(root, "PERSONS")
     stream = _person_stream(spark, base_dir)
     jdbc.create_table(spark, target, stream.schema)
@@ -69,10 +73,10 @@ def person_rows_to_db_upsert(spark: SparkSession, base_dir: str, runs: int = 1)
     return jdbc.read_parallel(spark, target, "id").select("id", "name", "age", "gender")
 
 
-def person_rows_to_db_exactly_once(spark: SparkSession, base_dir: str) -> DataFrame:
+def person_rows_to_db_exactly_once(spark: SparkSession, base_dir: str, root: str | None = None) -> DataFrame:
     """Each batch and its id commit in one transaction; a replayed batch id
     is skipped, so every record is committed exactly once."""
-    root = scratch_path(spark, "person-once")
+    root = root or scratch_path(spark, "person-once")
     target = _derby(root, "PERSONS")
     stream = _person_stream(spark, base_dir)
     jdbc.create_table(spark, target, stream.schema)
@@ -99,10 +103,10 @@ def _kept_json(stream: DataFrame) -> DataFrame:
     return d.where(F.col("valid") & T.keep_behavior(F.col("user_id"), F.col("behavior")))
 
 
-def behavior_json_to_db_upsert(spark: SparkSession, base_dir: str) -> DataFrame:
+def behavior_json_to_db_upsert(spark: SparkSession, base_dir: str, root: str | None = None) -> DataFrame:
     """Decoded, filtered JSON behaviour rows upserted by user_id; the
     message with the greatest (broker time, partition, offset) wins."""
-    root = scratch_path(spark, "behavior-upsert")
+    root = root or scratch_path(spark, "behavior-upsert")
     target = _derby(root, "USER_BEHAVIOR")
     rows = _kept_json(_json_topic_stream(spark, base_dir)).select(
         "user_id", "item_id", "behavior", F.col("timestamp").alias("broker_ts"),
@@ -128,11 +132,11 @@ SELECT user_id, item_id, behavior FROM k WHERE rn = 1
 """
 
 
-def behavior_json_to_db_append(spark: SparkSession, base_dir: str) -> DataFrame:
+def behavior_json_to_db_append(spark: SparkSession, base_dir: str, root: str | None = None) -> DataFrame:
     """Decoded, filtered JSON behaviour rows appended to a keyless table;
     each micro-batch commits with its id, so a source offset lands once
     even across restarts."""
-    root = scratch_path(spark, "behavior-append")
+    root = root or scratch_path(spark, "behavior-append")
     target = _derby(root, "USER_BEHAVIOR")
     rows = _kept_json(_json_topic_stream(spark, base_dir)).select("user_id", "item_id", "behavior")
     jdbc.create_table(spark, target, rows.schema)
@@ -146,10 +150,10 @@ BEHAVIOR_JSON_TO_DB_APPEND_SQL = BEHAVIOR_JSON_TO_DB_UPSERT_SQL.replace(
 ).replace(" WHERE rn = 1", "")
 
 
-def behavior_csv_topic_decode(spark: SparkSession, base_dir: str) -> DataFrame:
+def behavior_csv_topic_decode(spark: SparkSession, base_dir: str, root: str | None = None) -> DataFrame:
     """The CSV topic decoded with its declared schema and broker fields,
     filtered and written to an output table (file sink, exactly-once)."""
-    root = scratch_path(spark, "behavior-csv")
+    root = root or scratch_path(spark, "behavior-csv")
     stream = stream_table(spark, base_dir, "action_messages").where(F.col("topic") == CSV_TOPIC)
     rows = decoded_csv(stream).where(T.keep_behavior(F.col("user_id"), F.col("behavior"))).select(
         "event_ms", "user_id", "item_id", "behavior", "partition", "offset", F.col("timestamp").alias("broker_ts")
@@ -184,11 +188,11 @@ SELECT src_partition, src_offset, value FROM d WHERE coalesce(json_type(js::JSON
 """
 
 
-def topic_relay_exactly_once(spark: SparkSession, base_dir: str) -> DataFrame:
+def topic_relay_exactly_once(spark: SparkSession, base_dir: str, root: str | None = None) -> DataFrame:
     """Copy every record to an output topic with its source id; the
     landed topic's commit log and the id make each source record appear
     exactly once to readers, also after restarts."""
-    root = scratch_path(spark, "topic-relay")
+    root = root or scratch_path(spark, "topic-relay")
     stream = stream_table(spark, base_dir, "action_messages")
     records = topic_records(
         stream, F.col("value"), key=F.col("key"),
@@ -248,13 +252,34 @@ def category_revenue_top3_table(spark: SparkSession, base_dir: str, root: str |
     target = _derby(root, "CATEGORY_TOP3")
     lines = stream_table(spark, base_dir, "order_lines").where(F.col("money").isNotNull()).select("category_id", "item_id", cents(F.col("money")).alias("cents"))
     ranked = top_n_by_total_stream(lines, "category_id", "item_id", "cents", 3)
-    if not path_exists(spark, f"{root}/checkpoint"):
-        jdbc.create_table(spark, target, ranked.schema, primary_key=["category_id", "rank"])
+    jdbc.create_table(spark, target, ranked.schema, primary_key=["category_id", "rank"])
     writer = ranked.writeStream.outputMode("update").foreachBatch(lambda b, _i: jdbc.upsert_batch(b, target, ["category_id", "rank"]))
     run_available(writer, f"{root}/checkpoint")
     return jdbc.read_parallel(spark, target, "category_id").select("category_id", "rank", "item_id", from_cents(F.col("total")).alias("revenue"))
 
 
+def revenue_by_order_status(spark: SparkSession, base_dir: str, root: str | None = None) -> DataFrame:
+    """Orders and money that stand in each order status, with a grand total,
+    updated whenever an order moves on. Give ``root`` to continue after a stop."""
+    root = root or scratch_path(spark, "order-status-revenue")
+    lines = stream_table(spark, base_dir, "order_lines", max_files=1)
+    lines = lines.select(F.col("order_id").alias("thing"), F.col("line_id").alias("part"), F.coalesce(cents(F.col("money")), F.lit(0)).alias("value"))
+    events = stream_table(spark, base_dir, "order_status", max_files=1).where(F.col("status").isNotNull())
+    events = events.select(F.col("order_id").alias("thing"), F.col("status_id").alias("seq"), F.col("status_ms").alias("at"), label("status").alias("status"))
+    log = BatchLog(spark, f"{root}/log")
+    changes = standing_changes(lines, events)
+    run_available(changes.writeStream.outputMode("update").foreachBatch(lambda batch, i: add_changes(batch, i, log)), f"{root}/checkpoint")
+    return standing(log).select("status", "is_total", F.col("things").alias("orders"), from_cents(F.col("value")).alias("revenue"))
+
+
+REVENUE_BY_ORDER_STATUS_SQL = """
+WITH l AS (SELECT order_id, sum(c) AS c FROM (SELECT line_id, any_value(order_id) AS order_id, coalesce(round(any_value(money) * 100)::BIGINT, 0) AS c FROM order_lines GROUP BY line_id) GROUP BY order_id),
+s AS (SELECT order_id, arg_max(lower(trim(status)), (status_ms, status_id)) AS status FROM order_status WHERE status IS NOT NULL GROUP BY order_id)
+SELECT status, false AS is_total, count(*) AS orders, sum(c) / 100.0 AS revenue FROM l LEFT JOIN s USING (order_id) GROUP BY status
+UNION ALL SELECT NULL, true, count(*), sum(c) / 100.0 FROM l HAVING count(*) > 0
+"""
+
+
 # ---------------------------------------------------------- word totals
 
 def _word_totals_stream(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -272,9 +297,9 @@ def upsert_word_totals(lines: DataFrame, target: jdbc.JdbcTable, checkpoint: str
     run_available(writer, checkpoint)
 
 
-def word_totals_to_db_resumable(spark: SparkSession, base_dir: str) -> DataFrame:
+def word_totals_to_db_resumable(spark: SparkSession, base_dir: str, root: str | None = None) -> DataFrame:
     """Word totals from the text stream kept in a database table by word."""
-    root = scratch_path(spark, "word-db")
+    root = root or scratch_path(spark, "word-db")
     target = _derby(root, "WORD_TOTALS")
     upsert_word_totals(stream_table(spark, base_dir, "word_lines"), target, f"{root}/checkpoint")
     return jdbc.read_parallel(spark, target, "word", numeric=False).select("word", "counts")

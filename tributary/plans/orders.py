@@ -511,3 +511,29 @@ WITH s AS (SELECT order_id, arg_max(lower(trim(status)), (status_ms, status_id))
 SELECT s.order_id, s.status, make_timestamp(s.ms * 1000) AS status_at, s.events,
        EXISTS (SELECT 1 FROM order_lines l WHERE l.order_id = s.order_id) AS has_lines FROM s
 """
+
+
+def items_bought_together(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Pairs of items bought in one order, with how often, and how much more
+    often than by chance. Pairs are made within orders only; an item that is in
+    very many orders is counted before the shuffle."""
+    held = read_table(spark, base_dir, "order_lines").select("order_id", "item_id").distinct()
+    per_item = held.groupBy("item_id").agg(F.count(F.lit(1)).alias("n"))
+    orders = held.agg(F.count_distinct("order_id")).scalar()
+    items = held.groupBy("order_id").agg(F.array_sort(F.collect_list("item_id")).alias("items")).where(F.size("items") > 1)
+    first = items.select("items", F.posexplode("items").alias("at", "item_a"))
+    pairs = first.select("item_a", F.explode(F.slice("items", F.col("at") + 2, F.size("items"))).alias("item_b"))
+    both = pairs.groupBy("item_a", "item_b").agg(F.count(F.lit(1)).alias("orders_both"))
+    named = both.join(per_item.select(F.col("item_id").alias("item_a"), F.col("n").alias("orders_a")), "item_a")
+    named = named.join(per_item.select(F.col("item_id").alias("item_b"), F.col("n").alias("orders_b")), "item_b")
+    lift = F.col("orders_both").cast("double") * orders / (F.col("orders_a").cast("double") * F.col("orders_b"))
+    return named.select("item_a", "item_b", "orders_both", "orders_a", "orders_b", lift.alias("lift"))
+
+
+ITEMS_BOUGHT_TOGETHER_SQL = """
+WITH h AS (SELECT DISTINCT order_id, item_id FROM order_lines),
+i AS (SELECT item_id, count(*) AS n FROM h GROUP BY item_id),
+p AS (SELECT a.item_id AS item_a, b.item_id AS item_b, count(*) AS orders_both FROM h a JOIN h b ON a.order_id = b.order_id AND a.item_id < b.item_id GROUP BY ALL)
+SELECT item_a, item_b, orders_both, ia.n AS orders_a, ib.n AS orders_b, orders_both * (SELECT count(DISTINCT order_id) FROM h) / (ia.n * ib.n) AS lift
+FROM p JOIN i ia ON ia.item_id = item_a JOIN i ib ON ib.item_id = item_b
+"""
