@@ -188,6 +188,18 @@ def test_page_text_keeps_what_stands_beside_the_body(spark, page):
     assert page_text.extract_pages(pages).first().text == f"T\nlead\n{LONG.strip()}\nend"
 
 
+@pytest.mark.parametrize("page", [
+    "<head><title>no</title><meta charset=utf-8><article><h1>T</h1><p>text</p></article>",
+    "<title>no</title><article><h1>T</h1><p>text</p></article>",
+    "<body><article><h1>T</h1><button>no<p>text</p></article>",
+    "<body><article><h1>T</h1><button>no<p>text</p><button>no</button></article>",
+    "<body><article><h1>T</h1><button><div>no</div></button><template><template>no</template><p>no</p></template><p>text</p></article>",
+    "<body><article><h1>T</h1><svg><path><p>text</p></article>",
+])
+def test_missing_end_tags_hide_no_text(page):
+    assert [b[1] for b in page_text.page_blocks(page)] == ["T", "text"]
+
+
 def test_wrappers_that_look_like_furniture_are_opened():
     story, comments = f"<h1>T</h1><p>{LONG}</p>", f'<div class="comments"><article>{LONG * 9}</article></div>'
     texts = lambda body: [b[1] for b in page_text.page_blocks(f"<body><p>Tagline</p>{body}<footer>f</footer></body>")]

@@ -25,6 +25,8 @@ from tributary.tables import read_table
 CONTAINERS = set("html body main article section div aside header footer nav form fieldset dialog table tbody tr td th ul ol dl menu blockquote figure details center".split())
 BREAKS = set("p h1 h2 h3 h4 h5 h6 li dt dd pre hr address figcaption summary caption".split())
 UNSEEN = set("head script style noscript template iframe svg canvas object select button textarea title".split())
+# What may stand in a head; anything else ends it, also without its end tag.
+HEAD_PARTS = set("title meta link base basefont style script noscript template".split())
 ASIDE = set("nav aside footer form menu dialog fieldset".split())
 # Words in a class, id or role that mark a container as no part of the article.
 FURNITURE = re.compile(
@@ -39,10 +41,16 @@ Block = tuple[str, str, int, bool]
 class _Blocks(HTMLParser):
     """Collects (path of the container, text, linked characters, whether it is a
     headline) in page order, and for each the open containers that look like furniture,
-    by number and length of path."""
+    by number and length of path.
 
-    def __init__(self):
+    ``unclosed`` gathers hidden tags whose end is missing. Given as ``loose``, such
+    tags end at the next container or paragraph."""
+
+    def __init__(self, loose: frozenset[str] = frozenset()):
         super().__init__(convert_charrefs=True)
+        self.loose = loose
+        self.unclosed: set[str] = set()
+        self.nested = 0
         self.blocks: list[Block] = []
         self.marks: list[tuple[tuple[int, int], ...]] = []
         self.stack: list[tuple[str, str, tuple[tuple[int, int], ...]]] = []
@@ -62,11 +70,17 @@ class _Blocks(HTMLParser):
 
     def handle_starttag(self, tag: str, attrs: list) -> None:
         if self.unseen:
-            if tag != "body":
+            if tag == self.unseen == "button":
+                # Buttons do not nest: the first one was never closed.
+                self.unclosed.add(tag)
+            elif tag == self.unseen:
+                self.nested += 1
+            ended = tag not in HEAD_PARTS if self.unseen == "head" else self.unseen in self.loose and tag in CONTAINERS | BREAKS
+            if tag != "body" and not ended:
                 return
             self.unseen = ""
         if tag in UNSEEN:
-            self.unseen = tag
+            self.unseen, self.nested = tag, 0
         elif tag in CONTAINERS:
             self.flush()
             named = {k: v or "" for k, v in attrs if k in ("class", "id", "role")}
@@ -90,7 +104,9 @@ class _Blocks(HTMLParser):
 
     def handle_endtag(self, tag: str) -> None:
         if self.unseen:
-            if tag == self.unseen:
+            if tag == self.unseen and self.nested:
+                self.nested -= 1
+            elif tag == self.unseen:
                 self.unseen = ""
         elif tag in CONTAINERS:
             if any(t == tag for t, _, _ in self.stack):
@@ -130,15 +146,21 @@ def _wraps_story(inside: list[Block], outside: list[Block]) -> bool:
     return text > 10 * rest or any(_ARTICLE.match(b[0]) for b in inside)
 
 
+def _parsed(html: str, loose: frozenset[str] = frozenset()) -> _Blocks:
+    parser = _Blocks(loose)
+    parser.feed(html)
+    parser.close()
+    parser.flush()
+    unclosed = parser.unclosed | ({parser.unseen} if parser.unseen else set())
+    return parser if unclosed <= loose | {"head"} else _parsed(html, loose | unclosed)
+
+
 def page_blocks(html: str) -> list[Block]:
     """The page's blocks outside furniture.
 
     Names alone do not make furniture: a form or a "sidebar-wrap" around the
     story is opened, and what looks like furniture inside it is judged anew."""
-    parser = _Blocks()
-    parser.feed(html)
-    parser.close()
-    parser.flush()
+    parser = _parsed(html)
     opened: set[tuple[int, int]] = set()
     while True:
         seen, hidden = [], defaultdict(list)
