@@ -30,7 +30,7 @@ STEM_LENGTHS = (4, 5)
 FOLDS = 5
 _LETTERS = bytes(c if 97 <= c <= 122 or c >= 128 else 32 for c in bytes(range(256)).lower())
 _MARK_SHARE = 0.01
-_MEMO_WORDS = 1_000_000
+_MEMO_WORDS = 200_000
 _NO_ODDS = -20.0
 
 
