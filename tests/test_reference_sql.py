@@ -11,7 +11,7 @@ import pytest
 
 from oracle import diff, duckdb_rows
 
-MODULES = ["actions", "orders", "ads_games", "categories", "messages", "words", "delivery", "event_table"]
+MODULES = ["actions", "orders", "ads_games", "categories", "messages", "words", "delivery", "event_table", "reporting"]
 
 
 def _jobs():
