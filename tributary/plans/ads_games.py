@@ -9,11 +9,13 @@ from tributary.functions.numbers import cents, from_cents, math_columns
 from tributary.functions.strings import label
 from tributary.functions.times import ms_to_ntz, time_columns, utc_day
 from tributary.operators.joins import last_event_join
+from tributary.operators.rounds import until_done
 from tributary.operators.running import BEFORE, Running, prefix_scan, with_chunks
 from tributary.operators.windows import count_windows
 from tributary.plans.common import GLOBAL_CHUNK_MS, KEY_CHUNK_MS, chunk_width
 from tributary.tables import read_table
 
+DAY_MS = 86_400_000
 
 def _ads(spark: SparkSession, base_dir: str) -> DataFrame:
     return read_table(spark, base_dir, "ad_events")
@@ -278,3 +280,32 @@ WITH u AS (SELECT game_id, user_id, sum(gold)::BIGINT AS total_gold, count(*) AS
 r AS (SELECT *, row_number() OVER (PARTITION BY game_id ORDER BY total_gold DESC, user_id) AS rank FROM u)
 SELECT game_id, rank::INTEGER AS rank, user_id, total_gold, events FROM r WHERE rank <= 3
 """
+
+
+# ------------------------------------------------------- billable events
+
+def _bill_first(rows: DataFrame) -> DataFrame:
+    """The first row of every group is billable; those of the 24 hours after it are left out."""
+    first = rows.groupBy("who").agg(F.min("event_ms").alias("first_ms"))
+    since = F.col("event_ms") - F.col("first_ms")
+    return rows.join(first, "who").where((since == 0) | (since >= DAY_MS)).withColumn("done", since == 0)
+
+
+def billable_ad_events(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Events per ad and day, and how many of them to bill: a user's views and clicks
+    of an ad count at most once in 24 hours, reckoned from the last one billed."""
+    rows = read_table(spark, base_dir, "ad_events").select("ad_id", label("event").alias("event"), "user_id", "event_ms").dropna(subset=["event", "user_id", "event_ms"])
+    # As a struct, a missing ad equals itself.
+    distinct = rows.select(F.struct("ad_id", "event", "user_id").alias("who"), "event_ms").distinct()
+    billable = until_done(distinct, _bill_first).select("who.ad_id", "who.event", "event_ms", F.lit(0).alias("n"), F.lit(1).alias("billable"))
+    both = rows.select("ad_id", "event", "event_ms", F.lit(1).alias("n"), F.lit(0).alias("billable")).unionByName(billable)
+    return both.groupBy("ad_id", "event", utc_day(F.col("event_ms")).alias("day")).agg(F.sum("n").alias("events"), F.sum("billable").alias("billable"))
+
+
+BILLABLE_AD_EVENTS_SQL = """
+WITH RECURSIVE e AS (SELECT coalesce(ad_id, '-') AS ad, lower(trim(event)) AS event, user_id, event_ms FROM ad_events WHERE event IS NOT NULL AND user_id IS NOT NULL AND event_ms IS NOT NULL),
+b AS (SELECT ad, event, user_id, min(event_ms) AS ms FROM e GROUP BY ad, event, user_id
+      UNION ALL SELECT ad, event, user_id, min(event_ms) FROM b JOIN e USING (ad, event, user_id) WHERE event_ms >= ms + 86400000 GROUP BY ad, event, user_id)
+SELECT nullif(ad, '-') AS ad_id, event, make_timestamp(ms * 1000)::DATE AS day, sum(n)::BIGINT AS events, sum(billed)::BIGINT AS billable
+FROM (SELECT ad, event, event_ms AS ms, 1 AS n, 0 AS billed FROM e UNION ALL SELECT ad, event, ms, 0, 1 FROM b) GROUP BY ad, event, day
+"""
