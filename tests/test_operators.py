@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tributary.functions.addresses import ip_to_long
 from tributary.functions.strings import split_keep_inner
+from tributary.functions.udfs import register_ip_location
 from tributary.operators.joins import asof_changelog_join, last_event_join, range_lookup
 from tributary.operators.running import BEFORE, BEFORE_PEERS, Running, prefix_scan, recent_within, running_list
 from tributary.operators.windows import count_windows, session_agg, with_cumulate_windows
@@ -215,3 +216,15 @@ def test_last_event_of_a_busy_key_is_carried_over_chunks(spark):
     assert found.columns == ["user", "t", "id", "ad"]
     expected = {**{i: None if i < 2 else "a" if i == 2 else "c" for i in range(5_000)}, -1: None, -2: None}
     assert {r.id: r.ad for r in found.collect()} == expected
+
+
+def test_rules_of_a_folder_are_shipped_file_by_file(spark, tmp_path):
+    # Made-up ranges; a cluster refuses local folders.
+    for name, lines in {"part-a.txt": ["a|b|10|19|x|y|North"], "part-b.txt": ["a|b|20|29|x|y|South", "short|line"], "_SUCCESS": ["a|b|30|39|x|y|Nowhere"]}.items():
+        (tmp_path / name).write_text("\n".join(lines) + "\n", encoding="utf-8")
+    register_ip_location(spark, str(tmp_path), "made_up_location")
+    shipped = {path.rsplit("/", 1)[-1] for path in spark.sparkContext.listFiles}
+    assert {"part-a.txt", "part-b.txt"} <= shipped
+    assert tmp_path.name not in shipped
+    found = spark.sql("SELECT ip, made_up_location(ip) AS at FROM VALUES ('0.0.0.12'), ('0.0.0.29'), ('0.0.0.30'), (NULL) AS t(ip)").collect()
+    assert {r.ip: r["at"] for r in found} == {"0.0.0.12": "North", "0.0.0.29": "South", "0.0.0.30": None, None: None}

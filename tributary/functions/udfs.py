@@ -55,16 +55,13 @@ def average(col: Column) -> Column:
     return F.sum(col).cast("double") / F.count(col)
 
 
-def _load_ranges(folder: str):
+def _load_ranges(files: list[str]):
     import numpy as np
 
     from tributary.sources.rules import FIRST_NUMBER_FIELD, LAST_NUMBER_FIELD, PROVINCE_FIELD
 
     los, his, names = [], [], []
-    files = [os.path.join(folder, f) for f in sorted(os.listdir(folder))] if os.path.isdir(folder) else [folder]
     for path in files:
-        if os.path.basename(path).startswith((".", "_")):
-            continue
         with open(path, encoding="utf-8") as fh:
             for line in fh:
                 f = line.rstrip("\n").split("|")
@@ -101,20 +98,24 @@ def register_ip_location(spark: SparkSession, rules_path: str, name: str = "ip_l
     """Ship the rules file to every task and register ``name(ip)`` giving
     the province of the inclusive range holding the address, NULL on a miss
     or a malformed address. The file is parsed once per task; lookups are a
-    vectorised binary search over each Arrow batch."""
+    vectorised binary search over each Arrow batch. ``rules_path`` may also be
+    a folder: its files are shipped one by one, as a cluster takes no local folders."""
     from tributary.session import ship_package
+    from tributary.tables import data_files
 
     ship_package(spark)
     import numpy as np
 
-    spark.sparkContext.addFile(rules_path, recursive=os.path.isdir(rules_path))
-    file_name = os.path.basename(rules_path.rstrip("/"))
+    files = data_files(spark, rules_path)
+    for file in files:
+        spark.sparkContext.addFile(file)
+    file_names = [os.path.basename(file) for file in files]
 
     @F.pandas_udf("string")
     def ip_location(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         from pyspark import SparkFiles
 
-        lo, hi, names = _load_ranges(SparkFiles.get(file_name))
+        lo, hi, names = _load_ranges([SparkFiles.get(name) for name in file_names])
         for ips in batches:
             nums = _ip_numbers(ips)
             pos = np.searchsorted(lo, nums, side="right") - 1
