@@ -30,11 +30,12 @@ from tributary.sources import topics as T
 from tributary.streaming.runner import run_available
 from tributary.streaming.standing import add_changes, standing, standing_changes
 from tributary.streaming.state import top_n_by_total_stream
-from tributary.tables import path_exists, read_table, stream_table
+from tributary.tables import files_per_portion, path_exists, read_table, stream_table
 
 APPEND_TRIGGER = "1 second"  # flush at least every second (and every 100 rows)
 TAIL_TRIGGER = "500 milliseconds"  # poll tailed files for growth
 WATCH_TRIGGER = "1 second"  # poll a watched folder for new files
+STANDING_PORTIONS = 4  # what has landed before a run is read in so many batches at most
 DB_TOTALS_TRIGGER = "60 seconds"  # checkpoint interval of the database totals job
 
 
@@ -262,10 +263,9 @@ def revenue_by_order_status(spark: SparkSession, base_dir: str, root: str | None
     """Orders and money that stand in each order status, with a grand total,
     updated whenever an order moves on. Give ``root`` to continue after a stop."""
     root = root or scratch_path(spark, "order-status-revenue")
-    lines = stream_table(spark, base_dir, "order_lines", max_files=1)
+    lines, events = (stream_table(spark, base_dir, name, files_per_portion(spark, base_dir, name, STANDING_PORTIONS)) for name in ("order_lines", "order_status"))
     lines = lines.select(F.col("order_id").alias("thing"), F.col("line_id").alias("part"), F.coalesce(cents(F.col("money")), F.lit(0)).alias("value"))
-    events = stream_table(spark, base_dir, "order_status", max_files=1).where(F.col("status").isNotNull())
-    events = events.select(F.col("order_id").alias("thing"), F.col("status_id").alias("seq"), F.col("status_ms").alias("at"), label("status").alias("status"))
+    events = events.where(F.col("status").isNotNull()).select(F.col("order_id").alias("thing"), F.col("status_id").alias("seq"), F.col("status_ms").alias("at"), label("status").alias("status"))
     log = BatchLog(spark, f"{root}/log")
     changes = standing_changes(lines, events)
     run_available(changes.writeStream.outputMode("update").foreachBatch(lambda batch, i: add_changes(batch, i, log)), f"{root}/checkpoint")

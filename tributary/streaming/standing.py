@@ -9,8 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 
-import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.stateful_processor import StatefulProcessor, StatefulProcessorHandle
 
@@ -22,38 +21,33 @@ _CHANGES = "status string, things long, value long"
 
 
 class Standing(StatefulProcessor):
-    """Emits (status, things, value) changes: minus for the status left, plus for the one reached."""
+    """Emits (status, things, value) changes: minus for the status left, plus for the one reached.
+
+    All that is known of a thing is one value, read and written once a batch,
+    as each call to the state store takes longer than the work between them."""
 
     def init(self, handle: StatefulProcessorHandle) -> None:
-        self.status = handle.getValueState("status", "at long, seq long, status string")
-        self.parts = handle.getMapState("parts", "part long", "known boolean")
-        self.value = handle.getValueState("value", "value long")
-
-    def handleInputRows(self, key, rows, timerValues) -> Iterator[pd.DataFrame]:
-        before = self._standing()
-        latest = tuple(self.status.get()) if self.status.exists() else None
-        value = int(self.value.get()[0]) if self.value.exists() else None
-        for pdf in rows:
-            for row in pdf.itertuples(index=False):
-                if not row.is_part:
-                    latest = max(latest or (int(row.at), int(row.seq), row.status), (int(row.at), int(row.seq), row.status))
-                elif not self.parts.containsKey((int(row.seq),)):
-                    self.parts.updateValue((int(row.seq),), (True,))
-                    value = (value or 0) + int(row.at)
-        if latest is not None:
-            self.status.update(latest)
-        if value is not None:
-            self.value.update((value,))
-        after = self._standing()
+        self.known = handle.getValueState("known", "at long, seq long, status string, parts array<long>, value long")
+
+    def handleInputRows(self, key, rows, timerValues) -> Iterator[Row]:
+        at, seq, status, parts, value = self.known.get() or (None, None, None, [], 0)
+        latest = None if at is None else (at, seq, status)
+        before, parts = (status, value) if parts else None, set(parts)
+        for row in rows:
+            if not row.is_part:
+                event = (row.at, row.seq, row.status)
+                latest = event if latest is None else max(latest, event)
+            elif row.seq not in parts:
+                parts.add(row.seq)
+                value += row.at
+        at, seq, status = latest or (None, None, None)
+        self.known.update((at, seq, status, sorted(parts), value))
+        # Nothing stands anywhere before its first part has come.
+        after = (status, value) if parts else None
         if before != after:
-            changes = ([(before[0], -1, -before[1])] if before else []) + ([(after[0], 1, after[1])] if after else [])
-            yield pd.DataFrame(changes, columns=["status", "things", "value"]).astype({"status": object, "things": "int64", "value": "int64"})
-
-    def _standing(self) -> tuple[str | None, int] | None:
-        """Status and value; nothing before the first part has come."""
-        if not self.value.exists():
-            return None
-        return (self.status.get()[2] if self.status.exists() else None), int(self.value.get()[0])
+            for standing, sign in ((before, -1), (after, 1)):
+                if standing:
+                    yield Row(status=standing[0], things=sign, value=sign * standing[1])
 
     def close(self) -> None:
         return None
@@ -68,7 +62,7 @@ def standing_changes(parts: DataFrame, statuses: DataFrame) -> DataFrame:
     both = parts.select("thing", F.lit(True).alias("is_part"), F.col("part").alias("seq"), F.col("value").alias("at"), F.lit(None).cast("string").alias("status")).unionByName(
         statuses.select("thing", F.lit(False).alias("is_part"), "seq", "at", "status")
     )
-    return both.groupBy("thing").transformWithStateInPandas(Standing(), _CHANGES, "Update", "None")
+    return both.groupBy("thing").transformWithState(Standing(), _CHANGES, "Update", "None")
 
 
 def add_changes(batch: DataFrame, batch_id: int, log: BatchLog) -> None:
