@@ -8,8 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 
-import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.stateful_processor import StatefulProcessor, StatefulProcessorHandle
 
@@ -30,42 +29,38 @@ class UnpaidOrders(StatefulProcessor):
 
     def init(self, handle: StatefulProcessorHandle) -> None:
         self.handle = handle
-        self.placed = handle.getValueState("placed", "at long")
-        self.settled = handle.getValueState("settled", "at long")
-        self.judged = handle.getValueState("judged", "yes boolean")
-        self.lines = handle.getMapState("lines", "line long", "at long, value long")
+        # One value, read and written once a batch: calls to the state store take most of the time.
+        self.known = handle.getValueState("known", "placed long, settled long, judged boolean, lines array<struct<line: long, at: long, value: long>>")
 
-    def handleInputRows(self, key, rows, timerValues) -> Iterator[pd.DataFrame]:
-        if int(key[0]) == _NO_ORDER or self.judged.exists():
+    def handleInputRows(self, key, rows, timerValues) -> Iterator[Row]:
+        if key[0] == _NO_ORDER:
             return
-        before = int(self.placed.get()[0]) if self.placed.exists() else None
-        placed, settled = before, int(self.settled.get()[0]) if self.settled.exists() else None
-        for pdf in rows:
-            for row in pdf.itertuples(index=False):
-                at = int(row.at)
-                if row.settles:
-                    settled = at if settled is None else min(settled, at)
-                elif row.is_line:
-                    placed = at if placed is None else min(placed, at)
-                    self.lines.updateValue((int(row.line),), (at, int(row.value)))
-        if settled is not None:
-            self.settled.update((settled,))
+        before, settled, judged, lines = self.known.get() or (None, None, False, [])
+        if judged:
+            return
+        placed, found = before, {line: (at, value) for line, at, value in lines}
+        for row in rows:
+            if row.settles:
+                settled = row.at if settled is None else min(settled, row.at)
+            elif row.is_line:
+                placed = row.at if placed is None else min(placed, row.at)
+                found[row.line] = (row.at, row.value)
+        if placed is None and settled is None:
+            return
+        self.known.update((placed, settled, False, [(line, *rest) for line, rest in found.items()]))
         if placed != before:
             if before is not None:
                 self.handle.deleteTimer(before + self.wait_ms)
-            self.placed.update((placed,))
             self.handle.registerTimer(placed + self.wait_ms)
         yield from ()
 
-    def handleExpiredTimer(self, key, timerValues, expiredTimerInfo) -> Iterator[pd.DataFrame]:
-        placed = int(self.placed.get()[0])
+    def handleExpiredTimer(self, key, timerValues, expiredTimerInfo) -> Iterator[Row]:
+        placed, settled, _, lines = self.known.get()
         due = placed + self.wait_ms
-        if not self.settled.exists() or int(self.settled.get()[0]) > due:
-            values = [int(value) for at, value in (v for _, v in self.lines.iterator()) if int(at) <= due]
-            yield pd.DataFrame([(key[0], placed, due, len(values), sum(values))], columns=["order_id", "placed_ms", "due_ms", "lines", "value"])
-        self.lines.clear()
-        self.settled.clear()
-        self.judged.update((True,))
+        self.known.update((None, None, True, []))
+        if settled is None or settled > due:
+            values = [value for _, at, value in lines if at <= due]
+            yield Row(order_id=key[0], placed_ms=placed, due_ms=due, lines=len(values), value=sum(values))
 
     def close(self) -> None:
         return None
@@ -84,4 +79,4 @@ def unpaid_orders(lines: DataFrame, settling: DataFrame, wait_ms: int = 900_000)
     nothing = F.lit(0).cast("long")
     events = timed(settling).select(order, "settles", F.lit(False).alias("is_line"), nothing.alias("line"), "at", nothing.alias("value"), "ts")
     both = timed(lines).select(order, F.lit(False).alias("settles"), F.lit(True).alias("is_line"), "line", "at", "value", "ts").unionByName(events)
-    return both.groupBy("order_id").transformWithStateInPandas(UnpaidOrders(wait_ms), _ALERTS, "Append", "EventTime")
+    return both.groupBy("order_id").transformWithState(UnpaidOrders(wait_ms), _ALERTS, "Append", "EventTime")
