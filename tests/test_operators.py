@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tributary.functions.addresses import ip_to_long
 from tributary.functions.strings import split_keep_inner
 from tributary.functions.udfs import register_ip_location
+from tributary.operators import running
 from tributary.operators.joins import asof_changelog_join, last_event_join, range_lookup
 from tributary.operators.running import BEFORE, BEFORE_PEERS, Running, prefix_scan, recent_within, running_list
 from tributary.operators.windows import count_windows, session_agg, with_cumulate_windows
@@ -228,3 +229,18 @@ def test_rules_of_a_folder_are_shipped_file_by_file(spark, tmp_path):
     assert tmp_path.name not in shipped
     found = spark.sql("SELECT ip, made_up_location(ip) AS at FROM VALUES ('0.0.0.12'), ('0.0.0.29'), ('0.0.0.30'), (NULL) AS t(ip)").collect()
     assert {r.ip: r["at"] for r in found} == {"0.0.0.12": "North", "0.0.0.29": "South", "0.0.0.30": None, None: None}
+
+
+def test_whole_lists_of_a_hot_key_are_made_by_many_tasks(spark, monkeypatch):
+    monkeypatch.setattr(running, "LIST_BLOCK", 4)
+    monkeypatch.setattr(running, "LISTED_PER_TASK", 50)
+    values = [None if i % 7 == 3 else f"v{i}" for i in range(40)]
+    rows = [("hot", i, v) for i, v in enumerate(values)] + [(None, 5, "x"), (None, 6, "y"), ("one", 1, None)]
+    df = spark.createDataFrame(rows, "k string, t long, v string")
+    out = running_list(df, ["k"], [F.col("t")], F.col("v"), "all").withColumn("task", F.spark_partition_id())
+    found = out.collect()
+    assert {(r.k, r.t): r["all"] for r in found} == {
+        (k, t): [v for other, at, v in rows if other == k and at <= t and v is not None] for k, t, _ in rows
+    }
+    assert len(found) == len(rows)
+    assert len({r.task for r in found if r.k == "hot"}) > 3
