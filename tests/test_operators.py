@@ -13,6 +13,7 @@ from tributary.operators.joins import asof_changelog_join, last_event_join, rang
 from tributary.operators.running import BEFORE, BEFORE_PEERS, Running, prefix_scan, recent_within, running_list
 from tributary.operators.windows import count_windows, session_agg, with_cumulate_windows
 from tributary.plans import messages
+from tributary.tables import files_per_portion
 
 # made-up sales (province, city, amount): two provinces that take turns, with a refund and a tie
 SALES = [("North", "Alba", 40), ("South", "Dune", 15), ("North", "Brin", -5), ("North", "Alba", 70), ("South", "Eyre", 15), ("North", "Cove", 70), ("South", "Dune", 2)]
@@ -244,3 +245,10 @@ def test_whole_lists_of_a_hot_key_are_made_by_many_tasks(spark, monkeypatch):
     }
     assert len(found) == len(rows)
     assert len({r.task for r in found if r.k == "hot"}) > 3
+
+
+def test_landed_files_are_read_in_few_portions(spark, tmp_path):
+    spark.range(0, 9, 1, 9).write.parquet(f"{tmp_path}/many.parquet")
+    spark.range(0, 1, 1, 1).write.parquet(f"{tmp_path}/one.parquet")
+    assert files_per_portion(spark, str(tmp_path), "many", 4) == 3
+    assert files_per_portion(spark, str(tmp_path), "one", 4) == 1
