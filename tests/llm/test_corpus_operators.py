@@ -307,6 +307,20 @@ def test_token_ids_equal_the_tokenizer(docs, texts):
     assert Counter((r.doc_id, r.start, r.ids_crc32) for r in packing.document_pieces(docs, path).collect()) == expected
 
 
+def test_plain_words_need_the_model_alone():
+    from tokenizers import Tokenizer
+
+    from tributary.llm.tokens import WordIds
+
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), encoding="utf-8") as file:
+        definition = file.read()
+    text = "Élan naïve STRASSE straße ÿ ªº µ thoughtfully zzxqj"
+    expected = np.array(Tokenizer.from_str(definition).encode(text, add_special_tokens=False).ids, "<u4").tobytes()
+    ids = WordIds(definition)
+    ids.tokenizer = None
+    assert ids.of(text) == expected
+
+
 def test_empty_tables(spark, docs):
     none, items = docs.limit(0), spark.createDataFrame([], "item_id long, text string")
     assert exact_dedup.exact_duplicates(none).count() == simhash.near_duplicates(none).count() == repeats.remove_repeats(none).count() == 0

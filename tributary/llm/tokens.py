@@ -3,14 +3,26 @@
 from __future__ import annotations
 
 import hashlib
+import struct
 
-import numpy as np
 from tokenizers import Tokenizer
 
 # Words in each of the memo's two generations.
 _MEMO_WORDS = 250_000
 
 
+class _Spelling(dict):
+    """Letter -> how the tokenizer's model has it, for ``str.translate``."""
+
+    def __init__(self, tokenizer: Tokenizer):
+        super().__init__()
+        self.split = tokenizer.pre_tokenizer.pre_tokenize_str
+
+    def __missing__(self, code: int) -> str:
+        found = self[code] = self.split(chr(code))[0][0]
+        return found
+
+
 class WordIds(dict):
     """Word -> its token ids as little-endian unsigned 32-bit numbers.
 
@@ -22,6 +34,7 @@ class WordIds(dict):
     def __init__(self, definition: str):
         super().__init__({"": b""})
         self.tokenizer = Tokenizer.from_str(definition)
+        self.model, self.spelling = self.tokenizer.model, _Spelling(self.tokenizer)
         self.older: dict[str, bytes] = {}
 
     def __missing__(self, word: str) -> bytes:
@@ -32,7 +45,10 @@ class WordIds(dict):
         if core != word and core.isalpha():
             found = self[core] + self[word[len(core):]]
         else:
-            found = np.array(self.tokenizer.encode(word, add_special_tokens=False).ids, dtype="<u4").tobytes()
+            # Letters alone are one piece, which the model takes without the steps before it.
+            letters = word.isalpha() and (word.isascii() or _latin(word))
+            ids = [t.id for t in self.model.tokenize(word.lower().translate(self.spelling))] if letters else self.tokenizer.encode(word, add_special_tokens=False).ids
+            found = struct.pack(f"<{len(ids)}I", *ids)
         self[word] = found
         return found
 
