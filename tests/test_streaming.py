@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import random
 import tempfile
 
 from pyspark.sql import functions as F
@@ -38,6 +39,25 @@ def test_hot_items_rank_on_close_matches_batch(spark):
     assert got.count() > 0 and os.path.isdir(f"{root}/ck")
 
 
+def test_hot_items_count_late_rows_and_hold_no_state_in_tasks(spark):
+    root = tempfile.mkdtemp(prefix="tributary-hot-late-")
+    schema = "event_ms long, category_id long, action string, item_id long"
+    rng = random.Random(3)
+    # Made-up actions, up to 20 s late; some have no category or no time.
+    rows = [(DAY + i * 150 - rng.randrange(20_000), rng.choice([1, 2, None]), "view", rng.randrange(6)) for i in range(400)] + [(None, 1, "view", 1)]
+    portions = [rows[:150], rows[150:300], rows[300:], [(2 * DAY, 9, "view", 99)]]
+    for i, part in enumerate(portions):
+        spark.createDataFrame(part, schema).coalesce(1).write.parquet(f"{root}/in/{i}")
+        # Each run continues where the one before stopped.
+        hot_items_on_close(spark.readStream.schema(schema).parquet(f"{root}/in/*"), f"{root}/out", f"{root}/ck", delay_ms=20_000)
+
+    counts = window_agg(spark.createDataFrame(rows[:-1], schema), ["category_id", "action", "item_id"], F.col("event_ms"), 10_000, [F.count(F.lit(1)).alias("n")], slide_ms=2_000)
+    want = top_n(counts, ["window_start", "category_id", "action"], [F.col("n").desc(), F.col("item_id").asc()], 3)
+    found = spark.read.parquet(f"{root}/out").select(*want.columns)
+    assert sorted(map(str, found.collect())) == sorted(map(str, want.collect()))
+    assert not os.path.exists(f"{root}/ck/state")
+
+
 def _file_stream(spark, root, schema, batches):
     for i, rows in enumerate(batches):
         spark.createDataFrame(rows, schema).coalesce(1).write.parquet(f"{root}/in/{i}")
