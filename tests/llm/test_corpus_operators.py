@@ -219,7 +219,7 @@ def test_scores_count_words(docs, texts):
     assert sorted((str(r.doc_id), r.n_known) for r in rows) == expected and all(r.score < 0 for r in rows)
 
 
-def test_rare_contexts_stay_in_a_large_corpus(spark):
+def test_rare_contexts_stay_in_a_large_corpus(spark, monkeypatch):
     rng = random.Random(4)
     rows = [(i, " ".join("".join(rng.choices("qzxé", (9, 3, 2, 1), k=rng.randint(1, 9))) for _ in range(6))) for i in range(40)]
     rows += [(50, "ka " * 600_000), (51, "w" * 3000)]
@@ -250,10 +250,33 @@ def test_rare_contexts_stay_in_a_large_corpus(spark):
         spelled = sum(np.log10(chance(marked[max(0, i - suffix_tree.DEPTH) : i], marked[i])) for i in range(1, len(marked)))
         return (np.log10(words[word] + pull * 10**spelled) if word in words else np.log10(pull) + spelled) - np.log10(tokens + pull)
 
-    end = np.log10((ends + pull * chance(b"\n", 10)) / (tokens + pull))
+    own = {w: score(w) for _, t in rows for w in t.encode().split()}
+    own[b""] = np.log10((ends + pull * chance(b"\n", 10)) / (tokens + pull))
+    steps = {i: Counter(zip([b"", *t.encode().split()], [*t.encode().split(), b""])) for i, t in rows}
+    after = {}
+    for (before, word), n in sum((steps[i] for i, _ in rows if i not in out), Counter()).items():
+        after.setdefault(before, Counter())[word] += n
+
+    def change(before, word):
+        seen = after.get(before, Counter())
+        ratio = lambda w: np.log10((max(seen[w] - 1, 0) / 10 ** own[w] if seen[w] > 1 else 0) + len(seen)) - np.log10(sum(seen.values()))
+        gain = 2 * np.log(10) * sum(n * ratio(w) for w, n in seen.items()) if seen else 0
+        return ratio(word) if gain > suffix_tree.DIVERGENCE * sum(n > 1 for n in seen.values()) and max(seen.values()) > 1 else 0
+
+    monkeypatch.setattr(suffix_tree, "PAIR_SHARE", 5e-6)  # of the pairs met again some are common, some not
     found = {r.doc_id: r.score for r in suffix_tree.score_texts(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
-    for i, text in rows:
-        assert found[i] == pytest.approx(sum(n * score(w) for w, n in Counter(text.encode().split()).items()) + end)
+    for i, _ in rows:
+        assert found[i] == pytest.approx(sum(n * (own[w] + change(c, w)) for (c, w), n in steps[i].items()))
+
+
+def test_scores_depend_on_the_order_of_words(spark):
+    kept = [i for i in range(60) if zlib.crc32(str(i).encode()) % 5 != 1][:30]
+    new = [i for i in range(60) if i not in kept and zlib.crc32(str(i).encode()) % 5 == 1][:2]
+    rows = [(i, "one two three four five six") for i in kept] + list(zip(new, ["one two three four five six", "six three one five two four"]))
+    found = {r.doc_id: r for r in suffix_tree.score_texts(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    learned, mixed = (found[i] for i in new)
+    assert learned.base_score == pytest.approx(7 * np.log10(30.5 / (210 + 0.5 * 8))) == mixed.base_score
+    assert learned.score > learned.base_score > mixed.score
 
 
 def test_chain_finds_held_out_toxic_texts(spark):

@@ -1,16 +1,16 @@
 """Scoring texts with a probabilistic suffix tree.
 
 The tree spells words byte by byte. Its states are contexts of the last few
-bytes, back to the start of the word. A longer context is kept only if what
-follows it differs from what follows its own suffix, by a likelihood-ratio
-test. Distributions are smoothed with those of the next shorter state, and the
-longest state that matches gives the score. The deepest states are whole words:
-one met in training is predicted by its own count, smoothed with its spelling,
-and any other by its spelling alone.
-
-The tree grows with the corpus, so no task ever holds it. It is a written
-table, built from the shortest contexts to the longest, and every distinct word
-is scored once by a join with it.
+bytes, then whole words, then words after the word before them. A longer context
+is kept only if what follows it differs from what follows its own suffix, by a
+likelihood-ratio test. Distributions are smoothed with those of the next shorter
+state, and the longest state that matches gives the score: a word that training
+has after the same word is predicted by the count of both, smoothed with its own
+count, and that with its spelling; a word never met is predicted by its spelling.
+
+The tree grows with the corpus, so no task ever holds it. It is written tables,
+built from the shortest contexts to the longest. Every distinct word is scored
+once by a join with them, and texts are joined with the pairs of words.
 """
 
 from __future__ import annotations
@@ -20,6 +20,7 @@ from collections import Counter
 from collections.abc import Iterator
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import Window as W
@@ -37,11 +38,19 @@ LEAST_CONTEXT = 2
 # Scores of words with at least this share of all tokens are sent to every task,
 # which are no more than its reciprocal; texts are joined with those of the others.
 WORD_SHARE = 2e-6
+# The same for pairs of words.
+PAIR_SHARE = 2e-7
 # Twice the log-likelihood gained must exceed so much for each following byte.
 DIVERGENCE = 4.0
 FOLDS, HELD_OUT = 5, 1
 START, END = b"\n", b" "
 _FLUSH_WORDS = 400_000
+_FLUSH_PAIRS = 2_000_000
+# Pairs are marked in a table of 2 ** (6 + 21) bits, built in 2 ** 6 parts.
+_PART_BITS, _PLACE_BITS = 6, 21
+_SPACES = np.isin(np.arange(256), list(b" \t\n\v\f\r"))
+_BYTE_VALUES = pd.util.hash_array(np.arange(256))
+_STEP = 0x9E3779B97F4A7C15
 _BATCH_TEXTS = 500
 
 
@@ -166,6 +175,123 @@ def spell_words(words: DataFrame, levels: list[DataFrame]) -> DataFrame:
     return found.groupBy("number").agg(F.sum(F.log10("chance")).alias("spelled"))
 
 
+def _hashes(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+    """64-bit hashes of the texts' words, with a 0 for the end of each text, and
+    each text's number of these. A hash is a polynomial of the word's bytes."""
+    data = np.frombuffer(b" " + b" ".join(texts).lower() + b" ", dtype=np.uint8)
+    edges = np.flatnonzero(np.diff(_SPACES[data], prepend=True))
+    starts, ends = edges[::2], edges[1::2]
+    sums = np.cumsum(_BYTE_VALUES[data] * np.cumprod(np.full(len(data), _STEP, dtype=np.uint64)))
+    back = np.cumprod(np.full(len(data), pow(_STEP, -1, 1 << 64), dtype=np.uint64))
+    words = (sums[ends - 1] - sums[starts - 1]) * back[starts]
+    words ^= words >> np.uint64(32)
+    until = np.searchsorted(starts, np.cumsum([len(t) + 1 for t in texts]))
+    return np.insert(words, until, 0).view(np.int64), np.diff(until, prepend=0) + 1
+
+
+@F.pandas_udf(T.LongType())
+def word_hash(words: pd.Series) -> pd.Series:
+    hashes, sizes = _hashes(words.tolist())
+    return pd.Series(hashes[np.cumsum(sizes) - sizes])
+
+
+def _few_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    return (b.slice(at, _BATCH_TEXTS) for b in batches for at in range(0, b.num_rows, _BATCH_TEXTS))
+
+
+def pair_counts(texts: DataFrame) -> DataFrame:
+    """(context, word, more): how often the column ``text`` has a word after another,
+    both as hashes, beyond the first time. Pairs met once have no row."""
+
+    def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        found: list[tuple[np.ndarray, np.ndarray]] = []
+
+        def table() -> pa.RecordBatch:
+            context, word = map(np.concatenate, zip(*found))
+            _, first, n = np.unique(word ^ context >> 1, return_index=True, return_counts=True)
+            order = np.argsort(context[first])  # equal neighbours take less room in the shuffle
+            return pa.RecordBatch.from_arrays([pa.array(context[first[order]]), pa.array(word[first[order]]), pa.array(n[order])], names=["context", "word", "n"])
+
+        for batch in _few_texts(batches):
+            hashes, _ = _hashes(batch.column(0).to_pylist())
+            found.append((np.append(0, hashes[:-1]), hashes))  # before a text's first word is the end of another
+            if sum(len(words) for _, words in found) > _FLUSH_PAIRS:
+                yield table()
+                found.clear()
+        if found:
+            yield table()
+
+    # Counted in each task already, so that counting again before the shuffle gains nothing.
+    pairs = texts.select(F.col("text").cast("binary")).mapInArrow(counted, "context long, word long, n long").repartition("context", "word")
+    return pairs.groupBy("context", "word").agg((F.sum("n") - 1).alias("more")).where("more > 0")
+
+
+def word_contexts(pairs: DataFrame, words: DataFrame) -> DataFrame:
+    """The states that are a whole word before the next: (context, pair, more, back, extra).
+
+    ``words`` has each word's ``hash``, its count ``n`` and ``own``, its log10
+    probability without context. The first time that a word follows another tells
+    only that others may follow too, so it counts for ``own``. After a state every
+    word's score changes by ``back``, and by ``extra`` too if it followed again."""
+    after = W.partitionBy("context")
+    found = pairs.join(words.select(F.col("hash").alias("word"), F.pow(F.lit(10.0), "own").alias("below")), "word")
+    found = found.join(words.select(F.col("hash").alias("context"), F.col("n").alias("total")), "context")
+    found = found.withColumn("firsts", F.col("total") - F.sum("more").over(after))
+    found = found.withColumns({"back": F.log10(F.col("firsts") / F.col("total")), "extra": F.log10(1 + F.col("more") / (F.col("firsts") * F.col("below")))})
+    found = found.withColumns({"gain": F.sum((F.col("more") + 1) * F.col("extra")).over(after) + F.col("total") * F.col("back"), "followers": F.count("*").over(after)})
+    diverges = 2 * math.log(10) * F.col("gain") > DIVERGENCE * F.col("followers")
+    return found.where(diverges).select("context", F.col("word").bitwiseXOR(F.shiftright("context", 1)).alias("pair"), "more", "back", "extra")
+
+
+def pair_marks(pairs: DataFrame) -> np.ndarray:
+    """A table of bits, of the same size for any corpus, with one set for each ``pair``."""
+
+    def marked(part: pa.Table) -> pa.Table:
+        bits = np.zeros(1 << _PLACE_BITS, dtype=bool)
+        bits[part["place"].to_numpy()] = True
+        return pa.table({"part": part["part"][:1], "bits": pa.array([np.packbits(bits, bitorder="little").tobytes()], pa.binary())})
+
+    part = F.col("pair").bitwiseAND(F.lit((1 << _PART_BITS) - 1)).alias("part")
+    place = F.shiftright("pair", _PART_BITS).bitwiseAND(F.lit((1 << _PLACE_BITS) - 1)).alias("place")
+    marks = np.zeros((1 << _PART_BITS, 1 << _PLACE_BITS - 3), dtype=np.uint8)
+    for row in pairs.select(part, place).groupBy("part").applyInArrow(marked, "part long, bits binary").collect():
+        marks[row.part] = np.frombuffer(row.bits, dtype=np.uint8)
+    return marks
+
+
+def pair_scores(texts: DataFrame, pairs: DataFrame, least: float) -> DataFrame:
+    """(key, extra): what the pairs of words add to the score of all texts with this ``key``.
+
+    Tasks hold the pairs met at least ``least`` times more than once, and marks
+    for the others: only pairs that are marked can be in the table and are joined."""
+    rare = pairs.where(F.col("more") < least).select("pair", "extra")
+    common = pairs.where(F.col("more") >= least).select("pair", "extra").toArrow().sort_by("pair")
+    # The last entry stops searches that find nothing.
+    known, extras = np.append(common["pair"].to_numpy(), np.iinfo(np.int64).max), np.append(common["extra"].to_numpy(), 0.0)
+    shared = texts.sparkSession.sparkContext.broadcast((known, extras, pair_marks(rare)))
+
+    def looked_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        known, extras, marks = shared.value
+        for batch in _few_texts(batches):
+            if not batch.num_rows:
+                continue
+            hashes, sizes = _hashes(batch.column(1).to_pylist())
+            pair = hashes ^ np.append(0, hashes[:-1]) >> 1
+            at = np.searchsorted(known, pair)
+            found = known[at] == pair
+            sums = np.add.reduceat(np.where(found, extras[at], 0.0), np.cumsum(sizes) - sizes)
+            place = pair >> _PART_BITS & (1 << _PLACE_BITS) - 1
+            marked = marks[pair & (1 << _PART_BITS) - 1, place >> 3] >> (place & 7).astype(np.uint8) & 1
+            unsettled = np.flatnonzero(~found & (marked == 1))
+            keys = batch.column(0).to_numpy()
+            # A text's own row has its key for a pair, which spreads these rows.
+            columns = [np.append(keys, np.repeat(keys, sizes)[unsettled]), np.append(keys, pair[unsettled]), np.append(sums, np.zeros(len(unsettled)))]
+            yield pa.RecordBatch.from_arrays([*map(pa.array, columns)], names=["key", "pair", "sum"])
+
+    found = texts.select("key", F.col("text").cast("binary")).mapInArrow(looked_up, "key long, pair long, sum double")
+    return found.join(rare, "pair", "left").groupBy("key").agg(F.sum(F.col("sum") + F.coalesce("extra", F.lit(0.0))).alias("extra"))
+
+
 def score_texts(docs: DataFrame, id_column: str = "doc_id") -> DataFrame:
     """Score every text by words alone and by the suffix tree.
 
@@ -177,6 +303,8 @@ def score_texts(docs: DataFrame, id_column: str = "doc_id") -> DataFrame:
     spark = docs.sparkSession
     ship_package(spark, by_value=False)
     texts = docs.select(F.col(id_column).alias("doc_id"), text_of().alias("text"), held_out(id_column).alias("held_out"))
+    texts = texts.withColumn("key", F.xxhash64("text"))
+    pairs = materialize(pair_counts(texts.where(~F.col("held_out"))), "pair-counts")
     counts = materialize(word_counts(texts).withColumn("number", F.monotonically_increasing_id()), "word-counts")
     ends = texts.where(~F.col("held_out")).count()
     words, distinct = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count(F.when(F.col("n") > 0, 1))).first()
@@ -184,37 +312,46 @@ def score_texts(docs: DataFrame, id_column: str = "doc_id") -> DataFrame:
     least, pull = max(1.0, WORD_SHARE * tokens), max(1, distinct)  # words as yet unseen count as often as distinct ones
     levels = suffix_tree(counts, ends)
     end = levels[1].where(F.col("gram") == (START[0] << 8 | START[0])).first().chance
-    base_end, own_end = math.log10((ends + 0.5) / weight), math.log10((ends + pull * end) / (tokens + pull))
     # A long word's probability can be too small for a number; its logarithm is not.
     own = F.when(F.col("n") > 0, F.log10(F.col("n") + pull * F.pow(F.lit(10.0), "spelled"))).otherwise(math.log10(pull) + F.col("spelled")) - math.log10(tokens + pull)
-    scores = counts.join(spell_words(counts, levels), "number").select("word", "n", F.log10((F.col("n") + 0.5) / weight).alias("base"), own.alias("own"))
-    scores = materialize(scores, "word-scores")
+    scores = counts.join(spell_words(counts, levels), "number").select("word", "n", own.alias("own"))
+    scores = scores.union(spark.createDataFrame([(b"", ends, math.log10((ends + pull * end) / (tokens + pull)))], scores.schema))
+    scores = materialize(scores.withColumn("hash", word_hash("word")), "word-scores")
+    pairs = materialize(word_contexts(pairs, scores), "word-contexts")
+    # Each token is the context of one other, so that its own score can bring what it changes there.
+    backs = materialize(pairs.select(F.col("context").alias("hash"), "back").distinct(), "word-backs")
+    base = F.log10((F.col("n") + 0.5) / weight)
+    scores = scores.join(backs, "hash", "left").select("word", "n", base.alias("base"), (F.col("own") + F.coalesce("back", F.lit(0.0))).alias("own"))
     common = scores.where(F.col("n") >= least).toArrow()
     shared = spark.sparkContext.broadcast([dict(zip(common["word"].to_pylist(), common[c].to_pylist())) for c in ("base", "own")])
 
     def scored(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         base, own = shared.value
-        for batch in (b.slice(at, _BATCH_TEXTS) for b in batches for at in range(0, b.num_rows, _BATCH_TEXTS)):
+        for batch in _few_texts(batches):
             columns: list[list] = [[], [], [], []]
-            for text in batch.column(1).to_pylist():
-                found = text.encode().lower().split()
+            for text in batch.column(2).to_pylist():
+                found = [*text.encode().lower().split(), b""]
                 common = [w for w in found if w in base]
-                values = (len(found) + 1, sum(map(base.__getitem__, common)) + base_end, sum(map(own.__getitem__, common)) + own_end, [w for w in found if w not in base])
+                values = (len(found), sum(map(base.__getitem__, common)), sum(map(own.__getitem__, common)), [w for w in found if w not in base])
                 for column, value in zip(columns, values):
                     column.append(value)
             kinds = (pa.int64(), pa.float64(), pa.float64(), pa.list_(pa.binary()))
-            names = ["doc_id", "held_out", "n_tokens", "common_base", "common_score", "words"]
-            yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(2), *map(pa.array, columns, kinds)], names=names)
+            names = ["doc_id", "held_out", "key", "n_tokens", "common_base", "common_score", "words"]
+            yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), batch.column(3), *map(pa.array, columns, kinds)], names=names)
 
     schema = texts.drop("text").schema.add("n_tokens", "long").add("common_base", "double").add("common_score", "double")
     schema = schema.add("words", T.ArrayType(T.BinaryType()))
-    found = materialize(texts.mapInArrow(scored, schema).withColumn("number", F.monotonically_increasing_id()), "text-scores")
+    found = materialize(texts.select("doc_id", "held_out", "text", "key").mapInArrow(scored, schema).withColumn("number", F.monotonically_increasing_id()), "text-scores")
     rare = found.select("number", F.explode("words").alias("word")).join(scores.where(F.col("n") < least).hint("merge"), "word")
     sums = rare.groupBy("number").agg(F.sum("base").alias("rare_base"), F.sum("own").alias("rare_score"), F.count(F.when(F.col("n") == 0, 1)).alias("unknown"))
+    # Equal texts share a key and add the same each.
+    copies = found.groupBy("key").agg(F.count("*").alias("copies"))
+    ordered = pair_scores(texts, pairs, PAIR_SHARE * tokens).join(copies, "key").select("key", (F.col("extra") / F.col("copies")).alias("pair_score"))
     total = lambda kind: F.col(f"common_{kind}") + F.coalesce(f"rare_{kind}", F.lit(0.0))
-    return found.drop("words").join(sums, "number", "left").select(
-        "doc_id", "held_out", "n_tokens", (F.col("n_tokens") - F.coalesce("unknown", F.lit(0)) - (0 if ends else 1)).alias("n_known"),
-        F.lit(tokens).cast("long").alias("train_tokens"), total("base").alias("base_score"), total("score").alias("score"),
+    return found.drop("words").join(sums, "number", "left").join(ordered, "key").select(
+        "doc_id", "held_out", "n_tokens", (F.col("n_tokens") - F.coalesce("unknown", F.lit(0))).alias("n_known"),
+        F.lit(tokens).cast("long").alias("train_tokens"), total("base").alias("base_score"),
+        (total("score") + F.col("pair_score")).alias("score"),
     )
 
 
