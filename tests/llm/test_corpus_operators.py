@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 import random
 import re
+import time
 import zlib
 from collections import Counter
 
@@ -13,6 +14,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tributary.llm import decontaminate, exact_dedup, packing, page_text, personal_data, repeats, secrets, simhash, suffix_tree, toxicity
+from tributary.llm.common import materialize, short_lived_tables
 
 SCHEMA = "doc_id long, text string, source string, row long"
 
@@ -279,6 +281,25 @@ def test_scores_depend_on_the_order_of_words(spark):
     assert learned.score > learned.base_score > mixed.score
 
 
+def test_written_tables_leave_no_dead_files(spark):
+    blocks = lambda: {b.name() for b in _listed(spark.sparkContext._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager().getAllBlocks()) if b.isShuffle()}
+    numbers, before = spark.range(1000).groupBy((F.col("id") % 7).alias("rest")).count(), blocks()
+    with short_lived_tables(spark) as written:
+        found = written(numbers, "rests")
+        folder = os.path.dirname(os.path.dirname(found.inputFiles()[0])).removeprefix("file://")
+        assert len(found.collect()) == 7 and os.path.isdir(folder)
+    assert not os.path.exists(folder) and os.path.isdir(os.path.dirname(folder))
+    assert len(materialize(numbers, "rests").collect()) == 7
+    until = time.monotonic() + 20
+    while (left := blocks() - before) and time.monotonic() < until:
+        time.sleep(0.1)
+    assert not left
+
+
+def _listed(seq):
+    return [seq.apply(i) for i in range(seq.size())]
+
+
 def test_chain_finds_held_out_toxic_texts(spark):
     # Made-up words; "grobble" and its forms stand for insults.
     rng = random.Random(3)

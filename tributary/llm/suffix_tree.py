@@ -17,7 +17,7 @@ from __future__ import annotations
 
 import math
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
@@ -27,7 +27,7 @@ from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tributary.llm.common import materialize, text_of
+from tributary.llm.common import materialize, short_lived_tables, text_of
 from tributary.session import ship_package
 from tributary.tables import read_table
 
@@ -51,7 +51,7 @@ _PART_BITS, _PLACE_BITS = 6, 21
 _SPACES = np.isin(np.arange(256), list(b" \t\n\v\f\r"))
 _BYTE_VALUES = pd.util.hash_array(np.arange(256))
 _STEP = 0x9E3779B97F4A7C15
-_BATCH_TEXTS = 500
+_BATCH_TEXTS = 100
 
 
 def held_out(id_column: str = "doc_id") -> Column:
@@ -118,16 +118,17 @@ def _grams(counts: DataFrame) -> DataFrame:
     return counts.select("word", "n").mapInArrow(packed, "size int, gram long, n long")
 
 
-def suffix_tree(counts: DataFrame, texts: int) -> list[DataFrame]:
+def suffix_tree(counts: DataFrame, texts: int, written: Callable[[DataFrame, str], DataFrame] = materialize) -> list[DataFrame]:
     """The tree by size of gram: (gram, share, chance), a gram being a context and
     the byte that follows.
 
     ``counts`` has every word to be scored with its count in training, ``texts``
     says how many texts end. ``share`` is how often the byte follows the context,
     ``chance`` its probability after the longest state that ends the context. A
-    gram has at most 256 longer ones by one byte, so no join has a frequent key."""
+    gram has at most 256 longer ones by one byte, so no join has a frequent key.
+    ``written`` writes the tables."""
     ends = counts.sparkSession.createDataFrame([(1, START[0], texts), (2, START[0] << 8 | START[0], texts)], "size int, gram long, n long")
-    grams = materialize(_grams(counts).union(ends).groupBy("size", "gram").agg(F.sum("n").alias("n")), "grams")
+    grams = written(_grams(counts).union(ends).groupBy("size", "gram").agg(F.sum("n").alias("n")), "grams")
     context = W.partitionBy(F.shiftright("gram", 8))
     levels: list[DataFrame] = []
     for size in range(1, DEPTH + 2):
@@ -145,7 +146,7 @@ def suffix_tree(counts: DataFrame, texts: int) -> list[DataFrame]:
         state = (F.col("total") >= LEAST_CONTEXT) & diverges if levels else F.col("total") > 0
         chance = F.when(state, (F.col("n") + F.col("followers") * F.col("below")) / (F.col("total") + F.col("followers"))).otherwise(F.col("below"))
         share = F.when(F.col("n") > 0, F.col("n") / F.col("total"))
-        levels.append(materialize(level.select("gram", share.alias("share"), chance.alias("chance")), "suffix-tree"))
+        levels.append(written(level.select("gram", share.alias("share"), chance.alias("chance")), "suffix-tree"))
     return levels
 
 
@@ -259,37 +260,39 @@ def pair_marks(pairs: DataFrame) -> np.ndarray:
     return marks
 
 
-def pair_scores(texts: DataFrame, pairs: DataFrame, least: float) -> DataFrame:
-    """(key, extra): what the pairs of words add to the score of all texts with this ``key``.
+def text_sums(texts: DataFrame, terms: DataFrame) -> DataFrame:
+    """(doc_id, held_out, n_tokens, base, score, rare): what the common ``terms`` add
+    to each text's scores, and which other terms the text has.
 
-    Tasks hold the pairs met at least ``least`` times more than once, and marks
-    for the others: only pairs that are marked can be in the table and are joined."""
-    rare = pairs.where(F.col("more") < least).select("pair", "extra")
-    common = pairs.where(F.col("more") >= least).select("pair", "extra").toArrow().sort_by("pair")
-    # The last entry stops searches that find nothing.
-    known, extras = np.append(common["pair"].to_numpy(), np.iinfo(np.int64).max), np.append(common["extra"].to_numpy(), 0.0)
-    shared = texts.sparkSession.sparkContext.broadcast((known, extras, pair_marks(rare)))
+    Terms are words, by their hashes, and pairs of words, by their numbers with all
+    bits turned. Tasks hold the common ones, and marks for the rest of the pairs:
+    only pairs that are marked can be among the terms."""
+    common = terms.where("common").select("term", "base", "score").toArrow()
+    known, first = np.unique(common["term"].to_numpy(), return_index=True)
+    # The last entry is what a term that is not found adds here.
+    sums = [np.append(common[c].to_numpy()[first], 0.0) for c in ("base", "score")]
+    marks = pair_marks(terms.where("is_pair AND NOT common").select(F.bitwise_not("term").alias("pair")))
+    shared = texts.sparkSession.sparkContext.broadcast((pd.Index(known), sums, marks))
 
     def looked_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known, extras, marks = shared.value
+        known, sums, marks = shared.value
         for batch in _few_texts(batches):
             if not batch.num_rows:
                 continue
-            hashes, sizes = _hashes(batch.column(1).to_pylist())
+            hashes, sizes = _hashes(batch.column(2).to_pylist())
             pair = hashes ^ np.append(0, hashes[:-1]) >> 1
-            at = np.searchsorted(known, pair)
-            found = known[at] == pair
-            sums = np.add.reduceat(np.where(found, extras[at], 0.0), np.cumsum(sizes) - sizes)
+            found = np.column_stack([hashes, ~pair]).ravel()
+            at = known.get_indexer(found)
+            rare = at < 0
             place = pair >> _PART_BITS & (1 << _PLACE_BITS) - 1
-            marked = marks[pair & (1 << _PART_BITS) - 1, place >> 3] >> (place & 7).astype(np.uint8) & 1
-            unsettled = np.flatnonzero(~found & (marked == 1))
-            keys = batch.column(0).to_numpy()
-            # A text's own row has its key for a pair, which spreads these rows.
-            columns = [np.append(keys, np.repeat(keys, sizes)[unsettled]), np.append(keys, pair[unsettled]), np.append(sums, np.zeros(len(unsettled)))]
-            yield pa.RecordBatch.from_arrays([*map(pa.array, columns)], names=["key", "pair", "sum"])
+            rare[1::2] &= (marks[pair & (1 << _PART_BITS) - 1, place >> 3] >> (place & 7).astype(np.uint8) & 1).astype(bool)
+            starts = 2 * (np.cumsum(sizes) - sizes)
+            ends = np.append(0, np.cumsum(np.add.reduceat(rare, starts, dtype=np.int32), dtype=np.int32))
+            columns = [pa.array(sizes), *(pa.array(np.add.reduceat(s[at], starts)) for s in sums), pa.ListArray.from_arrays(pa.array(ends), pa.array(found[rare]))]
+            yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), *columns], names=["doc_id", "held_out", "n_tokens", "base", "score", "rare"])
 
-    found = texts.select("key", F.col("text").cast("binary")).mapInArrow(looked_up, "key long, pair long, sum double")
-    return found.join(rare, "pair", "left").groupBy("key").agg(F.sum(F.col("sum") + F.coalesce("extra", F.lit(0.0))).alias("extra"))
+    schema = texts.select("doc_id", "held_out").schema.add("n_tokens", "long").add("base", "double").add("score", "double").add("rare", T.ArrayType(T.LongType()))
+    return texts.select("doc_id", "held_out", F.col("text").cast("binary")).mapInArrow(looked_up, schema)
 
 
 def score_texts(docs: DataFrame, id_column: str = "doc_id") -> DataFrame:
@@ -303,55 +306,36 @@ def score_texts(docs: DataFrame, id_column: str = "doc_id") -> DataFrame:
     spark = docs.sparkSession
     ship_package(spark, by_value=False)
     texts = docs.select(F.col(id_column).alias("doc_id"), text_of().alias("text"), held_out(id_column).alias("held_out"))
-    texts = texts.withColumn("key", F.xxhash64("text"))
-    pairs = materialize(pair_counts(texts.where(~F.col("held_out"))), "pair-counts")
-    counts = materialize(word_counts(texts).withColumn("number", F.monotonically_increasing_id()), "word-counts")
-    ends = texts.where(~F.col("held_out")).count()
-    words, distinct = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count(F.when(F.col("n") > 0, 1))).first()
-    tokens, weight = words + ends, words + ends + 0.5 * (distinct + (ends > 0) + 1)
-    least, pull = max(1.0, WORD_SHARE * tokens), max(1, distinct)  # words as yet unseen count as often as distinct ones
-    levels = suffix_tree(counts, ends)
-    end = levels[1].where(F.col("gram") == (START[0] << 8 | START[0])).first().chance
-    # A long word's probability can be too small for a number; its logarithm is not.
-    own = F.when(F.col("n") > 0, F.log10(F.col("n") + pull * F.pow(F.lit(10.0), "spelled"))).otherwise(math.log10(pull) + F.col("spelled")) - math.log10(tokens + pull)
-    scores = counts.join(spell_words(counts, levels), "number").select("word", "n", own.alias("own"))
-    scores = scores.union(spark.createDataFrame([(b"", ends, math.log10((ends + pull * end) / (tokens + pull)))], scores.schema))
-    scores = materialize(scores.withColumn("hash", word_hash("word")), "word-scores")
-    pairs = materialize(word_contexts(pairs, scores), "word-contexts")
-    # Each token is the context of one other, so that its own score can bring what it changes there.
-    backs = materialize(pairs.select(F.col("context").alias("hash"), "back").distinct(), "word-backs")
-    base = F.log10((F.col("n") + 0.5) / weight)
-    scores = scores.join(backs, "hash", "left").select("word", "n", base.alias("base"), (F.col("own") + F.coalesce("back", F.lit(0.0))).alias("own"))
-    common = scores.where(F.col("n") >= least).toArrow()
-    shared = spark.sparkContext.broadcast([dict(zip(common["word"].to_pylist(), common[c].to_pylist())) for c in ("base", "own")])
-
-    def scored(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        base, own = shared.value
-        for batch in _few_texts(batches):
-            columns: list[list] = [[], [], [], []]
-            for text in batch.column(2).to_pylist():
-                found = [*text.encode().lower().split(), b""]
-                common = [w for w in found if w in base]
-                values = (len(found), sum(map(base.__getitem__, common)), sum(map(own.__getitem__, common)), [w for w in found if w not in base])
-                for column, value in zip(columns, values):
-                    column.append(value)
-            kinds = (pa.int64(), pa.float64(), pa.float64(), pa.list_(pa.binary()))
-            names = ["doc_id", "held_out", "key", "n_tokens", "common_base", "common_score", "words"]
-            yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), batch.column(3), *map(pa.array, columns, kinds)], names=names)
-
-    schema = texts.drop("text").schema.add("n_tokens", "long").add("common_base", "double").add("common_score", "double")
-    schema = schema.add("words", T.ArrayType(T.BinaryType()))
-    found = materialize(texts.select("doc_id", "held_out", "text", "key").mapInArrow(scored, schema).withColumn("number", F.monotonically_increasing_id()), "text-scores")
-    rare = found.select("number", F.explode("words").alias("word")).join(scores.where(F.col("n") < least).hint("merge"), "word")
-    sums = rare.groupBy("number").agg(F.sum("base").alias("rare_base"), F.sum("own").alias("rare_score"), F.count(F.when(F.col("n") == 0, 1)).alias("unknown"))
-    # Equal texts share a key and add the same each.
-    copies = found.groupBy("key").agg(F.count("*").alias("copies"))
-    ordered = pair_scores(texts, pairs, PAIR_SHARE * tokens).join(copies, "key").select("key", (F.col("extra") / F.col("copies")).alias("pair_score"))
-    total = lambda kind: F.col(f"common_{kind}") + F.coalesce(f"rare_{kind}", F.lit(0.0))
-    return found.drop("words").join(sums, "number", "left").join(ordered, "key").select(
+    with short_lived_tables(spark) as written:
+        pairs = written(pair_counts(texts.where(~F.col("held_out"))), "pair-counts")
+        counts = written(word_counts(texts).withColumn("number", F.monotonically_increasing_id()), "word-counts")
+        ends = texts.where(~F.col("held_out")).count()
+        words, distinct = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count(F.when(F.col("n") > 0, 1))).first()
+        tokens, weight = words + ends, words + ends + 0.5 * (distinct + (ends > 0) + 1)
+        least, pull = max(1.0, WORD_SHARE * tokens), max(1, distinct)  # words as yet unseen count as often as distinct ones
+        levels = suffix_tree(counts, ends, written)
+        end = levels[1].where(F.col("gram") == (START[0] << 8 | START[0])).first().chance
+        # A long word's probability can be too small for a number; its logarithm is not.
+        own = F.when(F.col("n") > 0, F.log10(F.col("n") + pull * F.pow(F.lit(10.0), "spelled"))).otherwise(math.log10(pull) + F.col("spelled")) - math.log10(tokens + pull)
+        scores = counts.join(spell_words(counts, levels), "number").select("word", "n", own.alias("own"))
+        scores = scores.union(spark.createDataFrame([(b"", ends, math.log10((ends + pull * end) / (tokens + pull)))], scores.schema))
+        scores = written(scores.select(word_hash("word").alias("hash"), "n", "own"), "word-scores")
+        pairs = written(word_contexts(pairs, scores), "word-contexts")
+        # Each token is the context of one other, so that its own score can bring what it changes there.
+        backs = pairs.select(F.col("context").alias("hash"), "back").distinct()
+        own = F.col("own") + F.coalesce("back", F.lit(0.0))
+        terms = scores.join(backs, "hash", "left").select(
+            F.col("hash").alias("term"), F.lit(False).alias("is_pair"), (F.col("n") >= least).alias("common"),
+            F.log10((F.col("n") + 0.5) / weight).alias("base"), own.alias("score"), (F.col("n") == 0).alias("unknown"),
+        ).union(pairs.select(F.bitwise_not("pair"), F.lit(True), F.col("more") >= PAIR_SHARE * tokens, F.lit(0.0), "extra", F.lit(False)))
+        terms = materialize(terms, "terms")
+    found = materialize(text_sums(texts, terms).withColumn("number", F.monotonically_increasing_id()), "text-scores")
+    rare = found.select("number", F.explode("rare").alias("term")).join(terms.where(~F.col("common")).hint("merge"), "term")
+    sums = rare.groupBy("number").agg(F.sum("base").alias("rare_base"), F.sum("score").alias("rare_score"), F.count(F.when(F.col("unknown"), 1)).alias("unknown"))
+    total = lambda kind: F.col(kind) + F.coalesce(f"rare_{kind}", F.lit(0.0))
+    return found.drop("rare").join(sums, "number", "left").select(
         "doc_id", "held_out", "n_tokens", (F.col("n_tokens") - F.coalesce("unknown", F.lit(0))).alias("n_known"),
-        F.lit(tokens).cast("long").alias("train_tokens"), total("base").alias("base_score"),
-        (total("score") + F.col("pair_score")).alias("score"),
+        F.lit(tokens).cast("long").alias("train_tokens"), total("base").alias("base_score"), total("score").alias("score"),
     )
 
 
